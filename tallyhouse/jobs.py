@@ -16,6 +16,7 @@ from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import warehouse as W
 from tallyhouse.plans.star import Star
+from tallyhouse.streaming import jobs as streams
 from tallyhouse.session import apply_job_settings
 from tallyhouse.sources.tables import read_table
 
@@ -312,3 +313,22 @@ def approx_quantity_percentiles_by_store_type(spark: SparkSession, source_dir: s
 
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_top_products_by_units(_star(spark, source_dir))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def stream_orders_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_orders_into_fact(spark, source_dir)
+
+
+def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_sale_times_into_dimension(spark, source_dir)
+
+
+def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_revenue_by_store_type(spark, source_dir)
+
+
+def stream_daily_sale_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_sale_counts(spark, source_dir)
