@@ -63,33 +63,26 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 
 
 def mixed_date_iso(text: Column) -> Column:
-    """ISO ``y-m-d`` text for a date written in any accepted form, else NULL."""
-    iso_dash = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-    iso_slash = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-    us_slash = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    year_name_day = r"^(\d{4}) ([A-Za-z]+) (\d{1,2})$"
-    name_year_day = r"^([A-Za-z]+) (\d{4}) (\d{1,2})$"
-    day_name_year = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"
-
-    def grp(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx)
+    """ISO ``y-m-d`` text for a date written in any accepted form, else NULL.
 
+    One anchored pattern test picks the form (the commonest forms first);
+    the parts are then taken by one rewrite or one split on spaces.
+    """
+    iso_dash = r"^\d{4}-\d{1,2}-\d{1,2}$"
+    iso_slash = r"^\d{4}/\d{1,2}/\d{1,2}$"
+    us_slash = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+    year_name_day = r"^\d{4} [A-Za-z]+ \d{1,2}$"
+    name_year_day = r"^[A-Za-z]+ \d{4} \d{1,2}$"
+    day_name_year = r"^\d{1,2} [A-Za-z]+ \d{4}$"
+    words = F.split(text, " ")
+    first, second, third = (F.get(words, i) for i in range(3))
     return (
         F.when(text.rlike(iso_dash), text)
+        .when(text.rlike(year_name_day), _ymd(first, _month_number(second, True), third))
+        .when(text.rlike(name_year_day), _ymd(second, _month_number(first, True), third))
         .when(text.rlike(iso_slash), F.translate(text, "/", "-"))
-        .when(text.rlike(us_slash), _ymd(grp(us_slash, 3), grp(us_slash, 1), grp(us_slash, 2)))
-        .when(
-            text.rlike(year_name_day),
-            _ymd(grp(year_name_day, 1), _month_number(grp(year_name_day, 2), True), grp(year_name_day, 3)),
-        )
-        .when(
-            text.rlike(name_year_day),
-            _ymd(grp(name_year_day, 2), _month_number(grp(name_year_day, 1), True), grp(name_year_day, 3)),
-        )
-        .when(
-            text.rlike(day_name_year),
-            _ymd(grp(day_name_year, 3), _month_number(grp(day_name_year, 2), False), grp(day_name_year, 1)),
-        )
+        .when(text.rlike(us_slash), F.regexp_replace(text, us_slash, "$3-$1-$2"))
+        .when(text.rlike(day_name_year), _ymd(third, _month_number(second, False), first))
     )
 
 
@@ -100,7 +93,8 @@ def parse_mixed_date(text: Column) -> Column:
 
 def integer_text(text: Column) -> Column:
     """An integer written as text, back as text without padding (``'03'`` gives ``'3'``)."""
-    return F.when(text.rlike(r"^\d+$"), text.try_cast("int").cast("string"))
+    digits_only = (F.length(text) > 0) & (F.translate(text, "0123456789", "") == F.lit(""))
+    return F.when(digits_only, text.try_cast("int").cast("string"))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -109,8 +103,13 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 
 
 def timestamp_from_parts(date: Column, time_of_day: Column) -> Column:
-    """Wall-clock timestamp of a date plus an ``H:MM:SS`` time of day; NULL if unreadable."""
-    time_ok = time_of_day.rlike(r"^\d{1,2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    """Wall-clock timestamp of a date plus an ``H:MM:SS`` time of day; NULL if unreadable.
+
+    Whole-second times are recognised by their digit shape; only times with
+    a fraction of a second go through a regular expression.
+    """
+    shape = F.translate(time_of_day, "0123456789", "9999999999")
+    time_ok = shape.isin("99:99:99", "9:99:99") | time_of_day.rlike(r"^\d{1,2}:\d{2}:\d{2}\.\d{1,6}$")
     return F.when(
         time_ok,
         F.concat(date.cast("string"), F.lit(" "), time_of_day).try_cast("timestamp_ntz"),

@@ -7,18 +7,39 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID_BODY = r"^[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}$"
+_HEX = "0123456789abcdef"
+_UUID_LOOSE = r"^[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}$"
+
+
+def _is_standard_uuid(lowered: Column) -> Column:
+    """8-4-4-4-12 hex digits, checked with character maps instead of a regex."""
+    hyphens_only = F.translate(lowered, _HEX, "") == F.lit("----")
+    in_place = (
+        (F.substring(lowered, 9, 1) == "-")
+        & (F.substring(lowered, 14, 1) == "-")
+        & (F.substring(lowered, 19, 1) == "-")
+        & (F.substring(lowered, 24, 1) == "-")
+    )
+    return (F.length(lowered) == 36) & hyphens_only & in_place
 
 
 def canonical_uuid(text: Column) -> Column:
     """UUID text as lower-case 8-4-4-4-12; NULL when it is not a UUID.
 
-    Upper case, surrounding braces and omitted hyphens are accepted.
+    Upper case, surrounding braces and omitted hyphens are accepted. The
+    standard form takes a fast path of character maps; only other forms are
+    examined with regular expressions.
     """
-    lowered = F.regexp_replace(F.lower(text), r"^\{(.*)\}$", "$1")
-    hex32 = F.replace(lowered, F.lit("-"), F.lit(""))
-    canonical = F.regexp_replace(hex32, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    return F.when(lowered.rlike(_UUID_BODY), canonical)
+    lowered = F.lower(text)
+    unbraced = F.regexp_replace(lowered, r"^\{(.*)\}$", "$1")
+    hex32 = F.replace(unbraced, F.lit("-"), F.lit(""))
+    rebuilt = F.regexp_replace(hex32, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    return F.when(_is_standard_uuid(lowered), lowered).when(unbraced.rlike(_UUID_LOOSE), rebuilt)
+
+
+def is_digits(text: Column) -> Column:
+    """True for non-empty text made only of ASCII digits."""
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == F.lit(""))
 
 
 def strip_characters(text: Column, characters: str) -> Column:
@@ -33,7 +54,7 @@ def whole_number_text(text: Column, strip: str = "?") -> Column:
     not fit a signed 64-bit integer.
     """
     digits = strip_characters(text, strip) if strip else text
-    return F.when(digits.rlike(r"^\d+$"), digits.try_cast("bigint")).cast("string")
+    return F.when(is_digits(digits), digits.try_cast("bigint")).cast("string")
 
 
 def replace_values(text: Column, mapping: Mapping[str, str]) -> Column:
@@ -61,7 +82,7 @@ def strip_leading_symbol(text: Column, symbol: str = "£") -> Column:
 
 def small_integer(text: Column) -> Column:
     """Digits-only text as a 16-bit integer; NULL when unreadable or out of range."""
-    return F.when(text.rlike(r"^\d+$"), text.try_cast("short"))
+    return F.when(is_digits(text), text.try_cast("short"))
 
 
 def fail_if_unreadable(parsed: Column, raw: Column, what: str) -> Column:

@@ -385,14 +385,7 @@ def daily_sales(star: Star) -> DataFrame:
 
 def sales_by_weekday(star: Star) -> DataFrame:
     """Order rows and revenue per weekday, 1 for Monday to 7 for Sunday."""
-    dated = Star(
-        users=star.users,
-        cards=star.cards,
-        stores=star.stores,
-        products=star.products,
-        orders=star.orders,
-        dates=star.dates.select("date_uuid", (F.weekday("purchase_date") + 1).alias("weekday")),
-    )
+    dated = star.replace(dates=star.dates.select("date_uuid", (F.weekday("purchase_date") + 1).alias("weekday")))
     return revenue_by_date_parts(dated, ["weekday"]).select("weekday", ORDER_ROWS, _total_sales())
 
 

@@ -51,12 +51,25 @@ class Conversion:
     parsed: Column
     what: str
 
+    @property
+    def staged(self) -> str:
+        return f"_converted_{self.column}"
+
     def checked(self) -> Column:
-        return fail_if_unreadable(self.parsed, self.raw, f"{self.what} in {self.column}")
+        """The converted value, failing the job where the raw value was unreadable."""
+        return fail_if_unreadable(F.col(self.staged), self.raw, f"{self.what} in {self.column}")
+
 
+def _convert(kept: DataFrame, conversions: list[Conversion]) -> tuple[DataFrame, dict[str, Column]]:
+    """Adds every conversion as a column, then its checked value.
 
-def _checked(conversions: list[Conversion]) -> dict[str, Column]:
-    return {c.column: c.checked() for c in conversions}
+    Two projections keep each conversion evaluated once per row: the check
+    reads the converted column twice, and Spark does not inline a costly
+    expression into a projection that would evaluate it twice.
+    """
+    staged = kept.withColumns({c.staged: c.parsed for c in conversions})
+    checked = staged.withColumns({c.staged: c.checked() for c in conversions})
+    return checked, {c.column: F.col(c.staged) for c in conversions}
 
 
 # ----------------------------------------------------------------- users
@@ -80,8 +93,8 @@ def user_conversions() -> list[Conversion]:
 
 def clean_users(raw: DataFrame, countries=S.USER_COUNTRIES) -> DataFrame:
     """Customers of the three served countries, with canonical UUIDs and real dates."""
-    conv = _checked(user_conversions())
-    return keep_users(raw, countries).select(
+    kept, conv = _convert(keep_users(raw, countries), user_conversions())
+    return kept.select(
         conv["user_uuid"].alias("user_uuid"),
         "first_name",
         "last_name",
@@ -121,8 +134,8 @@ def card_conversions() -> list[Conversion]:
 
 def clean_cards(raw: DataFrame, providers=S.CARD_PROVIDERS) -> DataFrame:
     """Card rows of known providers; numbers lose stray '?' and leading zeros."""
-    conv = _checked(card_conversions())
-    return keep_cards(raw, providers).select(
+    kept, conv = _convert(keep_cards(raw, providers), card_conversions())
+    return kept.select(
         conv["card_number"].alias("card_number"),
         "expiry_date",
         "card_provider",
@@ -157,9 +170,9 @@ def store_conversions(typos=STAFF_TYPOS) -> list[Conversion]:
 
 def clean_stores(raw: DataFrame, store_types=S.STORE_TYPES, typos=STAFF_TYPOS) -> DataFrame:
     """Stores of known types, 'N/A' as NULL, typed numbers and dates, and the sales channel."""
-    conv = _checked(store_conversions(typos))
+    kept, conv = _convert(keep_stores(raw, store_types), store_conversions(typos))
     store_type = _store_text("store_type")
-    return keep_stores(raw, store_types).select(
+    return kept.select(
         _store_text("store_code").alias("store_code"),
         _store_text("address").alias("address"),
         conv["longitude"].alias("longitude"),
@@ -210,8 +223,8 @@ def clean_products(raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_
     A weight that cannot be read takes the mean of the readable weights of
     the kept rows; that mean is a one-row scalar subquery, so no join.
     """
-    conv = _checked(product_conversions())
-    kept = keep_products(raw, availability).withColumn("_weight_kg", weight_kg(F.col("weight"), factors))
+    kept, conv = _convert(keep_products(raw, availability), product_conversions())
+    kept = kept.withColumn("_weight_kg", weight_kg(F.col("weight"), factors))
     mean_weight = kept.agg(F.avg("_weight_kg")).scalar()
     filled = F.coalesce(F.col("_weight_kg"), mean_weight)
     return kept.select(
@@ -247,8 +260,8 @@ def order_conversions() -> list[Conversion]:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """The sales fact: every row kept, keys normalised to match the dimensions."""
-    conv = _checked(order_conversions())
-    return raw.select(
+    kept, conv = _convert(raw, order_conversions())
+    return kept.select(
         conv["date_uuid"].alias("date_uuid"),
         conv["user_uuid"].alias("user_uuid"),
         F.col("card_number").cast("string").alias("card_number"),
@@ -277,9 +290,12 @@ def _sale_date_text() -> Column:
     return F.concat(F.col("year"), F.lit("-"), F.col("month"), F.lit("-"), F.col("day"))
 
 
+_DAY_ZERO = datetime.date(2000, 1, 1)
+
+
 def _time_of_day() -> Column:
-    """The time of day on a fixed date; only its readability matters."""
-    return timestamp_from_parts(F.lit(datetime.date(2000, 1, 1)), F.col("timestamp"))
+    """The time of day as a timestamp on a fixed day."""
+    return timestamp_from_parts(F.lit(_DAY_ZERO), F.col("timestamp"))
 
 
 def date_conversions() -> list[Conversion]:
@@ -291,18 +307,18 @@ def date_conversions() -> list[Conversion]:
 
 def clean_dates(raw: DataFrame, periods=S.TIME_PERIODS) -> DataFrame:
     """Sale times of real rows, with unpadded date parts and full wall-clock timestamps."""
-    conv = _checked(date_conversions())
-    sale_day = conv["purchase_date"]
-    readable_time = conv["timestamp"].isNotNull()
-    return keep_dates(raw, periods).select(
+    kept, conv = _convert(keep_dates(raw, periods), date_conversions())
+    sale_day = conv["purchase_date"].cast("timestamp_ntz")
+    since_midnight = F.timestamp_diff("MICROSECOND", F.lit(_DAY_ZERO).cast("timestamp_ntz"), conv["timestamp"])
+    return kept.select(
         F.lower("date_uuid").alias("date_uuid"),
         "timestamp",
         integer_text(F.col("month")).alias("month"),
         integer_text(F.col("year")).alias("year"),
         integer_text(F.col("day")).alias("day"),
         "time_period",
-        sale_day.cast("timestamp_ntz").alias("purchase_date"),
-        F.when(readable_time, timestamp_from_parts(sale_day, F.col("timestamp"))).alias("purchase_datetime"),
+        sale_day.alias("purchase_date"),
+        F.timestamp_add("MICROSECOND", since_midnight, sale_day).alias("purchase_datetime"),
     )
 
 

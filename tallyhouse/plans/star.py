@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,41 +12,67 @@ from tallyhouse.plans import cleaning
 from tallyhouse.sources.tables import read_table
 
 
-@dataclass(frozen=True)
 class Star:
-    """Fact and dimensions; each a lazy DataFrame, so unused tables cost nothing."""
+    """Fact and dimensions, each built on first use.
 
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    dates: DataFrame
+    A report that needs two tables never reads or plans the other four.
+    """
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        self._loaders = loaders
 
     @classmethod
     def from_raw(cls, spark: SparkSession, source_dir: str) -> Star:
         """Cleans the raw tables in ``source_dir`` on the fly."""
-        raw = {name: read_table(spark, source_dir, name) for name in S.RAW_TABLES}
-        return cls(
-            users=cleaning.clean_users(raw[S.RAW_USERS]),
-            cards=cleaning.clean_cards(raw[S.RAW_CARDS]),
-            stores=cleaning.clean_stores(raw[S.RAW_STORES]),
-            products=cleaning.clean_products(raw[S.RAW_PRODUCTS]),
-            orders=cleaning.clean_orders(raw[S.RAW_ORDERS]),
-            dates=cleaning.clean_dates(raw[S.RAW_DATES]),
-        )
+
+        def loader(table: str) -> Callable[[], DataFrame]:
+            return lambda: cleaning.CLEANERS[table](read_table(spark, source_dir, S.SOURCE_OF[table]))
+
+        return cls({table: loader(table) for table in S.STAR_TABLES})
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> Star:
         """From warehouse tables keyed by their star-schema names."""
-        return cls(
-            users=frames[S.DIM_USERS],
-            cards=frames[S.DIM_CARDS],
-            stores=frames[S.DIM_STORES],
-            products=frames[S.DIM_PRODUCTS],
-            orders=frames[S.FACT_ORDERS],
-            dates=frames[S.DIM_DATES],
-        )
+        return cls({table: (lambda df=frames[table]: df) for table in S.STAR_TABLES})
+
+    def replace(self, **frames: DataFrame) -> Star:
+        """A copy with some tables replaced, by attribute name (``dates=...``)."""
+        names = {
+            "users": S.DIM_USERS,
+            "cards": S.DIM_CARDS,
+            "stores": S.DIM_STORES,
+            "products": S.DIM_PRODUCTS,
+            "orders": S.FACT_ORDERS,
+            "dates": S.DIM_DATES,
+        }
+        loaders = dict(self._loaders)
+        for attr, df in frames.items():
+            loaders[names[attr]] = lambda df=df: df
+        return Star(loaders)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._loaders[S.DIM_USERS]()
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._loaders[S.DIM_CARDS]()
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return self._loaders[S.DIM_STORES]()
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._loaders[S.DIM_PRODUCTS]()
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._loaders[S.FACT_ORDERS]()
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return self._loaders[S.DIM_DATES]()
 
     def tables(self) -> dict[str, DataFrame]:
         return {
