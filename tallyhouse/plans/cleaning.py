@@ -358,11 +358,11 @@ CLEANERS = {
 # under their own names. Tests compare the Spark cleaning with them, and the
 # report statements build on them through ``with_star``.
 
-_SQL_DATE_FORMATS = "['%Y-%m-%d', '%Y/%m/%d', '%Y %B %d', '%B %Y %d', '%Y %b %d', '%b %Y %d', '%d %B %Y', '%m/%d/%Y']"
+SQL_DATE_FORMATS = "['%Y-%m-%d', '%Y/%m/%d', '%Y %B %d', '%B %Y %d', '%Y %b %d', '%b %Y %d', '%d %B %Y', '%m/%d/%Y']"
 
 
 def _sql_date(expr: str) -> str:
-    return f"try_strptime({expr}, {_SQL_DATE_FORMATS})::DATE"
+    return f"try_strptime({expr}, {SQL_DATE_FORMATS})::DATE"
 
 
 def sql_list(values) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas as S
 from tallyhouse.plans import cleaning
+from tallyhouse.plans import reports as reports_sql
 from tallyhouse.plans.quality import require_valid
 from tallyhouse.plans.reports import BUSINESS_REPORTS
 from tallyhouse.plans.star import Star
@@ -86,3 +87,20 @@ def run_business_reports(spark: SparkSession, source_dir: str, warehouse: str |
         write_table(report(star), path)
         written[name] = spark.read.parquet(path)
     return table_row_counts(spark, written, "report_name")
+
+
+# The report job's answer restated in DuckDB SQL: each report's row count.
+RUN_BUSINESS_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, (SELECT COUNT(*) FROM ({sql})) AS row_count"
+    for name, sql in (
+        ("stores_by_country", reports_sql.STORES_BY_COUNTRY_SQL),
+        ("top_localities", reports_sql.TOP_LOCALITIES_SQL),
+        ("top_sales_months", reports_sql.TOP_SALES_MONTHS_SQL),
+        ("sales_by_channel", reports_sql.SALES_BY_CHANNEL_SQL),
+        ("sales_share_by_store_type", reports_sql.SALES_SHARE_BY_STORE_TYPE_SQL),
+        ("top_sales_year_months", reports_sql.TOP_SALES_YEAR_MONTHS_SQL),
+        ("staff_by_country", reports_sql.STAFF_BY_COUNTRY_SQL),
+        ("country_sales_by_store_type", reports_sql.COUNTRY_SALES_BY_STORE_TYPE_SQL),
+        ("time_between_sales", reports_sql.TIME_BETWEEN_SALES_SQL),
+    )
+)

@@ -135,3 +135,28 @@ def stream_daily_sale_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     totals = totals.select(F.col("day.start").alias("window_start"), "sales")
     _publish_totals_until_caught_up(totals, root, "daily_sale_counts")
     return _latest_totals(spark, root, "daily_sale_counts")
+
+
+# ----------------------------------------------------------------- reference SQL
+# Once every landed row has streamed through, each job's table equals a batch
+# result; these DuckDB statements state it over the raw tables.
+
+STREAM_ORDERS_INTO_FACT_SQL = cleaning.ORDERS_TABLE_SQL
+
+STREAM_SALE_TIMES_INTO_DIMENSION_SQL = cleaning.DIM_DATE_TIMES_SQL
+
+STREAM_REVENUE_BY_STORE_TYPE_SQL = cleaning.with_star("""
+SELECT s.store_type, COUNT(*) AS order_rows, CAST(SUM(o.product_quantity) AS BIGINT) AS units,
+       CAST(ROUND(SUM(CAST(p.product_price_sterling AS DECIMAL(18,2)) * o.product_quantity), 2) AS DOUBLE)
+           AS total_sales
+FROM fact_orders o
+JOIN dim_store_details s ON s.store_code = o.store_code
+JOIN dim_products p ON p.product_code = o.product_code
+GROUP BY s.store_type
+""")
+
+STREAM_DAILY_SALE_COUNTS_SQL = cleaning.with_star("""
+SELECT date_trunc('day', purchase_datetime) AS window_start, COUNT(*) AS sales
+FROM dim_date_times WHERE purchase_datetime IS NOT NULL
+GROUP BY 1
+""")

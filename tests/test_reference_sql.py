@@ -9,7 +9,9 @@ from tallyhouse.plans import analytics as A
 from tallyhouse.plans import cleaning as C
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
+from tallyhouse.plans import warehouse as W
 from tallyhouse.plans.star import Star
+from tallyhouse.streaming import jobs as ST
 
 from .sqlcompare import assert_same_rows
 
@@ -91,6 +93,24 @@ CASES = {
     "column_length_violations": (jobs.column_length_violations, Q.COLUMN_LENGTH_VIOLATIONS_SQL, False),
     "cleaning_reject_counts": (jobs.cleaning_reject_counts, Q.CLEANING_REJECT_COUNTS_SQL, False),
     "raw_duplicate_rows": (jobs.raw_duplicate_rows, Q.RAW_DUPLICATE_ROWS_SQL, False),
+    "profile_raw_columns": (jobs.profile_raw_columns, Q.PROFILE_RAW_COLUMNS_SQL, False),
+    "unparseable_values_report": (jobs.unparseable_values_report, Q.UNPARSEABLE_VALUES_REPORT_SQL, False),
+}
+
+# Jobs that write tables; they run against a warehouse in a fresh folder.
+WRITING = {
+    "build_star_schema": (jobs.build_star_schema, Q.BUILD_STAR_SCHEMA_SQL),
+    "run_business_reports": (jobs.run_business_reports, W.RUN_BUSINESS_REPORTS_SQL),
+    "stream_orders_into_fact": (jobs.stream_orders_into_fact, ST.STREAM_ORDERS_INTO_FACT_SQL),
+    "stream_sale_times_into_dimension": (jobs.stream_sale_times_into_dimension, ST.STREAM_SALE_TIMES_INTO_DIMENSION_SQL),
+    "stream_revenue_by_store_type": (jobs.stream_revenue_by_store_type, ST.STREAM_REVENUE_BY_STORE_TYPE_SQL),
+    "stream_daily_sale_counts": (jobs.stream_daily_sale_counts, ST.STREAM_DAILY_SALE_COUNTS_SQL),
+    "load_dim_users": (jobs.load_dim_users, C.DIM_USERS_SQL),
+    "load_dim_card_details": (jobs.load_dim_card_details, C.DIM_CARD_DETAILS_SQL),
+    "load_dim_store_details": (jobs.load_dim_store_details, C.DIM_STORE_DETAILS_SQL),
+    "load_dim_products": (jobs.load_dim_products, C.DIM_PRODUCTS_SQL),
+    "load_orders_table": (jobs.load_orders_table, C.ORDERS_TABLE_SQL),
+    "load_dim_date_times": (jobs.load_dim_date_times, C.DIM_DATE_TIMES_SQL),
 }
 
 CLEANED = {
@@ -113,3 +133,13 @@ def test_report_matches_reference(spark, sf001, name):
 def test_cleaned_table_matches_reference(spark, sf001, table):
     star = Star.from_raw(spark, sf001)
     assert_same_rows(star.tables()[table], sf001, CLEANED[table])
+
+
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_writing_job_matches_reference(spark, sf001, scratch, name):
+    job, sql = WRITING[name]
+    spark.conf.set("tallyhouse.warehouse.dir", scratch)
+    try:
+        assert_same_rows(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.unset("tallyhouse.warehouse.dir")
