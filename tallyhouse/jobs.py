@@ -35,34 +35,42 @@ def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def load_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the legacy customer table and publishes the users dimension."""
     return W.load_table(spark, source_dir, S.DIM_USERS)
 
 
 def load_dim_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans card rows extracted from PDF pages and publishes the card dimension."""
     return W.load_table(spark, source_dir, S.DIM_CARDS)
 
 
 def load_dim_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the store API objects and publishes the store dimension with each store's sales channel."""
     return W.load_table(spark, source_dir, S.DIM_STORES)
 
 
 def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the product file, converts weights to kilograms and publishes the product dimension."""
     return W.load_table(spark, source_dir, S.DIM_PRODUCTS)
 
 
 def load_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the legacy sales table into the fact table, keeping every row, and publishes it."""
     return W.load_table(spark, source_dir, S.FACT_ORDERS)
 
 
 def load_dim_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the sale-time rows and publishes the date dimension with full purchase timestamps."""
     return W.load_table(spark, source_dir, S.DIM_DATES)
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds all six warehouse tables, checks keys and lengths, and publishes them together; returns row counts."""
     return W.build_star_schema(spark, source_dir)
 
 
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the nine business reports over the last published schema and stores each; returns row counts."""
     return W.run_business_reports(spark, source_dir)
 
 
@@ -70,34 +78,42 @@ def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-key and foreign-key violations of the cleaned star schema; empty when it is valid."""
     return Q.validate_star_schema(_star(spark, source_dir))
 
 
 def column_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values too long for their warehouse column's declared length."""
     return Q.column_length_violations(_star(spark, source_dir))
 
 
 def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw column's type and longest value, used to size the warehouse schema."""
     return Q.profile_raw_columns(_raw(spark, source_dir))
 
 
 def cleaning_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept and rejected by each raw table's allow-list."""
     return Q.cleaning_reject_counts(_raw(spark, source_dir))
 
 
 def unparseable_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values in kept rows that cleaning cannot convert; empty when every load can complete."""
     return Q.unparseable_values_report(_raw(spark, source_dir))
 
 
 def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that occur more than once in each raw table."""
     return Q.raw_duplicate_rows(_raw(spark, source_dir))
 
 
 def weight_unit_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How product weights are written: rows per unit, rows scaled to kilograms, rows imputed."""
     return A.weight_unit_distribution(_raw(spark, source_dir)[S.RAW_PRODUCTS])
 
 
 def strip_pound_sign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product prices with a leading pound sign removed, every row kept."""
     return A.strip_pound_sign(_raw(spark, source_dir)[S.RAW_PRODUCTS])
 
 
@@ -105,46 +121,57 @@ def strip_pound_sign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of stores per country code, most first."""
     return R.stores_by_country(_star(spark, source_dir))
 
 
 def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five localities with the most stores."""
     return R.top_localities(_star(spark, source_dir))
 
 
 def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five calendar months with the most revenue, all years pooled."""
     return R.top_sales_months(_star(spark, source_dir))
 
 
 def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows and units sold through the web store against physical stores."""
     return R.sales_by_channel(_star(spark, source_dir))
 
 
 def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type and its percentage of all revenue, most first."""
     return R.sales_share_by_store_type(_star(spark, source_dir))
 
 
 def sales_share_by_store_type_unrounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue share per store type with the percentage unrounded, for charts."""
     return R.sales_share_by_store_type(_star(spark, source_dir), places=None)
 
 
 def top_sales_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five year-and-month pairs with the most revenue."""
     return R.top_sales_year_months(_star(spark, source_dir))
 
 
 def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total staff per store country code, most first."""
     return R.staff_by_country(_star(spark, source_dir))
 
 
 def country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five store types with the most revenue among German stores."""
     return R.country_sales_by_store_type(_star(spark, source_dir))
 
 
 def country_sales_by_store_type_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type among German stores, every type."""
     return R.country_sales_by_store_type(_star(spark, source_dir), k=None)
 
 
 def time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five years with the longest mean time between consecutive sales, as formatted text."""
     return R.time_between_sales(_star(spark, source_dir))
 
 
@@ -152,166 +179,207 @@ def time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stores_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per continent exactly as written, so spelling errors stand out."""
     return A.stores_by_continent(_star(spark, source_dir))
 
 
 def products_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per weight class and their mean weight."""
     return A.products_by_weight_class(_star(spark, source_dir))
 
 
 def price_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and price range of available products per category."""
     return A.price_summary_by_category(_star(spark, source_dir))
 
 
 def cards_by_expiry_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards per expiry year and provider, to plan for expiring cards."""
     return A.cards_by_expiry_year(_star(spark, source_dir))
 
 
 def cards_used_by_several_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards that appear in sales of more than one customer."""
     return A.cards_used_by_several_users(_star(spark, source_dir))
 
 
 def fact_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many sales rows lack each key before they are joined."""
     return A.fact_null_keys(_star(spark, source_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers who spent the most."""
     return A.top_customers_by_revenue(_star(spark, source_dir))
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: order rows, units, spend, first and last purchase time."""
     return A.customer_order_summary(_star(spark, source_dir))
 
 
 def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who never appear in the sales fact."""
     return A.users_without_orders(_star(spark, source_dir))
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that no sale refers to."""
     return A.products_never_sold(_star(spark, source_dir))
 
 
 def buyer_vs_store_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows by buyer's country and selling store's country, showing cross-border and web sales."""
     return A.buyer_vs_store_country(_star(spark, source_dir))
 
 
 def users_by_country_and_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer sign-ups per country and year."""
     return A.users_by_country_and_join_year(_star(spark, source_dir))
 
 
 def new_vs_returning_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per year, split into first-time and returning buyers."""
     return A.new_vs_returning_buyers_by_year(_star(spark, source_dir))
 
 
 def distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of distinct customers buying in each month."""
     return A.distinct_buyers_by_month(_star(spark, source_dir))
 
 
 def store_openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores opened per year and store type, with their staff."""
     return A.store_openings_by_year(_star(spark, source_dir))
 
 
 def cards_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and share of cards per provider."""
     return A.cards_by_provider(_star(spark, source_dir))
 
 
 def distinct_store_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct store types in the store dimension."""
     return A.distinct_store_types(_star(spark, source_dir))
 
 
 def distinct_sale_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The years that have sales, in order."""
     return A.distinct_sale_years(_star(spark, source_dir))
 
 
 def lookup_store_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store dimension row of the web store, to spot-check a patched row."""
     return A.lookup_store_by_code(_star(spark, source_dir))
 
 
 def next_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the time of the next sale in the same year."""
     return A.next_sale_time(_star(spark, source_dir))
 
 
 def revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and order rows per sale year."""
     return A.revenue_by_year(_star(spark, source_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with its running total in the year and the change from a year before."""
     return A.monthly_revenue_trend(_star(spark, source_dir))
 
 
 def monthly_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per year, month and store type, for a channel trend chart."""
     return A.monthly_revenue_by_store_type(_star(spark, source_dir))
 
 
 def revenue_by_store_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and its share per store country."""
     return A.revenue_by_store_country(_star(spark, source_dir))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and share per product category."""
     return A.revenue_by_category(_star(spark, source_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products that earned the most."""
     return A.top_products_by_revenue(_star(spark, source_dir))
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and order rows of every store with sales."""
     return A.revenue_by_store(_star(spark, source_dir))
 
 
 def top_stores_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-selling stores in each country, ranked."""
     return A.top_stores_per_country(_star(spark, source_dir))
 
 
 def revenue_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per member of staff for every store, to compare productivity."""
     return A.revenue_per_staff_member(_star(spark, source_dir))
 
 
 def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product weight class, for delivery planning."""
     return A.revenue_by_weight_class(_star(spark, source_dir))
 
 
 def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue per part of the day."""
     return A.sales_by_time_period(_star(spark, source_dir))
 
 
 def revenue_by_card_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows and revenue per card provider."""
     return A.revenue_by_card_provider(_star(spark, source_dir))
 
 
 def sales_of_removed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of products that are no longer available."""
     return A.sales_of_removed_products(_star(spark, source_dir))
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows, units and revenue for every day with sales."""
     return A.daily_sales(_star(spark, source_dir))
 
 
 def sales_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of sales in each hour of the day, all days pooled."""
     return A.sales_by_hour_of_day(_star(spark, source_dir))
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows and revenue per day of the week, Monday first."""
     return A.sales_by_weekday(_star(spark, source_dir))
 
 
 def mean_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean seconds between consecutive sales for every year."""
     return A.mean_sale_gap_by_year(_star(spark, source_dir))
 
 
 def mean_sale_gap_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean seconds between consecutive sales per store type and year."""
     return A.mean_sale_gap_by_store_type(_star(spark, source_dir))
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per month, cheaper than an exact count."""
     return A.approx_distinct_buyers_by_month(_star(spark, source_dir))
 
 
 def approx_quantity_percentiles_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of units per order row per store type."""
     return A.approx_quantity_percentiles_by_store_type(_star(spark, source_dir))
 
 
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products selling more than a thousandth of all units, in one pass."""
     return A.approx_top_products_by_units(_star(spark, source_dir))
 
 
@@ -319,16 +387,20 @@ def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_orders_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends newly landed sales, cleaned, to the streamed fact table; restartable."""
     return streams.stream_orders_into_fact(spark, source_dir)
 
 
 def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends newly landed sale times, cleaned and late ones included, to the date dimension."""
     return streams.stream_sale_times_into_dimension(spark, source_dir)
 
 
 def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps revenue per store type current as sales land."""
     return streams.stream_revenue_by_store_type(spark, source_dir)
 
 
 def stream_daily_sale_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the number of sales per calendar day current, counting late rows."""
     return streams.stream_daily_sale_counts(spark, source_dir)

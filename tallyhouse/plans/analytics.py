@@ -176,15 +176,21 @@ def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
 
 def customer_order_summary(star: Star) -> DataFrame:
     """Per customer with sales: order rows, units, spend, first and last purchase."""
-    per_sale = summarize_fact(star.orders.filter(F.col("user_uuid").isNotNull()), ["user_uuid", "date_uuid", "product_code"])
-    dated = per_sale.join(star.dates.select("date_uuid", "purchase_datetime"), on="date_uuid", how="inner")
-    priced = add_revenue(dated, star.products)
+    sales = star.orders.filter(F.col("user_uuid").isNotNull()).select("user_uuid", "date_uuid", "product_code", "product_quantity")
+    dated = sales.join(star.dates.select("date_uuid", "purchase_datetime"), on="date_uuid", how="inner")
+    per_product = dated.groupBy("user_uuid", "product_code").agg(
+        F.count(F.lit(1)).alias(ORDER_ROWS),
+        F.sum("product_quantity").alias(UNITS),
+        F.min("purchase_datetime").alias("first_purchase"),
+        F.max("purchase_datetime").alias("last_purchase"),
+    )
+    priced = add_revenue(per_product, star.products, weighted=(ORDER_ROWS, UNITS))
     per_user = priced.groupBy("user_uuid").agg(
         F.sum(ORDER_ROWS).alias(ORDER_ROWS),
         F.sum(UNITS).alias(UNITS),
         F.sum(REVENUE).alias(REVENUE),
-        F.min("purchase_datetime").alias("first_purchase"),
-        F.max("purchase_datetime").alias("last_purchase"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
     )
     known = attach(per_user, star.users, "user_uuid", [], (ORDER_ROWS, UNITS, REVENUE))
     return known.select("user_uuid", ORDER_ROWS, UNITS, _total_sales(), "first_purchase", "last_purchase")
@@ -219,10 +225,8 @@ def users_by_country_and_join_year(star: Star) -> DataFrame:
 
 def _buyer_years(star: Star) -> DataFrame:
     """Distinct (customer, sale year) pairs of sales with a sale-time row."""
-    per_sale = star.orders.filter(F.col("user_uuid").isNotNull()).groupBy("date_uuid", "user_uuid").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    dated = per_sale.join(star.dates.select("date_uuid", F.col("year").cast("int").alias("year")), on="date_uuid")
+    sales = star.orders.filter(F.col("user_uuid").isNotNull()).select("date_uuid", "user_uuid")
+    dated = sales.join(star.dates.select("date_uuid", F.col("year").cast("int").alias("year")), on="date_uuid")
     return dated.select("user_uuid", "year").distinct()
 
 
@@ -242,8 +246,7 @@ def new_vs_returning_buyers_by_year(star: Star) -> DataFrame:
 
 
 def _monthly_buyers(star: Star) -> DataFrame:
-    per_sale = star.orders.groupBy("date_uuid", "user_uuid").agg(F.count(F.lit(1)).alias("_n"))
-    return per_sale.join(
+    return star.orders.select("date_uuid", "user_uuid").join(
         star.dates.select("date_uuid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")),
         on="date_uuid",
     )
@@ -285,13 +288,13 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
 
 def monthly_revenue_by_store_type(star: Star) -> DataFrame:
     """Revenue and units per year, month and store type."""
-    per_sale = summarize_fact(star.orders, ["date_uuid", "store_code", "product_code"])
-    dated = per_sale.join(
+    sales = star.orders.select("date_uuid", "store_code", "product_code", "product_quantity")
+    dated = sales.join(
         star.dates.select("date_uuid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")),
         on="date_uuid",
     )
-    per_store = total_by(add_revenue(total_by(dated, ["year", "month", "store_code", "product_code"]), star.products),
-                         ["year", "month", "store_code"])
+    per_product = summarize_fact(dated, ["year", "month", "store_code", "product_code"])
+    per_store = total_by(add_revenue(per_product, star.products), ["year", "month", "store_code"])
     typed = attach(per_store, star.stores, "store_code", ["store_type"], PRICED)
     return total_by(typed, ["year", "month", "store_type"]).select(
         "year", "month", "store_type", _total_sales(), UNITS
@@ -410,16 +413,15 @@ def mean_sale_gap_by_year(star: Star) -> DataFrame:
 def mean_sale_gap_by_store_type(star: Star) -> DataFrame:
     """Sales and mean seconds between consecutive sales per store type and year.
 
-    The fact is reduced per sale and store, joined to sale times, reduced per
-    store and year, and only then typed: the store join sees one row per
-    store and year.
+    The fact joins its sale times, is reduced per store and year, and only
+    then typed: the store join sees one row per store and year.
     """
-    per_sale = star.orders.groupBy("date_uuid", "store_code").agg(F.count(F.lit(1)).alias("sales"))
-    dated = per_sale.join(star.dates.select("date_uuid", "year", "purchase_datetime"), on="date_uuid")
+    sales = star.orders.select("date_uuid", "store_code")
+    dated = sales.join(star.dates.select("date_uuid", "year", "purchase_datetime"), on="date_uuid")
     ts = F.col("purchase_datetime")
     per_store = dated.groupBy("store_code", "year").agg(
-        F.sum("sales").alias("sales"),
-        F.sum(F.when(ts.isNotNull(), F.col("sales"))).alias("_timed"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count(ts).alias("_timed"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
     )

@@ -54,14 +54,14 @@ def top_localities(star: Star, k: int = TOP) -> DataFrame:
 def revenue_by_date_parts(star: Star, parts: list[str]) -> DataFrame:
     """Order rows, units and exact revenue per ``parts`` of the sale-time dimension.
 
-    The fact is first reduced to ``date_uuid, product_code`` (collapsing
-    copies), then joined to the sale times, regrouped per ``parts`` and
-    product, and only then priced: the product join sees one row per
-    product and group.
+    Sale times are one row per sale, so the fact joins them directly (a
+    fact-sized join on a near-unique key, whose skewed keys adaptive
+    execution splits). The result is reduced per ``parts`` and product, then
+    priced: the product join sees one row per product and group.
     """
-    per_sale = summarize_fact(star.orders, ["date_uuid", "product_code"])
-    dated = per_sale.join(star.dates.select("date_uuid", *parts), on="date_uuid", how="inner")
-    per_product = total_by(dated, [*parts, "product_code"])
+    sales = star.orders.select("date_uuid", "product_code", "product_quantity")
+    dated = sales.join(star.dates.select("date_uuid", *parts), on="date_uuid", how="inner")
+    per_product = summarize_fact(dated, [*parts, "product_code"])
     return total_by(add_revenue(per_product, star.products), parts)
 
 
