@@ -106,14 +106,22 @@ def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFr
     Each micro-batch of cleaned sales is joined to the static store and
     product dimensions; the running sums per store type live in the state
     store. Revenue is summed as an exact decimal and rounded only on output.
+    The dimensions are cleaned and written once per run, so micro-batches
+    read a fixed copy instead of re-cleaning them every time.
     """
     apply_job_settings(spark)
     root = _stream_root(spark, source_dir, "revenue_by_store_type")
     star = Star.from_raw(spark, source_dir)
-    sales = cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS))
-    joined = sales.join(star.stores.select("store_code", "store_type"), on="store_code").join(
-        star.products.select("product_code", "product_price_sterling"), on="product_code"
+    _, static = write_and_publish(
+        spark,
+        f"{root}/dimensions",
+        {
+            S.DIM_STORES: star.stores.select("store_code", "store_type"),
+            S.DIM_PRODUCTS: star.products.select("product_code", "product_price_sterling"),
+        },
     )
+    sales = cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS))
+    joined = sales.join(static[S.DIM_STORES], on="store_code").join(static[S.DIM_PRODUCTS], on="product_code")
     totals = joined.groupBy("store_type").agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.sum("product_quantity").alias("units"),
