@@ -383,6 +383,16 @@ def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFr
     return A.approx_top_products_by_units(_star(spark, source_dir))
 
 
+def revenue_by_join_year_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per join year: how many, how many bought, total and per-buyer spend."""
+    return A.revenue_by_join_year_cohort(_star(spark, source_dir))
+
+
+def sales_channel_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows, units and revenue per store country and sales channel."""
+    return A.sales_channel_by_country(_star(spark, source_dir))
+
+
 # ----------------------------------------------------------------- streams
 
 

@@ -501,6 +501,45 @@ def approx_top_products_by_units(star: Star, support: float = 0.001, error: floa
     return per_product.filter(F.col(UNITS) >= total_units * F.lit(support - error / 2))
 
 
+# ----------------------------------------------------------------- cohorts and channels
+
+
+def revenue_by_join_year_cohort(star: Star) -> DataFrame:
+    """Customers grouped by the year they joined: how many, how many bought, and what they spent.
+
+    Sales are reduced per customer and product, priced, and reduced per
+    customer before they meet the customer table, so the join sees one row
+    per buying customer.
+    """
+    per_user = total_by(
+        add_revenue(summarize_fact(star.orders.filter(F.col("user_uuid").isNotNull()), ["user_uuid", "product_code"]), star.products),
+        ["user_uuid"],
+    ).select("user_uuid", REVENUE)
+    users = star.users.select("user_uuid", F.year("join_date").alias("join_year"))
+    joined = users.join(per_user, on="user_uuid", how="left")
+    cohorts = joined.groupBy("join_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(REVENUE).alias("buyers"),
+        F.sum(REVENUE).alias(REVENUE),
+    )
+    spend = F.coalesce(F.col(REVENUE), F.lit(0).cast("decimal(38,2)"))
+    return cohorts.select(
+        "join_year",
+        "customers",
+        "buyers",
+        money(spend).alias("total_sales"),
+        F.when(F.col("buyers") > 0, money(spend / F.col("buyers"))).alias("sales_per_buyer"),
+    ).orderBy("join_year")
+
+
+def sales_channel_by_country(star: Star) -> DataFrame:
+    """Order rows, units and revenue per store country and sales channel (web or offline)."""
+    channels = attach(_per_store(star), star.stores, "store_code", ["country_code", "location"], PRICED)
+    return total_by(channels, ["country_code", "location"]).select(
+        "country_code", "location", ORDER_ROWS, UNITS, _total_sales()
+    )
+
+
 # ----------------------------------------------------------------- reference SQL
 # The reports restated in DuckDB SQL over the cleaned tables with row-level
 # joins; tests compare the reports with them. Estimating reports have none.
@@ -837,3 +876,25 @@ SELECT s.store_type, COUNT(*) AS "rows",
 FROM fact_orders o JOIN dim_store_details s ON s.store_code = o.store_code
 GROUP BY s.store_type
 """)
+
+REVENUE_BY_JOIN_YEAR_COHORT_SQL = with_star(f"""
+, per_user AS (
+    SELECT o.user_uuid, SUM({REVENUE_SQL}) AS revenue
+    FROM fact_orders o JOIN dim_products p ON p.product_code = o.product_code
+    WHERE o.user_uuid IS NOT NULL
+    GROUP BY o.user_uuid
+)
+SELECT CAST(year(u.join_date) AS INTEGER) AS join_year, COUNT(*) AS customers, COUNT(r.revenue) AS buyers,
+       CAST(ROUND(coalesce(SUM(r.revenue), 0), 2) AS DOUBLE) AS total_sales,
+       CASE WHEN COUNT(r.revenue) > 0
+            THEN CAST(ROUND(coalesce(SUM(r.revenue), 0) / COUNT(r.revenue), 2) AS DOUBLE) END AS sales_per_buyer
+FROM dim_users u LEFT JOIN per_user r ON r.user_uuid = u.user_uuid
+GROUP BY 1 ORDER BY 1
+""")
+
+SALES_CHANNEL_BY_COUNTRY_SQL = with_star(f"""
+SELECT s.country_code, s.location, COUNT(*) AS order_rows, CAST(SUM(o.product_quantity) AS BIGINT) AS units,
+       {_MONEY} AS total_sales
+{_STORE_REVENUE_FROM}
+GROUP BY ALL
+""")

@@ -94,6 +94,8 @@ CASES = {
     "cleaning_reject_counts": (jobs.cleaning_reject_counts, Q.CLEANING_REJECT_COUNTS_SQL, False),
     "raw_duplicate_rows": (jobs.raw_duplicate_rows, Q.RAW_DUPLICATE_ROWS_SQL, False),
     "profile_raw_columns": (jobs.profile_raw_columns, Q.PROFILE_RAW_COLUMNS_SQL, False),
+    "revenue_by_join_year_cohort": (jobs.revenue_by_join_year_cohort, A.REVENUE_BY_JOIN_YEAR_COHORT_SQL, True),
+    "sales_channel_by_country": (jobs.sales_channel_by_country, A.SALES_CHANNEL_BY_COUNTRY_SQL, False),
     "unparseable_values_report": (jobs.unparseable_values_report, Q.UNPARSEABLE_VALUES_REPORT_SQL, False),
 }
 
