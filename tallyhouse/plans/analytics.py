@@ -234,10 +234,14 @@ def new_vs_returning_buyers_by_year(star: Star) -> DataFrame:
     """Distinct buyers per year, split into first-time and returning.
 
     Each customer's years are gathered into one set (at most one entry per
-    calendar year), so the first year is known without a second join.
+    calendar year, plus one for sales without a year), so the first year is
+    known without a second join. Sales without a year form their own group
+    and never count as a first purchase.
     """
-    per_user = _buyer_years(star).groupBy("user_uuid").agg(F.collect_set("year").alias("_years"))
-    years = per_user.select(F.explode("_years").alias("year"), F.array_min("_years").alias("_first"))
+    per_user = _buyer_years(star).groupBy("user_uuid").agg(
+        F.collect_set(F.struct("year")).alias("_years"), F.min("year").alias("_first")
+    )
+    years = per_user.select(F.explode("_years").alias("_y"), "_first").select(F.col("_y.year").alias("year"), "_first")
     return (
         years.groupBy("year")
         .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("year") == F.col("_first")).alias("new_buyers"))
@@ -271,7 +275,11 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), REVENUE
     )
     previous = monthly.select((F.col("year") + 1).alias("year"), "month", F.col(REVENUE).alias("_previous"))
-    to_date = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = (
+        Window.partitionBy("year")
+        .orderBy(F.col("month").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     change = F.try_divide((F.col(REVENUE) - F.col("_previous")) * F.lit(100), F.col("_previous"))
     return (
         monthly.join(previous, on=["year", "month"], how="left")
@@ -675,7 +683,7 @@ NEW_VS_RETURNING_BUYERS_BY_YEAR_SQL = with_star("""
 )
 SELECT b.year, COUNT(*) AS buyers,
        COUNT(*) FILTER (WHERE b.year = f.first_year) AS new_buyers,
-       COUNT(*) FILTER (WHERE b.year <> f.first_year) AS returning_buyers
+       COUNT(*) - COUNT(*) FILTER (WHERE b.year = f.first_year) AS returning_buyers
 FROM buyer_years b JOIN firsts f ON f.user_uuid = b.user_uuid
 GROUP BY b.year
 """)
@@ -763,7 +771,8 @@ REVENUE_PER_STAFF_MEMBER_SQL = with_star(f"""
 SELECT s.store_code, s.store_type, s.staff_numbers,
        CAST(ROUND(coalesce(r.revenue, 0), 2) AS DOUBLE) AS total_sales,
        CASE WHEN s.staff_numbers <> 0
-            THEN CAST(ROUND(coalesce(r.revenue, 0) / s.staff_numbers, 2) AS DOUBLE) END AS sales_per_staff
+            THEN CAST((2 * CAST(coalesce(r.revenue, 0) * 100 AS HUGEINT) + s.staff_numbers) // (2 * s.staff_numbers)
+                      AS DOUBLE) / 100 END AS sales_per_staff
 FROM dim_store_details s LEFT JOIN per_store r ON r.store_code = s.store_code
 """)
 
