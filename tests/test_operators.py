@@ -163,3 +163,22 @@ def test_estimates_stay_within_their_promises(spark):
     found = {r["product_code"]: r["units"] for r in A.approx_top_products_by_units(star).collect()}
     assert all(p in found for p, u in units.items() if u > 0.001 * total)
     assert all(units[p] >= 0.0005 * total and abs(u - units[p]) <= 0.0005 * total for p, u in found.items())
+
+
+def test_foreign_keys_checked_together_equal_one_by_one(spark):
+    from tallyhouse.operators.quality import foreign_key_violations_together, union_all
+
+    fact = spark.createDataFrame(
+        [("a", "x"), ("a", "y"), ("b", None), (None, "z"), ("c", "z"), ("c", "z")], "k1 string, k2 string"
+    )
+    dim1 = spark.createDataFrame([("a",), ("a",), (None,)], "k1 string")
+    dim2 = spark.createDataFrame([("x",), ("q",)], "k2 string")
+    together = foreign_key_violations_together(fact, "f", {"k1": dim1, "k2": dim2})
+    apart = union_all([foreign_key_violations(fact, "f", dim1, "k1"), foreign_key_violations(fact, "f", dim2, "k2")])
+    assert sorted(map(tuple, together.collect()), key=str) == sorted(map(tuple, apart.collect()), key=str)
+    assert sorted(map(tuple, together.collect()), key=str) == [
+        ("foreign_key", "f", "k1", "b", 1),
+        ("foreign_key", "f", "k1", "c", 2),
+        ("foreign_key", "f", "k2", "y", 1),
+        ("foreign_key", "f", "k2", "z", 3),
+    ]
