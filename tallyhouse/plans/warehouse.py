@@ -67,6 +67,18 @@ def published_star(spark: SparkSession, root: str) -> tuple[str, Star]:
     return version, Star.from_frames(read_version(spark, root, version, list(S.STAR_TABLES)))
 
 
+def register_published_views(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> str:
+    """Registers the newest published star schema as temporary views named after its tables.
+
+    SQL users can then query ``dim_products``, ``orders_table`` and the rest
+    with ``spark.sql``. Returns the version the views point at.
+    """
+    version, star = published_star(spark, star_root(spark, source_dir, warehouse))
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(name)
+    return version
+
+
 def run_business_reports(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Runs the nine reports over the last published schema and stores each result.
 

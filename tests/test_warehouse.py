@@ -106,3 +106,11 @@ def test_streamed_fact_survives_a_restart_without_loss_or_duplicates(spark, sf00
         assert daily == expected
     finally:
         spark.conf.unset("tallyhouse.warehouse.dir")
+
+
+def test_published_schema_is_queryable_by_name(spark, sf001, scratch):
+    wh = os.path.join(scratch, "warehouse")
+    warehouse.build_star_schema(spark, sf001, wh).collect()
+    warehouse.register_published_views(spark, sf001, wh)
+    web = spark.sql("SELECT location FROM dim_store_details WHERE store_type = 'Web Portal'").collect()
+    assert [r[0] for r in web] == ["Web"]
