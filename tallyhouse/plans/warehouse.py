@@ -37,6 +37,19 @@ def _root(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
     return (warehouse or warehouse_dir(spark, source_dir)).rstrip("/")
 
 
+class SchemaMismatch(RuntimeError):
+    """A cleaned table does not have its declared warehouse columns and types."""
+
+
+def require_declared_schema(name: str, df: DataFrame) -> DataFrame:
+    """Checks, before anything runs, that ``df`` has exactly the declared columns and types of ``name``."""
+    declared = [(f.name, f.dataType) for f in S.STAR_SCHEMAS[name].fields]
+    actual = [(f.name, f.dataType) for f in df.schema.fields]
+    if declared != actual:
+        raise SchemaMismatch(f"{name}: expected {declared}, got {actual}")
+    return df
+
+
 def load_table(spark: SparkSession, source_dir: str, table: str, warehouse: str | None = None) -> DataFrame:
     """Cleans the raw table behind ``table`` and publishes it; returns the written table.
 
@@ -44,7 +57,7 @@ def load_table(spark: SparkSession, source_dir: str, table: str, warehouse: str
     """
     apply_job_settings(spark)
     root = f"{_root(spark, source_dir, warehouse)}/tables/{table}"
-    cleaned = cleaning.CLEANERS[table](read_table(spark, source_dir, S.SOURCE_OF[table]))
+    cleaned = require_declared_schema(table, cleaning.CLEANERS[table](read_table(spark, source_dir, S.SOURCE_OF[table])))
     _, written = write_and_publish(spark, root, {table: cleaned})
     return written[table]
 
@@ -56,8 +69,8 @@ def star_root(spark: SparkSession, source_dir: str, warehouse: str | None = None
 def build_star_schema(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Builds and publishes the whole star schema at once; returns each table's row count."""
     apply_job_settings(spark)
-    star = Star.from_raw(spark, source_dir)
-    _, written = write_and_publish(spark, star_root(spark, source_dir, warehouse), star.tables(), check=require_valid)
+    tables = {name: require_declared_schema(name, df) for name, df in Star.from_raw(spark, source_dir).tables().items()}
+    _, written = write_and_publish(spark, star_root(spark, source_dir, warehouse), tables, check=require_valid)
     return table_row_counts(spark, written, "table_name")
 
 
