@@ -189,3 +189,15 @@ def test_sale_times_unpad_parts_and_build_timestamps(spark):
         cleaning.clean_dates(_raw(spark, S.RAW_DATES, [("09:05:00", "02", "2001", "30", "Evening", "x")])).collect()
     with pytest.raises(PySparkException, match="time of day"):
         cleaning.clean_dates(_raw(spark, S.RAW_DATES, [("25:05:00", "02", "2001", "3", "Evening", "x")])).collect()
+
+
+def test_checked_casts_narrow_types_and_fail_on_bad_values(spark):
+    from tallyhouse.operators.typing import cast_checked
+
+    df = spark.createDataFrame([("32767", "2.5", "x"), (None, None, "y")], "qty string, price string, keep string")
+    out = cast_checked(df, {"qty": "short", "price": "double"})
+    assert out.schema.simpleString() == "struct<qty:smallint,price:double,keep:string>"
+    assert [tuple(r) for r in out.collect()] == [(32767, 2.5, "x"), (None, None, "y")]
+    too_big = spark.createDataFrame([("32768",)], "qty string")
+    with pytest.raises(PySparkException, match="smallint value in qty"):
+        cast_checked(too_big, {"qty": "smallint"}).collect()

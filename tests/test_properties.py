@@ -95,3 +95,19 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
     for report in (R.sales_share_by_store_type, R.top_sales_year_months, R.time_between_sales, R.sales_by_channel):
         assert sorted(map(tuple, report(star).collect()), key=str) == sorted(map(tuple, report(spread).collect()), key=str)
 
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(min_value=0, max_value=2**63 - 1), st.integers(min_value=0, max_value=4), st.integers(min_value=0, max_value=3)),
+        min_size=1,
+        max_size=200,
+    )
+)
+def test_dirty_card_numbers_clean_back_to_the_number(spark, cases):
+    from tallyhouse.functions.text import whole_number_text
+
+    rows = [("?" * marks + "0" * zeros + str(number), str(number)) for number, marks, zeros in cases]
+    df = spark.createDataFrame(rows, "dirty string, clean string")
+    assert df.filter(~whole_number_text(F.col("dirty")).eqNullSafe(F.col("clean"))).count() == 0
