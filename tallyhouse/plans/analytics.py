@@ -499,13 +499,15 @@ def approx_top_products_by_units(star: Star, support: float = 0.001, error: floa
     """Products selling more than ``support`` of all units.
 
     Units are summed per product with map-side combining, so the shuffle
-    carries at most one row per product and task. Counts are exact; products
+    carries at most one row per product and task. The total is summed from
+    the same per-product shuffle, which Spark reuses, so the sales are read
+    once. Counts are exact; products
     are reported from ``support - error / 2`` of all units up, which meets
     the promise that every product above ``support`` appears and none below
     ``support - error`` does.
     """
     per_product = star.orders.groupBy("product_code").agg(F.sum("product_quantity").alias(UNITS))
-    total_units = star.orders.agg(F.sum("product_quantity")).scalar()
+    total_units = per_product.agg(F.sum(UNITS)).scalar()
     return per_product.filter(F.col(UNITS) >= total_units * F.lit(support - error / 2))
 
 
