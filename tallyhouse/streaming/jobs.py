@@ -34,6 +34,11 @@ from tallyhouse.sources.tables import table_path
 
 # Files read per micro-batch; bounds the size of each batch on a backlog.
 FILES_PER_TRIGGER = 64
+# Version of what the streams write. A checkpoint only fits the query that
+# made it, and a sink table only holds rows cleaned by that code: bump this
+# when the streamed cleaning or totals change, so runs start afresh in a new
+# folder instead of resuming state that no longer matches.
+STREAM_FORMAT = 1
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -50,7 +55,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
 
 
 def _stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    return f"{warehouse_dir(spark, source_dir)}/streams/{job}"
+    return f"{warehouse_dir(spark, source_dir)}/streams/{job}/v{STREAM_FORMAT}"
 
 
 def _append_until_caught_up(cleaned: DataFrame, root: str) -> None:
