@@ -33,8 +33,13 @@ from tallyhouse.sources.sinks import (
 from tallyhouse.sources.tables import read_table
 
 
+# Version of the warehouse layout and cleaning rules. Bump it when either
+# changes, so that tables published by older code are never read as current.
+WAREHOUSE_FORMAT = 1
+
+
 def _root(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
-    return (warehouse or warehouse_dir(spark, source_dir)).rstrip("/")
+    return f"{(warehouse or warehouse_dir(spark, source_dir)).rstrip('/')}/v{WAREHOUSE_FORMAT}"
 
 
 class SchemaMismatch(RuntimeError):
