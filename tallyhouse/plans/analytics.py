@@ -29,7 +29,7 @@ from tallyhouse.operators.relational import (
 from tallyhouse.operators.timeline import gap_span, mean_gap_seconds, next_event
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.cleaning import with_star
-from tallyhouse.plans.reports import REVENUE_SQL, revenue_by_date_parts
+from tallyhouse.plans.reports import REVENUE_SQL, dated_sales, revenue_by_date_parts
 from tallyhouse.plans.star import Star
 
 # Measures multiplied when a dimension row repeats, revenue included.
@@ -176,11 +176,11 @@ def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
 
 def customer_order_summary(star: Star) -> DataFrame:
     """Per customer with sales: order rows, units, spend, first and last purchase."""
-    sales = star.orders.filter(F.col("user_uuid").isNotNull()).select("user_uuid", "date_uuid", "product_code", "product_quantity")
-    dated = sales.join(star.dates.select("date_uuid", "purchase_datetime"), on="date_uuid", how="inner")
+    buyers = star.replace(orders=star.orders.filter(F.col("user_uuid").isNotNull()))
+    dated = dated_sales(buyers, ["user_uuid", "product_code"], ["purchase_datetime"])
     per_product = dated.groupBy("user_uuid", "product_code").agg(
-        F.count(F.lit(1)).alias(ORDER_ROWS),
-        F.sum("product_quantity").alias(UNITS),
+        F.sum(ORDER_ROWS).alias(ORDER_ROWS),
+        F.sum(UNITS).alias(UNITS),
         F.min("purchase_datetime").alias("first_purchase"),
         F.max("purchase_datetime").alias("last_purchase"),
     )
@@ -225,9 +225,9 @@ def users_by_country_and_join_year(star: Star) -> DataFrame:
 
 def _buyer_years(star: Star) -> DataFrame:
     """Distinct (customer, sale year) pairs of sales with a sale-time row."""
-    sales = star.orders.filter(F.col("user_uuid").isNotNull()).select("date_uuid", "user_uuid")
-    dated = sales.join(star.dates.select("date_uuid", F.col("year").cast("int").alias("year")), on="date_uuid")
-    return dated.select("user_uuid", "year").distinct()
+    buyers = star.replace(orders=star.orders.filter(F.col("user_uuid").isNotNull()))
+    dated = dated_sales(buyers, ["user_uuid"], ["year"])
+    return dated.select("user_uuid", F.col("year").cast("int").alias("year")).distinct()
 
 
 def new_vs_returning_buyers_by_year(star: Star) -> DataFrame:
@@ -250,10 +250,8 @@ def new_vs_returning_buyers_by_year(star: Star) -> DataFrame:
 
 
 def _monthly_buyers(star: Star) -> DataFrame:
-    return star.orders.select("date_uuid", "user_uuid").join(
-        star.dates.select("date_uuid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")),
-        on="date_uuid",
-    )
+    dated = dated_sales(star, ["user_uuid"], ["year", "month"])
+    return dated.select("user_uuid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
 
 
 def distinct_buyers_by_month(star: Star) -> DataFrame:
@@ -296,12 +294,10 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
 
 def monthly_revenue_by_store_type(star: Star) -> DataFrame:
     """Revenue and units per year, month and store type."""
-    sales = star.orders.select("date_uuid", "store_code", "product_code", "product_quantity")
-    dated = sales.join(
-        star.dates.select("date_uuid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")),
-        on="date_uuid",
+    dated = dated_sales(star, ["store_code", "product_code"], ["year", "month"]).withColumns(
+        {"year": F.col("year").cast("int"), "month": F.col("month").cast("int")}
     )
-    per_product = summarize_fact(dated, ["year", "month", "store_code", "product_code"])
+    per_product = total_by(dated, ["year", "month", "store_code", "product_code"])
     per_store = total_by(add_revenue(per_product, star.products), ["year", "month", "store_code"])
     typed = attach(per_store, star.stores, "store_code", ["store_type"], PRICED)
     return total_by(typed, ["year", "month", "store_type"]).select(
@@ -421,15 +417,15 @@ def mean_sale_gap_by_year(star: Star) -> DataFrame:
 def mean_sale_gap_by_store_type(star: Star) -> DataFrame:
     """Sales and mean seconds between consecutive sales per store type and year.
 
-    The fact joins its sale times, is reduced per store and year, and only
-    then typed: the store join sees one row per store and year.
+    Sales meet their sale times one row per sale and store, are reduced per
+    store and year, and only then typed: the store join sees one row per
+    store and year.
     """
-    sales = star.orders.select("date_uuid", "store_code")
-    dated = sales.join(star.dates.select("date_uuid", "year", "purchase_datetime"), on="date_uuid")
+    dated = dated_sales(star, ["store_code"], ["year", "purchase_datetime"])
     ts = F.col("purchase_datetime")
     per_store = dated.groupBy("store_code", "year").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.count(ts).alias("_timed"),
+        F.sum(ORDER_ROWS).alias("sales"),
+        F.sum(F.when(ts.isNotNull(), F.col(ORDER_ROWS))).alias("_timed"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
     )

@@ -51,17 +51,26 @@ def top_localities(star: Star, k: int = TOP) -> DataFrame:
     return top_k(counted, k, [F.col("total_no_stores").desc(), F.col("locality").asc_nulls_last()])
 
 
+def dated_sales(star: Star, fact_keys: list[str], date_attrs: list[str]) -> DataFrame:
+    """Sales reduced per sale and ``fact_keys``, with the sale-time attributes ``date_attrs`` attached.
+
+    Both sides meet unique per key. Exact copies of a sale, however many,
+    collapse map-side into one row per task before the shuffle, and repeated
+    sale-time rows become a multiplier, never a repeated join match.
+    """
+    per_sale = summarize_fact(star.orders, ["date_uuid", *fact_keys])
+    return attach(per_sale, star.dates, "date_uuid", date_attrs)
+
+
 def revenue_by_date_parts(star: Star, parts: list[str]) -> DataFrame:
     """Order rows, units and exact revenue per ``parts`` of the sale-time dimension.
 
-    Sale times are one row per sale, so the fact joins them directly (a
-    fact-sized join on a near-unique key, whose skewed keys adaptive
-    execution splits). The result is reduced per ``parts`` and product, then
-    priced: the product join sees one row per product and group.
+    Sales meet sale times one row per sale and product, are reduced per
+    ``parts`` and product, and only then priced: the product join sees one
+    row per product and group.
     """
-    sales = star.orders.select("date_uuid", "product_code", "product_quantity")
-    dated = sales.join(star.dates.select("date_uuid", *parts), on="date_uuid", how="inner")
-    per_product = summarize_fact(dated, [*parts, "product_code"])
+    dated = dated_sales(star, ["product_code"], parts)
+    per_product = total_by(dated, [*parts, "product_code"])
     return total_by(add_revenue(per_product, star.products), parts)
 
 

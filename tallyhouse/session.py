@@ -33,14 +33,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallyhouse") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tallyhouse", memory: str = "16g"
+) -> SparkSession:
     """A single-machine session for development and tests, with the UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", memory)
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
