@@ -203,7 +203,15 @@ def repaired_availability(removed: Column) -> Column:
 
 
 def is_real_product(availability=S.PRODUCT_AVAILABILITY) -> Column:
-    return repaired_availability(F.col("removed")).isin(list(availability))
+    """Rows whose repaired availability is allowed.
+
+    Written as a plain list of raw values (each allowed value, plus the
+    misspelling of the one it repairs to), so the filter pushes into the
+    Parquet scan; it keeps exactly the rows whose repaired value is allowed.
+    """
+    wrong, right = AVAILABILITY_MISSPELLING
+    raw_values = list(availability) + ([wrong] if right in availability else [])
+    return F.col("removed").isin(raw_values)
 
 
 def keep_products(raw: DataFrame, availability=S.PRODUCT_AVAILABILITY) -> DataFrame:
@@ -226,7 +234,8 @@ def clean_products(raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_
     kept, conv = _convert(keep_products(raw, availability), product_conversions())
     kept = kept.withColumn("_weight_kg", weight_kg(F.col("weight"), factors))
     mean_weight = kept.agg(F.avg("_weight_kg")).scalar()
-    filled = F.coalesce(F.col("_weight_kg"), mean_weight)
+    kept = kept.withColumn("_weight_kg", F.coalesce(F.col("_weight_kg"), mean_weight))
+    filled = F.col("_weight_kg")
     return kept.select(
         F.upper("product_code").alias("product_code"),
         "product_name",

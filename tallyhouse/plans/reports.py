@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import format_duration, money
 from tallyhouse.operators.relational import (
+    FACT_MEASURES,
     QTY_ROWS,
     REVENUE,
     UNITS,
@@ -31,8 +32,6 @@ from tallyhouse.plans.star import Star
 DEFAULT_COUNTRY = "DE"
 # Rows kept by the top-five reports.
 TOP = 5
-# Measures that repeated dimension rows multiply.
-_WEIGHTED = ("order_rows", UNITS, QTY_ROWS)
 
 
 def stores_by_country(star: Star) -> DataFrame:
@@ -80,7 +79,7 @@ def revenue_by_store_attrs(star: Star, attrs: list[str], store_filter=None) -> D
     priced = add_revenue(per_store_product, star.products)
     per_store = total_by(priced, ["store_code"])
     stores = star.stores if store_filter is None else star.stores.filter(store_filter)
-    return total_by(attach(per_store, stores, "store_code", attrs, (*_WEIGHTED, REVENUE)), attrs)
+    return total_by(attach(per_store, stores, "store_code", attrs, (*FACT_MEASURES, REVENUE)), attrs)
 
 
 def top_sales_months(star: Star, k: int = TOP) -> DataFrame:
