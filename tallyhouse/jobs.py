@@ -393,6 +393,11 @@ def sales_channel_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.sales_channel_by_country(_star(spark, source_dir))
 
 
+def repeat_purchase_interval_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: purchases, first and last purchase, and mean days between purchases."""
+    return A.repeat_purchase_interval_by_customer(_star(spark, source_dir))
+
+
 # ----------------------------------------------------------------- streams
 
 

@@ -546,6 +546,28 @@ def sales_channel_by_country(star: Star) -> DataFrame:
     )
 
 
+def repeat_purchase_interval_by_customer(star: Star) -> DataFrame:
+    """Per customer with sales: purchases, first and last purchase, and mean days between purchases.
+
+    The mean of consecutive intervals is ``(last - first) / (purchases - 1)``,
+    so it is an aggregate per customer; no task orders a customer's sales.
+    NULL for a customer with one timed purchase.
+    """
+    buyers = star.replace(orders=star.orders.filter(F.col("user_uuid").isNotNull()))
+    dated = dated_sales(buyers, ["user_uuid"], ["purchase_datetime"])
+    ts = F.col("purchase_datetime")
+    per_user = dated.groupBy("user_uuid").agg(
+        F.sum(ORDER_ROWS).alias("purchases"),
+        F.sum(F.when(ts.isNotNull(), F.col(ORDER_ROWS))).alias("_timed"),
+        F.min(ts).alias("first_purchase"),
+        F.max(ts).alias("last_purchase"),
+    )
+    known = attach(per_user, star.users, "user_uuid", [], ("purchases", "_timed"))
+    span = seconds_between(F.col("first_purchase"), F.col("last_purchase"))
+    mean_days = mean_gap_seconds(span, F.coalesce(F.col("_timed"), F.lit(0))) / F.lit(86400.0)
+    return known.select("user_uuid", "purchases", "first_purchase", "last_purchase", mean_days.alias("mean_days_between"))
+
+
 # ----------------------------------------------------------------- reference SQL
 # The reports restated in DuckDB SQL over the cleaned tables with row-level
 # joins; tests compare the reports with them. Estimating reports have none.
@@ -905,3 +927,17 @@ SELECT s.country_code, s.location, COUNT(*) AS order_rows, CAST(SUM(o.product_qu
 {_STORE_REVENUE_FROM}
 GROUP BY ALL
 """)
+
+REPEAT_PURCHASE_INTERVAL_BY_CUSTOMER_SQL = with_star("""
+, gaps AS (
+    SELECT o.user_uuid, d.purchase_datetime,
+           epoch(LEAD(d.purchase_datetime) OVER (PARTITION BY o.user_uuid ORDER BY d.purchase_datetime))
+             - epoch(d.purchase_datetime) AS gap
+    FROM fact_orders o
+    JOIN dim_date_times d ON d.date_uuid = o.date_uuid
+    JOIN dim_users u ON u.user_uuid = o.user_uuid
+)
+SELECT user_uuid, COUNT(*) AS purchases, MIN(purchase_datetime) AS first_purchase,
+       MAX(purchase_datetime) AS last_purchase, AVG(gap) / 86400.0 AS mean_days_between
+FROM gaps GROUP BY user_uuid
+""")
