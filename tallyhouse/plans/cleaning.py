@@ -6,8 +6,10 @@ Each table has three parts:
   NULL rows in one filter, pushed down to the scan;
 * a list of conversions (``*_conversions``): raw text, its converted value,
   and what it is. A non-NULL input whose conversion is NULL is unreadable;
-* the cleaning itself (``clean_*``), one projection that converts every
-  column and raises an error naming the first unreadable value it meets.
+* the cleaning itself (``clean_*``): one projection converts every column
+  and the next checks the results, raising an error that names the first
+  unreadable value it meets. Each conversion runs once per value, and a bad
+  value fails the job in the same pass over the data.
 
 Cleaning is row-local: it never shuffles, except for the products' mean
 weight, a one-row scalar subquery.
