@@ -398,6 +398,11 @@ def repeat_purchase_interval_by_customer(spark: SparkSession, source_dir: str) -
     return A.repeat_purchase_interval_by_customer(_star(spark, source_dir))
 
 
+def basket_size_by_store_type_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per order row per store type and month: rows, mean, median and 90th percentile."""
+    return A.basket_size_by_store_type_and_month(_star(spark, source_dir))
+
+
 # ----------------------------------------------------------------- streams
 
 

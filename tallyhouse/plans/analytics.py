@@ -26,6 +26,7 @@ from tallyhouse.operators.relational import (
     top_k,
     total_by,
 )
+from tallyhouse.operators.distribution import quantiles_from_counts
 from tallyhouse.operators.timeline import gap_span, mean_gap_seconds, next_event
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.cleaning import with_star
@@ -475,20 +476,38 @@ def approx_quantity_percentiles_by_store_type(star: Star, fractions=(0.5, 0.9, 0
     """
     counts = summarize_fact(star.orders.filter(F.col("product_quantity").isNotNull()), ["store_code", "product_quantity"])
     typed = total_by(attach(counts, star.stores, "store_code", ["store_type"], (ORDER_ROWS,)), ["store_type", "product_quantity"], [ORDER_ROWS])
-    by_qty = Window.partitionBy("store_type").orderBy("product_quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("store_type")
-    cumulative = typed.select(
-        "store_type",
-        "product_quantity",
-        F.sum(ORDER_ROWS).over(by_qty).alias("_upto"),
-        F.sum(ORDER_ROWS).over(whole).alias("rows"),
-    )
     names = [f"p{round(f * 100)}" for f in fractions]
-    picks = [
-        F.min(F.when(F.col("_upto") >= F.ceil(F.col("rows") * F.lit(f)), F.col("product_quantity"))).cast("int").alias(n)
-        for f, n in zip(fractions, names)
-    ]
-    return cumulative.groupBy("store_type").agg(F.first("rows").alias("rows"), *picks)
+    out = quantiles_from_counts(typed, ["store_type"], "product_quantity", ORDER_ROWS, fractions, names)
+    return out.select("store_type", "rows", *[F.col(n).cast("int").alias(n) for n in names])
+
+
+def basket_size_by_store_type_and_month(star: Star) -> DataFrame:
+    """Units per order row per store type, year and month: rows, mean, median and 90th percentile.
+
+    Sales are counted per sale time, store and quantity before they meet the
+    sale-time and store tables; the percentiles are exact, read from the
+    quantity histogram of each group.
+    """
+    sales = star.orders.filter(F.col("product_quantity").isNotNull())
+    dated = dated_sales(star.replace(orders=sales), ["store_code", "product_quantity"], ["year", "month"])
+    per_store = total_by(dated, ["year", "month", "store_code", "product_quantity"], [ORDER_ROWS])
+    typed = total_by(
+        attach(per_store, star.stores, "store_code", ["store_type"], (ORDER_ROWS,)),
+        ["year", "month", "store_type", "product_quantity"],
+        [ORDER_ROWS],
+    ).withColumns({"year": F.col("year").cast("int"), "month": F.col("month").cast("int")})
+    groups = ["year", "month", "store_type"]
+    spread = quantiles_from_counts(typed, groups, "product_quantity", ORDER_ROWS, (0.5, 0.9), ("_p50", "_p90"))
+    means = typed.groupBy(*groups).agg(
+        (F.sum(F.col("product_quantity") * F.col(ORDER_ROWS)) / F.sum(ORDER_ROWS)).alias("mean_units")
+    )
+    return spread.join(means, on=groups).select(
+        *groups,
+        F.col("rows").alias("order_rows"),
+        "mean_units",
+        F.col("_p50").cast("int").alias("median_units"),
+        F.col("_p90").cast("int").alias("p90_units"),
+    )
 
 
 def approx_top_products_by_units(star: Star, support: float = 0.001, error: float = 0.0005) -> DataFrame:
@@ -941,3 +960,15 @@ SELECT user_uuid, COUNT(*) AS purchases, MIN(purchase_datetime) AS first_purchas
        MAX(purchase_datetime) AS last_purchase, AVG(gap) / 86400.0 AS mean_days_between
 FROM gaps GROUP BY user_uuid
 """)
+
+BASKET_SIZE_BY_STORE_TYPE_AND_MONTH_SQL = with_star("""
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month, s.store_type,
+       COUNT(*) AS order_rows, AVG(o.product_quantity) AS mean_units,
+       CAST(quantile_disc(o.product_quantity, 0.5) AS INTEGER) AS median_units,
+       CAST(quantile_disc(o.product_quantity, 0.9) AS INTEGER) AS p90_units
+FROM fact_orders o
+JOIN dim_date_times d ON d.date_uuid = o.date_uuid
+JOIN dim_store_details s ON s.store_code = o.store_code
+WHERE o.product_quantity IS NOT NULL
+GROUP BY ALL
+""")

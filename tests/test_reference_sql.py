@@ -96,6 +96,11 @@ CASES = {
     "profile_raw_columns": (jobs.profile_raw_columns, Q.PROFILE_RAW_COLUMNS_SQL, False),
     "revenue_by_join_year_cohort": (jobs.revenue_by_join_year_cohort, A.REVENUE_BY_JOIN_YEAR_COHORT_SQL, True),
     "sales_channel_by_country": (jobs.sales_channel_by_country, A.SALES_CHANNEL_BY_COUNTRY_SQL, False),
+    "basket_size_by_store_type_and_month": (
+        jobs.basket_size_by_store_type_and_month,
+        A.BASKET_SIZE_BY_STORE_TYPE_AND_MONTH_SQL,
+        False,
+    ),
     "repeat_purchase_interval_by_customer": (
         jobs.repeat_purchase_interval_by_customer,
         A.REPEAT_PURCHASE_INTERVAL_BY_CUSTOMER_SQL,
