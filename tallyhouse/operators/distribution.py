@@ -23,13 +23,19 @@ def quantiles_from_counts(
     count: str,
     fractions: Sequence[float],
     names: Sequence[str],
+    mean_name: str | None = None,
 ) -> DataFrame:
-    """Per group: the total count ``rows`` and the exact quantile of ``value`` for each fraction."""
+    """Per group: the total count ``rows``, the exact quantile of ``value`` for each fraction,
+    and, when ``mean_name`` is given, the mean value under that name.
+
+    NULL group keys form groups of their own.
+    """
     upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     cumulative = counts.select(
         *groups,
         value,
+        count,
         F.sum(count).over(upto).alias("_upto"),
         F.sum(count).over(whole).alias("_rows"),
     )
@@ -37,4 +43,6 @@ def quantiles_from_counts(
         F.min(F.when(F.col("_upto") >= F.ceil(F.col("_rows") * F.lit(f)), F.col(value))).alias(n)
         for f, n in zip(fractions, names)
     ]
+    if mean_name is not None:
+        picks.append((F.sum(F.col(value) * F.col(count)) / F.sum(count)).alias(mean_name))
     return cumulative.groupBy(*groups).agg(F.first("_rows").alias("rows"), *picks)

@@ -497,11 +497,10 @@ def basket_size_by_store_type_and_month(star: Star) -> DataFrame:
         [ORDER_ROWS],
     ).withColumns({"year": F.col("year").cast("int"), "month": F.col("month").cast("int")})
     groups = ["year", "month", "store_type"]
-    spread = quantiles_from_counts(typed, groups, "product_quantity", ORDER_ROWS, (0.5, 0.9), ("_p50", "_p90"))
-    means = typed.groupBy(*groups).agg(
-        (F.sum(F.col("product_quantity") * F.col(ORDER_ROWS)) / F.sum(ORDER_ROWS)).alias("mean_units")
+    spread = quantiles_from_counts(
+        typed, groups, "product_quantity", ORDER_ROWS, (0.5, 0.9), ("_p50", "_p90"), mean_name="mean_units"
     )
-    return spread.join(means, on=groups).select(
+    return spread.select(
         *groups,
         F.col("rows").alias("order_rows"),
         "mean_units",
