@@ -403,6 +403,11 @@ def basket_size_by_store_type_and_month(spark: SparkSession, source_dir: str) ->
     return A.basket_size_by_store_type_and_month(_star(spark, source_dir))
 
 
+def revenue_by_card_expiry_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards, order rows and revenue per card expiry year."""
+    return A.revenue_by_card_expiry_year(_star(spark, source_dir))
+
+
 # ----------------------------------------------------------------- streams
 
 

@@ -102,6 +102,24 @@ def cards_by_expiry_year(star: Star) -> DataFrame:
     return star.cards.groupBy(year.alias("expiry_year"), "card_provider").agg(F.count(F.lit(1)).alias("cards"))
 
 
+def revenue_by_card_expiry_year(star: Star) -> DataFrame:
+    """Cards, order rows and revenue per card expiry year, to see how much spend rides on cards about to expire.
+
+    Sales are priced per card and product and reduced per card before they
+    meet the card table; a card's expiry year is 20YY from its MM/YY expiry.
+    """
+    per_card = total_by(add_revenue(summarize_fact(star.orders, ["card_number", "product_code"]), star.products), ["card_number"])
+    expiry = F.col("expiry_date")
+    cards = star.cards.withColumn(
+        "expiry_year", F.when(expiry.rlike(r"^\d{2}/\d{2}$"), F.lit(2000) + F.substring(expiry, 4, 2).cast("int"))
+    )
+    by_year = total_by(attach(per_card, cards, "card_number", ["expiry_year"], PRICED), ["expiry_year"])
+    card_counts = cards.groupBy("expiry_year").agg(F.count(F.lit(1)).alias("cards"))
+    return by_year.join(card_counts, on=by_year["expiry_year"].eqNullSafe(card_counts["expiry_year"])).select(
+        by_year["expiry_year"], "cards", ORDER_ROWS, _total_sales()
+    )
+
+
 def cards_by_provider(star: Star) -> DataFrame:
     """Cards per provider and their share of all cards, most first."""
     counted = star.cards.groupBy("card_provider").agg(F.count(F.lit(1)).alias("cards"))
@@ -971,3 +989,21 @@ JOIN dim_store_details s ON s.store_code = o.store_code
 WHERE o.product_quantity IS NOT NULL
 GROUP BY ALL
 """)
+
+REVENUE_BY_CARD_EXPIRY_YEAR_SQL = with_star(rf"""
+, cards AS (
+    SELECT *, CASE WHEN regexp_full_match(expiry_date, '\d{{2}}/\d{{2}}')
+                   THEN 2000 + CAST(substr(expiry_date, 4, 2) AS INTEGER) END AS expiry_year
+    FROM dim_card_details
+), sales AS (
+    SELECT c.expiry_year, COUNT(*) AS order_rows, {_MONEY} AS total_sales
+    FROM fact_orders o
+    JOIN cards c ON c.card_number = o.card_number
+    JOIN dim_products p ON p.product_code = o.product_code
+    GROUP BY c.expiry_year
+), counts AS (
+    SELECT expiry_year, COUNT(*) AS cards FROM cards GROUP BY expiry_year
+)
+SELECT s.expiry_year, k.cards, s.order_rows, s.total_sales
+FROM sales s JOIN counts k ON k.expiry_year IS NOT DISTINCT FROM s.expiry_year
+""")

@@ -101,6 +101,7 @@ CASES = {
         A.BASKET_SIZE_BY_STORE_TYPE_AND_MONTH_SQL,
         False,
     ),
+    "revenue_by_card_expiry_year": (jobs.revenue_by_card_expiry_year, A.REVENUE_BY_CARD_EXPIRY_YEAR_SQL, False),
     "repeat_purchase_interval_by_customer": (
         jobs.repeat_purchase_interval_by_customer,
         A.REPEAT_PURCHASE_INTERVAL_BY_CUSTOMER_SQL,
