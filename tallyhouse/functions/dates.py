@@ -119,3 +119,8 @@ def timestamp_from_parts(date: Column, time_of_day: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Length in whole microseconds of ``end - start``, as a long."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def expiry_year(expiry: Column, century: int = 2000) -> Column:
+    """The year of an ``MM/YY`` card expiry (``century`` plus YY); NULL for any other shape."""
+    return F.when(expiry.rlike(r"^\d{2}/\d{2}$"), F.lit(century) + F.substring(expiry, 4, 2).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import seconds_between
+from tallyhouse.functions.dates import expiry_year, seconds_between
 from tallyhouse.functions.money import money, percentage
 from tallyhouse.functions.text import strip_leading_symbol
 from tallyhouse.functions.weights import KILO_FACTORS, weight_number, weight_unit
@@ -97,8 +97,7 @@ def price_summary_by_category(star: Star) -> DataFrame:
 
 def cards_by_expiry_year(star: Star) -> DataFrame:
     """Cards per expiry year (20YY from MM/YY) and provider."""
-    expiry = F.col("expiry_date")
-    year = F.when(expiry.rlike(r"^\d{2}/\d{2}$"), F.lit(2000) + F.substring(expiry, 4, 2).cast("int"))
+    year = expiry_year(F.col("expiry_date"))
     return star.cards.groupBy(year.alias("expiry_year"), "card_provider").agg(F.count(F.lit(1)).alias("cards"))
 
 
@@ -109,10 +108,7 @@ def revenue_by_card_expiry_year(star: Star) -> DataFrame:
     meet the card table; a card's expiry year is 20YY from its MM/YY expiry.
     """
     per_card = total_by(add_revenue(summarize_fact(star.orders, ["card_number", "product_code"]), star.products), ["card_number"])
-    expiry = F.col("expiry_date")
-    cards = star.cards.withColumn(
-        "expiry_year", F.when(expiry.rlike(r"^\d{2}/\d{2}$"), F.lit(2000) + F.substring(expiry, 4, 2).cast("int"))
-    )
+    cards = star.cards.withColumn("expiry_year", expiry_year(F.col("expiry_date")))
     by_year = total_by(attach(per_card, cards, "card_number", ["expiry_year"], PRICED), ["expiry_year"])
     card_counts = cards.groupBy("expiry_year").agg(F.count(F.lit(1)).alias("cards"))
     return by_year.join(card_counts, on=by_year["expiry_year"].eqNullSafe(card_counts["expiry_year"])).select(
