@@ -18,14 +18,20 @@ from collections import OrderedDict
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, BinaryType, LongType, StructField, StructType
 
 from tallyhouse.llm.common import read_corpus, stored, utf8_rows
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.fingerprints import SequenceHashes, mix
+from tallyhouse.llm.fingerprints import SequenceHashes, mix, word_hashes
 
+_DIFFERENCE = StructType([StructField("count", LongType()), StructField("head", ArrayType(LongType()))])
+_PROFILE = StructType(
+    [StructField("elements", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))]
+)
+# Texts around a pivot that show which differences from it are common.
+SAMPLE = 32
 # 32 bands of 6 bins: a pair of similarity 0.8 is missed once in 17,000 cases.
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
@@ -43,9 +49,9 @@ def shingles(text: bytes, size: int) -> np.ndarray:
 
     A text with fewer words is one shingle, and one without words has none.
     """
-    words = text.lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
+    words = word_hashes(text.lower())
+    if not len(words):
+        return words
     size = min(size, len(words))
     starts = np.arange(len(words) - size + 1)
     return np.unique(SequenceHashes(words).of(starts, starts + size))
@@ -184,25 +190,123 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
     open_pairs = links.with_classes(links.with_classes(open_pairs, "a", "class_a"), "b", "class_b")
     links.confirm(open_pairs.where("class_a <> class_b"))
 
-    # Last, buckets that still hold several classes: all pairs between classes, none inside one.
+    # Last, buckets that still hold several classes: whatever could yet join two of them.
     members = stored(links.with_classes(buckets.select("band", "node", "size"), "node", "class"), "members")
     per_class = members.groupBy("band", "class").agg(F.count("*").alias("members"))
-    largest = (
+    mixed = (
         per_class.groupBy("band")
         .agg(F.count("*").alias("classes"), F.max(F.struct("members", "class")).alias("largest"))
         .where("classes > 1")
-        .select("band", F.col("largest.class").alias("main"))
-    )
-    mixed = members.join(largest, "band")
-    others = mixed.where("class <> main").select(
-        "band", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
+        .select("band", F.col("largest.class").alias("pivot"))
     )
-    everyone = mixed.select("band", F.col("node").alias("b"), F.col("size").alias("size_b"), "class", "main")
-    across = others.join(everyone, "band").where("class_a <> class and (class = main or a < b)")
-    links.confirm(across.select("a", "b", "size_a", "size_b"))
+    around = members.join(stored(mixed, "mixed"), "band").select("pivot", "node", "size", "class").distinct()
+    links.confirm(_pairs_by_difference(around, sets.select("node", "text"), size, percent))
     return links.classes
 
 
+def _profiler(size: int):
+    @F.arrow_udf(_PROFILE)
+    def profile(samples: pa.Array) -> pa.Array:
+        """Shingles that at least two texts of a sample share, and in how many they are."""
+        elements, counts = [], []
+        for texts in samples.to_pylist():
+            found, times = np.unique(np.concatenate([shingles(text.encode(), size) for text in texts]), return_counts=True)
+            elements.append(found[times > 1])
+            counts.append(times[times > 1])
+        ends = pa.array(np.cumsum([0, *map(len, elements)]), pa.int32())
+        columns = [np.concatenate([np.zeros(0, np.uint64), *elements]).view(np.int64), np.concatenate([[0][:0], *counts]).astype(np.int64)]
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(ends, pa.array(column)) for column in columns], ["elements", "counts"]
+        )
+
+    return profile
+
+
+def _differ(size: int, percent: int):
+    def order(found: np.ndarray, elements: np.ndarray, counts: np.ndarray, missing: bool) -> np.ndarray:
+        """How common each difference is in the sample."""
+        if not len(elements):
+            return np.full(len(found), SAMPLE if missing else 0)
+        at = np.minimum(np.searchsorted(elements, found), len(elements) - 1)
+        times = np.where(elements[at] == found, counts[at], 0)
+        return SAMPLE - times if missing else times
+
+    @F.arrow_udf(_DIFFERENCE)
+    def differences(texts: pa.Array, pivots: pa.Array, profiles: pa.Array) -> pa.Array:
+        elements, counts = profiles.field("elements"), profiles.field("counts")
+        totals, heads = [], []
+        previous, pivot = None, None
+        for row, (text, pivot_text) in enumerate(zip(utf8_rows(texts), utf8_rows(pivots))):
+            if pivot_text != previous:
+                previous, pivot = pivot_text, shingles(pivot_text, size)
+            known = elements[row].values.to_numpy().view(np.uint64), counts[row].values.to_numpy()
+            own = shingles(text, size)
+            added = np.setdiff1d(own, pivot, assume_unique=True)
+            missing = np.setdiff1d(pivot, own, assume_unique=True)
+            found = np.concatenate([added, missing])
+            common = np.concatenate([order(added, *known, False), order(missing, *known, True)])
+            totals.append(len(found))
+            heads.append(found[np.lexsort((found, common))][: len(own) * (100 - percent) // percent + 1])
+        ends = pa.array(np.cumsum([0, *map(len, heads)]), pa.int32())
+        listed = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
+        return pa.StructArray.from_arrays(
+            [pa.array(totals, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(listed))], ["count", "head"]
+        )
+
+    return differences
+
+
+def _pairs_by_difference(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of sets near a common pivot that may be similar, though one of them isn't similar to the pivot.
+
+    Large groups of near copies have many members just below the similarity.
+    Comparing each with the whole group would take the square of its size. But
+    two sets that differ from the pivot in d and e shingles, and from each other
+    in at most t, have at least (d + e - t) / 2 of these differences in common.
+    With all differences in one order, such a pair meets within the first
+    d - (d + e - t) / 2 + 1 of one and the first e - (d + e - t) / 2 + 1 of the
+    other. Any order will do; rare differences come first here, judged by a
+    small sample around the pivot, and independent copies hardly share those.
+    So few pairs are left, and none that is similar is lost. Each set is also
+    paired with the pivot itself.
+    """
+    drawn = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("node"), "node"))
+    sample = around.withColumn("_drawn", drawn).where(F.col("_drawn") <= SAMPLE).select("pivot", "node")
+    profiles = sample.join(texts, "node").groupBy("pivot").agg(F.collect_list("text").alias("texts"))
+    pivots = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
+    pivots = stored(profiles.select("pivot", _profiler(size)(F.col("texts")).alias("profile")).join(pivots, "pivot"), "pivots")
+    compared = around.where("node <> pivot").join(texts, "node").join(pivots, "pivot")
+    differences = _differ(size, percent)(F.col("text"), F.col("pivot_text"), F.col("profile"))
+    compared = stored(compared.select("pivot", "node", "size", "class", differences.alias("differences")), "differences")
+    places = compared.select(
+        "pivot", "node", "size", "class", F.col("differences.count").alias("count"), F.posexplode("differences.head").alias("place", "element")
+    )
+    # The set with fewer differences needs only this part of its list.
+    first = (2 * percent * F.col("place") <= (100 - percent) * F.col("size")) & (
+        (100 + percent) * F.col("place") <= 100 * F.col("count")
+    )
+    left = places.where(first).select("pivot", "element", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "class", "count", "place")])
+    right = places.select("pivot", "element", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "class", "count", "place")])
+    allowed = (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    surplus = (100 + percent) * (F.col("count_a") - F.col("count_b"))
+    meets = (
+        (F.col("class_a") != F.col("class_b"))
+        & (F.struct("count_a", "node_a") < F.struct("count_b", "node_b"))
+        & (2 * (100 + percent) * F.col("place_a") <= allowed + surplus)
+        & (2 * (100 + percent) * F.col("place_b") <= allowed - surplus)
+    )
+    pairs = left.join(right, ["pivot", "element"]).where(meets)
+    found = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
+    # Sets of other classes against the pivot; its size is at most their own and the differences.
+    direct = compared.where(
+        (F.col("class") != F.col("pivot"))
+        & ((100 + percent) * F.col("differences.count") <= (100 - percent) * (2 * F.col("size") + F.col("differences.count")))
+    )
+    return found.unionAll(
+        direct.select(F.col("node").alias("a"), F.col("pivot").alias("b"), "size", F.col("size").alias("size_b"))
+    ).distinct()
+
+
 def _paired(members: DataFrame, leader: str) -> DataFrame:
     return members.select(
         F.col("node").alias("a"),
@@ -226,8 +330,8 @@ def near_duplicates(
     own. An empty table gives no rows.
 
     Documents with equal shingle sets are one node, so thousands of copies cost
-    one. Near copies are linked to leaders first; pairs are compared only where
-    they could still join two classes, and never all inside one.
+    one. Near copies are linked to leaders first; after that, pairs are compared
+    only where they could still join two classes, and never all inside one.
     """
     sketched = docs.select(
         F.struct("*").alias("document"),

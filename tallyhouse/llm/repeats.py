@@ -15,8 +15,6 @@ starts earlier in the corpus.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,18 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyhouse.llm.common import read_corpus, stored, utf8_rows
-from tallyhouse.llm.fingerprints import SequenceHashes
+from tallyhouse.llm.fingerprints import SequenceHashes, word_edges, word_hashes
 
 ANCHOR_WORDS = 8
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _struct(**fields) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def text_blocks(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """Anchor, content, first window and number of windows of every block of a text."""
+def text_blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Anchor, content, first window and number of windows of every block of a text, from its words' fingerprints."""
     count = len(words) - window + 1
     if count < 1:
         return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
@@ -51,16 +48,17 @@ def text_blocks(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     return anchors[places[first]], content, first, windows
 
 
-def _nested(counts: list[int], columns: dict[str, np.ndarray]) -> pa.Array:
+def _nested(counts: list[int], columns: dict[str, np.ndarray | pa.Array]) -> pa.Array:
     """One list of structs per text, from the texts' rows one after another."""
-    rows = pa.StructArray.from_arrays([pa.array(column) for column in columns.values()], list(columns))
+    arrays = [column if isinstance(column, pa.Array) else pa.array(column) for column in columns.values()]
+    rows = pa.StructArray.from_arrays(arrays, list(columns))
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), rows)
 
 
 def _block_lister(window: int):
     @F.arrow_udf(ArrayType(_struct(anchor=LongType(), content=LongType(), start=IntegerType(), windows=IntegerType())))
     def blocks(texts: pa.Array) -> pa.Array:
-        found = [text_blocks(text.split(), window) for text in utf8_rows(texts)]
+        found = [text_blocks(word_hashes(text), window) for text in utf8_rows(texts)]
         anchors, contents, starts, windows = map(np.concatenate, zip(*found))
         return _nested(
             [len(block[0]) for block in found],
@@ -80,7 +78,7 @@ def _window_lister(window: int):
     def windows(texts: pa.Array, blocks: pa.Array) -> pa.Array:
         counts, anchors, contents, starts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for text, listed in zip(utf8_rows(texts), blocks.to_pylist()):
-            hashes = SequenceHashes(text.split())
+            hashes = SequenceHashes(word_hashes(text))
             sizes = np.array([block["windows"] for block in listed])
             firsts = np.repeat([block["start"] for block in listed], sizes)
             inside = np.arange(len(firsts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -100,50 +98,35 @@ def _window_lister(window: int):
     return windows
 
 
-def join_factors(copies: list[dict], window: int) -> list[dict]:
-    """Joins copied blocks into factors, each as long as its source goes on."""
-    factors: list[dict] = []
-    for copy in sorted(copies, key=lambda copy: copy["start"]):
-        end = copy["start"] + copy["windows"] + window - 1
-        last = factors[-1] if factors else None
-        if (
-            last
-            and copy["start"] <= last["start"] + last["words"]
-            and copy["source"] == last["source"]
-            and copy["source_start"] - copy["start"] == last["source_start"] - last["start"]
-        ):
-            last["words"] = max(last["words"], end - last["start"])
-        else:
-            factors.append(
-                {
-                    "start": copy["start"],
-                    "words": end - copy["start"],
-                    "source": copy["source"],
-                    "source_start": copy["source_start"],
-                }
-            )
-    return factors
-
-
-def cut_factors(text: bytes, factors: list[dict]) -> tuple[int, int, bytes]:
+def join_factors(copies: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins one text's copied blocks into factors, each as long as its source goes on.
+
+    Returns the factors' first words, their numbers of words, and which copy
+    each factor starts with.
+    """
+    starts, windows, shifts = (copies.field(name).to_numpy() for name in ("start", "windows", "source_start"))
+    # NULL ids are a source like any other.
+    sources = copies.field("source").dictionary_encode(null_encoding="encode").indices.to_numpy()
+    order = np.argsort(starts, kind="stable")
+    starts, sources, shifts = starts[order], sources[order], (shifts - starts)[order]
+    ends = starts + windows[order] + window - 1
+    goes_on = (starts[1:] <= ends[:-1]) & (sources[1:] == sources[:-1]) & (shifts[1:] == shifts[:-1])
+    heads = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    return starts[heads], np.maximum.reduceat(ends, heads) - starts[heads], order[heads]
+
+
+def cut_factors(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[int, int, bytes]:
     """Number of words, words under a factor, and the text without those words."""
-    words = len(text.split())
-    if not factors:
-        return words, 0, text
-    edges = np.zeros(words + 1, dtype=np.int64)
-    for factor in factors:
-        edges[factor["start"]] += 1
-        edges[factor["start"] + factor["words"]] -= 1
+    places, _ = word_edges(text)
+    words = len(places)
+    edges = np.bincount(starts, minlength=words + 1) - np.bincount(starts + lengths, minlength=words + 1)
     gone = np.cumsum(edges) > 0
-    starts = [match.start() for match in _WORD.finditer(text)] + [len(text)]
-    # Each change from kept to gone, or back, is a cut at the start of a word.
-    cuts = np.flatnonzero(np.diff(gone[:-1], prepend=False)).tolist()
-    kept, at = [], 0
-    for i, cut in enumerate([*cuts, *([words] if len(cuts) % 2 else [])]):
-        if i % 2 == 0:
-            kept.append(text[at : starts[cut]])
-        at = starts[cut]
-    return words, int(np.count_nonzero(gone)), b"".join(kept) + text[at:]
+    # The last entry stands for the end of the text and is never gone.
+    changes = np.flatnonzero(gone[1:] != gone[:-1]) + 1
+    cuts = [*([0] if gone[0] else []), *changes.tolist()]
+    places = np.append(places, len(text))[cuts].tolist()
+    kept = b"".join(text[end:start] for end, start in zip([0, *places[1::2]], [*places[::2], len(text)]))
+    return words, int(np.count_nonzero(gone)), kept
 
 
 def _cutter(window: int, id_type):
@@ -152,16 +135,33 @@ def _cutter(window: int, id_type):
 
     @F.arrow_udf(result)
     def cut(texts: pa.Array, copies: pa.Array) -> pa.Array:
-        factors = [join_factors(row or [], window) for row in copies.to_pylist()]
-        rows = [cut_factors(text, found) for text, found in zip(utf8_rows(texts), factors)]
-        item = copies.type.value_type.field("source").type
-        kind = pa.struct([("start", pa.int32()), ("words", pa.int32()), ("source", item), ("source_start", pa.int32())])
+        flat, ends = copies.values, copies.offsets.to_numpy()
+        rows, counts, chosen, starts, lengths = [], [], [], [], []
+        for row, text in enumerate(utf8_rows(texts)):
+            first, last = ends[row], ends[row + 1]
+            if first == last:
+                rows.append((len(word_edges(text)[0]), 0, text))
+                counts.append(0)
+                continue
+            start, length, head = join_factors(flat.slice(first, last - first), window)
+            rows.append(cut_factors(text, start, length))
+            counts.append(len(start))
+            chosen.append(first + head)
+            starts.append(start)
+            lengths.append(length)
+        heads = flat.take(pa.array(np.concatenate([np.zeros(0, np.int64), *chosen])))
+        columns = {
+            "start": np.concatenate([np.zeros(0, np.int32), *starts]).astype(np.int32),
+            "words": np.concatenate([np.zeros(0, np.int32), *lengths]).astype(np.int32),
+            "source": heads.field("source"),
+            "source_start": heads.field("source_start"),
+        }
         return pa.StructArray.from_arrays(
             [
                 pa.array([row[0] for row in rows], pa.int64()),
                 pa.array([row[1] for row in rows], pa.int64()),
                 pa.array([row[2] for row in rows], pa.binary()).cast(pa.string()),
-                pa.array(factors, pa.list_(kind)),
+                _nested(counts, columns),
             ],
             ["n_words", "n_removed", "text", "factors"],
         )
@@ -199,7 +199,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     blocks = rows.select("id", "key", F.explode(_block_lister(window)(F.col("text"))).alias("block")).select(
         "id", "key", "block.*"
     )
-    seen_again = blocks.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    # Small sides are stored before a join, so that Spark can split a frequent anchor on the other side.
+    times = blocks.groupBy("anchor").agg(F.count("*").alias("times"))
+    seen_again = stored(times.where("times > 1").select("anchor"), "anchors")
     index = stored(blocks.join(seen_again, "anchor", "left_semi"), "blocks")
 
     # The first place of every distinct block; all other places copy it whole.
@@ -211,6 +213,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     # Where an anchor has several blocks, their first places may still share single windows.
     several = firsts.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
+    several = stored(several, "several")
     ends = (
         index.join(firsts.join(several, "anchor", "left_semi"), ["anchor", "content"])
         .where(F.struct("id", "start", "key").eqNullSafe(F.col("first")))
@@ -224,7 +227,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         .select("id", "key", "window.*"),
         "windows",
     )
-    earliest = windows.groupBy("anchor", "content").agg(F.min(F.struct("id", "start")).alias("first"))
+    earliest = stored(windows.groupBy("anchor", "content").agg(F.min(F.struct("id", "start")).alias("first")), "earliest")
     repeated = windows.join(earliest, ["anchor", "content"]).where(_later(F.struct("id", "start"), F.col("first")))
     found = (
         copies.select(*copy)
@@ -233,7 +236,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         .agg(F.collect_set(F.struct("start", "windows", "source", "source_start")).alias("copies"))
     )
     same = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("key") == F.col("copy_key"))
-    cut = _cutter(window, rows.schema["id"].dataType)(F.col("text"), F.col("copies"))
+    cut = _cutter(window, rows.schema["id"].dataType)(F.col("text"), F.coalesce("copies", F.array()))
     return rows.join(found, same, "left").select("document", cut.alias("cut")).select("document", "cut.*")
 
 
