@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tallyhouse.llm.common import read_corpus
+from tallyhouse.llm.common import read_corpus, text_parts
 from tallyhouse.llm.packing import REMEMBERED_WORDS, tokenizer_file
 
+# Words of more pairs than this are merged one at a time.
+WIDEST_TOGETHER = 64
 # Contractions, then runs of letters, numbers or other signs with one space before, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -49,6 +51,10 @@ class BytePairs:
             (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
             for rank, (left, right) in enumerate(content["model"]["merges"])
         }
+        width = self._width = max(vocabulary.values()) + 2
+        ranked = sorted((left * width + right, *found) for (left, right), found in self._merges.items())
+        self._pair_keys, self._pair_ranks, _ = np.array(ranked, dtype=np.int64).reshape(-1, 3).T.copy()
+        self._merged = np.array([found[1] for found in self._merges.values()], dtype=np.int64)
         self._bytes = {i: bytes(values[letter] for letter in token) for token, i in vocabulary.items()}
         self._special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self._bytes.update({i: token.encode() for token, i in self._special.items()})
@@ -108,24 +114,93 @@ class BytePairs:
             at = following[at]
         return result
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, four little-endian bytes each. A special token's name becomes its id."""
-        if self._special_pattern is None:
-            return self._encode_plain(text)
-        parts = self._special_pattern.split(text)
-        return b"".join(
-            np.array([self._special[part]], dtype="<i4").tobytes() if i % 2 else self._encode_plain(part)
-            for i, part in enumerate(parts)
-        )
-
-    def _encode_plain(self, text: str) -> bytes:
-        words = WORDS.findall(text)
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = np.array(self.merge(word.encode()), dtype="<i4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs; those that never merge get one more than the last rank."""
+        keys = left * self._width + right
+        at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
+        return np.where(self._pair_keys[at] == keys, self._pair_ranks[at], len(self._merged))
+
+    def merge_together(self, words: list[bytes], width: int) -> list[bytes]:
+        """Ids of many words of 2 to ``width`` + 1 bytes, one tree per row, all merging at once."""
+        count, none = len(words), len(self._merged) * width
+        sizes = np.array([len(word) for word in words])
+        filled = np.arange(width + 2) < sizes[:, None]
+        ids = np.full((count, width + 2), self._width - 1, dtype=np.int64)
+        ids[filled] = np.array(self._byte_ids)[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        following = np.minimum(np.arange(1, width + 3), width + 1) + np.zeros((count, 1), dtype=np.int64)
+        previous = np.arange(-1, width + 1) + np.zeros((count, 1), dtype=np.int64)
+        tree = np.full((count, 2 * width), none, dtype=np.int64)
+
+        def leaves(left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+            return np.minimum(self._ranks(left, right) * width + places, none)
+
+        tree[:, width:] = leaves(ids[:, :width], ids[:, 1 : width + 1], np.arange(width))
+        level = width
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        rows = np.arange(count)
+        while True:
+            rows = rows[tree[rows, 1] < none]
+            if not len(rows):
+                break
+            rank, at = np.divmod(tree[rows, 1], width)
+            gone = following[rows, at]
+            after = following[rows, gone]
+            ids[rows, at] = self._merged[rank]
+            filled[rows, gone] = False
+            following[rows, at] = after
+            previous[rows, after] = at
+            before = previous[rows, at]
+            first = before < 0
+            tree[rows, width + at] = leaves(ids[rows, at], ids[rows, after], at)
+            tree[rows[~first], width + before[~first]] = leaves(
+                ids[rows[~first], before[~first]], ids[rows[~first], at[~first]], before[~first]
+            )
+            # The last byte's place has no leaf of its own.
+            dead = gone < width
+            tree[rows[dead], width + gone[dead]] = none
+            nodes = width + np.stack([at, np.where(first, at, before), np.where(dead, gone, at)])
+            level = width
+            while level > 1:
+                nodes = nodes >> 1
+                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+                level //= 2
+        ends = np.cumsum(filled.sum(axis=1)) * 4
+        found = ids[filled].astype("<i4").tobytes()
+        return [found[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words: short ones side by side, long ones each with a tree of its own."""
+        groups: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            letters = word.encode()
+            width = 1 << max(len(letters) - 2, 0).bit_length()
+            if len(letters) < 2 or width > WIDEST_TOGETHER:
+                self._known[word] = np.array(self.merge(letters), dtype="<i4").tobytes()
+            else:
+                groups.setdefault(width, []).append((word, letters))
+        for width, group in groups.items():
+            found = self.merge_together([letters for _, letters in group], width)
+            self._known.update(zip((word for word, _ in group), found))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, four little-endian bytes each. A special token's name becomes its id."""
+        special = self._special_pattern
+        parts = [special.split(text) if special else [text] for text in texts]
+        words = [[WORDS.findall(part) if i % 2 == 0 else [part] for i, part in enumerate(row)] for row in parts]
+        plain = set().union(*(found for row in words for found in row[::2]))
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        self._learn(list(plain.difference(self._known)))
+        known = self._known.__getitem__
+        return [
+            b"".join(
+                b"".join(map(known, found)) if i % 2 == 0 else self._special[found[0]].to_bytes(4, "little")
+                for i, found in enumerate(row)
+            )
+            for row in words
+        ]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
@@ -143,7 +218,7 @@ def encoder(path: str):
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
         pairs = _byte_pairs(path)
-        rows = [pairs.encode(text or "") for text in texts.to_pylist()]
+        rows = [ids for part in text_parts(texts) for ids in pairs.encode([text.decode() for text in part])]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4"), pa.int32())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def utf8_rows(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; NULL becomes empty."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
+
+
+def text_parts(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``size`` bytes, to bound what is held of each at once."""
+    part, held = [], 0
+    for text in utf8_rows(texts):
+        part.append(text)
+        held += len(text)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    yield part

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.common import read_corpus, stored, utf8_rows
+from tallyhouse.llm.common import read_corpus, stored, text_parts
 
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 ID_BYTES = 4
 
 
@@ -39,18 +39,14 @@ class WordTokens:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split()
-            fresh = [word for word in set(words) if word not in self._known]
-            if fresh:
-                if len(self._known) > REMEMBERED_WORDS:
-                    self._known.clear()
-                    fresh = list(set(words))
-                found = self._tokenizer.encode_batch([word.decode() for word in fresh], add_special_tokens=False)
-                for word, encoding in zip(fresh, found):
-                    self._known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self._known.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        words = [text.split() for text in texts]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        fresh = list(set().union(*words).difference(self._known))
+        found = self._tokenizer.encode_batch([word.decode() for word in fresh], add_special_tokens=False)
+        self._known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(fresh, found))
+        return [b"".join(map(self._known.__getitem__, row)) for row in words]
 
 
 @lru_cache(maxsize=2)
@@ -67,7 +63,7 @@ def _stream(path: str, end_id: int):
         tokens = _word_tokens(path)
         before = 0
         for batch in batches:
-            ids = [found + end for found in tokens.encode(utf8_rows(batch.column(1)))]
+            ids = [found + end for part in text_parts(batch.column(1)) for found in tokens.encode(part)]
             counts = np.array([len(found) // ID_BYTES for found in ids], dtype=np.int64)
             starts = before + np.cumsum(counts) - counts
             before += int(counts.sum())
