@@ -26,6 +26,7 @@ from tallyhouse.llm.common import read_corpus, stored
 AXES, AXIS_BITS = 8, 6
 TIE_BITS = 15
 SAMPLE_VECTORS = 4096
+LEAST_RANGE = 64
 # Vectors one task compares at a time.
 CHUNK_ROWS = 100_000
 # Unit vectors travel in two bytes per number; the last ranking uses the originals.
@@ -181,12 +182,13 @@ def nearest_neighbours(
     placed = stored(nodes.select("node", "asks", _placer(fitted)(F.col("vector"), ties).alias("placed")), "placed")
     placed = placed.select("node", "asks", "placed.*")
 
-    shares = [i / ranges for i in range(1, ranges)]
-    cuts = placed.agg(
-        F.count("*").alias("nodes"), *[F.percentile_approx(F.get("places", F.lit(c)), shares).alias(f"c{c}") for c in range(curves)]
-    ).first()
-    chunks = -(-cuts["nodes"] // (ranges * CHUNK_ROWS))
-    bounds = F.array(*[F.array(*map(F.lit, cuts[f"c{c}"])) for c in range(curves)])
+    # A small table has fewer ranges, so that each holds enough neighbours.
+    count = placed.count()
+    ranges = max(1, min(ranges, count // LEAST_RANGE))
+    chunks = -(-count // (ranges * CHUNK_ROWS))
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    cuts = placed.agg(*[F.percentile_approx(F.get("places", F.lit(c)), shares) for c in range(curves)]).first()
+    bounds = F.array(*[F.array(*map(F.lit, cut[: ranges - 1])).cast("array<bigint>") for cut in cuts])
     at = F.transform("places", lambda place, c: F.size(F.filter(F.get(bounds, c), lambda cut: cut < place)))
     spread = placed.select("node", "asks", "unit", F.posexplode(at).alias("curve", "range"))
     others = spread.select(
