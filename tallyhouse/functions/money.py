@@ -27,12 +27,17 @@ def money(amount: Column, places: int = 2) -> Column:
 def percentage(part: Column, whole: Column, places: int | None = 2) -> Column:
     """100 * part / whole; rounded halves away from zero unless ``places`` is None.
 
-    Unrounded shares are computed in double precision so that they add up to
-    100 to within floating-point error.
+    The exact quotient is rounded once, by whole-number division of twice the
+    value, so a share just below a half never rounds up. A ``whole`` of zero
+    has no percentage. Unrounded shares are computed in double precision so
+    that they add up to 100 to within floating-point error.
     """
     if places is None:
         return part.cast("double") * F.lit(100.0) / whole.cast("double")
-    return F.round(part * F.lit(100) / whole, places).cast("double")
+    scale = 10**places
+    doubled = F.abs(part) * F.lit(200 * scale) + F.abs(whole)
+    rounded = F.call_function("div", doubled, F.abs(whole) * F.lit(2)) * F.sign(part) * F.sign(whole)
+    return F.when(whole != 0, rounded.cast("double") / F.lit(float(scale)))
 
 
 def format_duration(seconds: Column) -> Column:

@@ -70,9 +70,17 @@ def null_if_equals(text: Column, token: str) -> Column:
     return F.when(text != F.lit(token), text)
 
 
+def decimal_number(text: Column) -> Column:
+    """A plain decimal number as a double; NULL for anything else.
+
+    A cast alone would also take ``12.5f``, ``NaN``, ``Infinity`` and hexadecimal numbers.
+    """
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+
+
 def parse_currency(text: Column, symbol: str = "£") -> Column:
     """Amount text with every ``symbol`` removed, as a double; NULL if unreadable."""
-    return F.replace(text, F.lit(symbol), F.lit("")).try_cast("double")
+    return decimal_number(F.replace(text, F.lit(symbol), F.lit("")))
 
 
 def strip_leading_symbol(text: Column, symbol: str = "£") -> Column:

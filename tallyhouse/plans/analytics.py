@@ -293,7 +293,7 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
         .orderBy(F.col("month").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    change = F.try_divide((F.col(REVENUE) - F.col("_previous")) * F.lit(100), F.col("_previous"))
+    change = percentage(F.col(REVENUE) - F.col("_previous"), F.col("_previous"))
     return (
         monthly.join(previous, on=["year", "month"], how="left")
         .select(
@@ -301,7 +301,7 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
             "month",
             _total_sales(),
             money(F.sum(REVENUE).over(to_date)).alias("year_to_date"),
-            money(change).alias("yoy_change_pct"),
+            change.alias("yoy_change_pct"),
         )
         .orderBy("year", "month")
     )
@@ -430,7 +430,7 @@ def mean_sale_gap_by_year(star: Star) -> DataFrame:
 
 
 def mean_sale_gap_by_store_type(star: Star) -> DataFrame:
-    """Sales and mean seconds between consecutive sales per store type and year.
+    """Sales and mean seconds between sales, (latest - earliest) / (sales - 1), per store type and year.
 
     Sales meet their sale times one row per sale and store, are reduced per
     store and year, and only then typed: the store join sees one row per
@@ -440,17 +440,15 @@ def mean_sale_gap_by_store_type(star: Star) -> DataFrame:
     ts = F.col("purchase_datetime")
     per_store = dated.groupBy("store_code", "year").agg(
         F.sum(ORDER_ROWS).alias("sales"),
-        F.sum(F.when(ts.isNotNull(), F.col(ORDER_ROWS))).alias("_timed"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
     )
-    typed = attach(per_store, star.stores, "store_code", ["store_type"], ("sales", "_timed"))
+    typed = attach(per_store, star.stores, "store_code", ["store_type"], ("sales",))
     spans = typed.groupBy("store_type", "year").agg(
         F.sum("sales").alias("sales"),
-        F.coalesce(F.sum("_timed"), F.lit(0)).alias("_timed"),
         seconds_between(F.min("_first"), F.max("_last")).alias("_span_us"),
     )
-    return spans.select("store_type", "year", "sales", mean_gap_seconds(F.col("_span_us"), F.col("_timed")).alias("mean_gap_seconds"))
+    return spans.select("store_type", "year", "sales", mean_gap_seconds(F.col("_span_us"), F.col("sales")).alias("mean_gap_seconds"))
 
 
 def next_sale_time(star: Star) -> DataFrame:
@@ -908,15 +906,12 @@ SELECT year, COUNT(*) AS sales, AVG(gap) AS mean_gap_seconds FROM gaps GROUP BY
 """)
 
 MEAN_SALE_GAP_BY_STORE_TYPE_SQL = with_star("""
-, gaps AS (
-    SELECT s.store_type, d.year,
-           epoch(LEAD(d.purchase_datetime) OVER (PARTITION BY s.store_type, d.year ORDER BY d.purchase_datetime))
-             - epoch(d.purchase_datetime) AS gap
-    FROM fact_orders o
-    JOIN dim_date_times d ON d.date_uuid = o.date_uuid
-    JOIN dim_store_details s ON s.store_code = o.store_code
-)
-SELECT store_type, year, COUNT(*) AS sales, AVG(gap) AS mean_gap_seconds FROM gaps GROUP BY ALL
+SELECT s.store_type, d.year, COUNT(*) AS sales,
+       (epoch(MAX(d.purchase_datetime)) - epoch(MIN(d.purchase_datetime))) / NULLIF(COUNT(*) - 1, 0) AS mean_gap_seconds
+FROM fact_orders o
+JOIN dim_date_times d ON d.date_uuid = o.date_uuid
+JOIN dim_store_details s ON s.store_code = o.store_code
+GROUP BY ALL
 """)
 
 NEXT_SALE_TIME_SQL = with_star("""

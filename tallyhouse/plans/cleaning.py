@@ -27,6 +27,7 @@ from tallyhouse import schemas as S
 from tallyhouse.functions.dates import date_from_parts, integer_text, parse_mixed_date, timestamp_from_parts
 from tallyhouse.functions.text import (
     canonical_uuid,
+    decimal_number,
     fail_if_unreadable,
     null_if_equals,
     parse_currency,
@@ -163,8 +164,8 @@ def _store_text(name: str) -> Column:
 def store_conversions(typos=STAFF_TYPOS) -> list[Conversion]:
     staff = _store_text("staff_numbers")
     return [
-        Conversion("longitude", _store_text("longitude"), _store_text("longitude").try_cast("double"), "coordinate"),
-        Conversion("latitude", _store_text("latitude"), _store_text("latitude").try_cast("double"), "coordinate"),
+        Conversion("longitude", _store_text("longitude"), decimal_number(_store_text("longitude")), "coordinate"),
+        Conversion("latitude", _store_text("latitude"), decimal_number(_store_text("latitude")), "coordinate"),
         Conversion("staff_numbers", staff, small_integer(replace_values(staff, typos)), "staff number"),
         Conversion("opening_date", _store_text("opening_date"), parse_mixed_date(_store_text("opening_date")), "date"),
     ]
@@ -235,7 +236,8 @@ def clean_products(raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_
     """
     kept, conv = _convert(keep_products(raw, availability), product_conversions())
     kept = kept.withColumn("_weight_kg", weight_kg(F.col("weight"), factors))
-    mean_weight = kept.agg(F.avg("_weight_kg")).scalar()
+    # Summed as a decimal, so the mean doesn't depend on the order of the rows.
+    mean_weight = kept.agg(F.avg(F.col("_weight_kg").cast("decimal(28,12)")).cast("double")).scalar()
     kept = kept.withColumn("_weight_kg", F.coalesce(F.col("_weight_kg"), mean_weight))
     filled = F.col("_weight_kg")
     return kept.select(
@@ -298,9 +300,12 @@ def _sale_date() -> Column:
 
 
 def _sale_date_text() -> Column:
-    return F.concat(F.col("year"), F.lit("-"), F.col("month"), F.lit("-"), F.col("day"))
+    """The date as written, where all its parts are whole numbers."""
+    text = F.concat(F.col("year"), F.lit("-"), F.col("month"), F.lit("-"), F.col("day"))
+    return F.when(F.concat(*[integer_text(F.col(part)) for part in DATE_PARTS]).isNotNull(), text)
 
 
+DATE_PARTS = ("year", "month", "day")
 _DAY_ZERO = datetime.date(2000, 1, 1)
 
 
@@ -311,6 +316,7 @@ def _time_of_day() -> Column:
 
 def date_conversions() -> list[Conversion]:
     return [
+        *[Conversion(part, F.col(part), integer_text(F.col(part)), "whole number") for part in DATE_PARTS],
         Conversion("purchase_date", _sale_date_text(), _sale_date(), "sale date"),
         Conversion("timestamp", F.col("timestamp"), _time_of_day(), "time of day"),
     ]
@@ -324,9 +330,9 @@ def clean_dates(raw: DataFrame, periods=S.TIME_PERIODS) -> DataFrame:
     return kept.select(
         F.lower("date_uuid").alias("date_uuid"),
         "timestamp",
-        integer_text(F.col("month")).alias("month"),
-        integer_text(F.col("year")).alias("year"),
-        integer_text(F.col("day")).alias("day"),
+        conv["month"].alias("month"),
+        conv["year"].alias("year"),
+        conv["day"].alias("day"),
         "time_period",
         sale_day.alias("purchase_date"),
         F.timestamp_add("MICROSECOND", since_midnight, sale_day).alias("purchase_datetime"),

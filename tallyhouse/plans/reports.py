@@ -155,7 +155,7 @@ def time_between_sales(star: Star, k: int = TOP) -> DataFrame:
         "_mean", mean_gap_exact(F.col("_span_us"), F.col("_timed"))
     )
     best = top_k(spans, k, [F.col("_mean").desc_nulls_first(), F.col("year").asc()])
-    return best.select("year", format_duration(F.col("_mean")).alias("actual_time_taken"), "_mean").orderBy(
+    return best.select("year", format_duration(F.col("_mean") / F.lit(1000000)).alias("actual_time_taken"), "_mean").orderBy(
         F.col("_mean").desc_nulls_first(), F.col("year").asc()
     ).drop("_mean")
 

@@ -86,7 +86,7 @@ def test_mean_gap_aggregate_equals_mean_of_consecutive_gaps(spark, cases):
         expected = sum(gaps) / len(gaps) if gaps else None
         assert (fast[year] is None) == (expected is None)
         if expected is not None:
-            assert abs(float(fast[year]) - expected) < 1e-6
+            assert abs(float(fast[year]) / 1e6 - expected) < 1e-6
 
 
 def test_reports_do_not_depend_on_partitioning(spark, sf001):
