@@ -16,11 +16,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tallyhouse.llm.common import read_corpus, text_parts
-from tallyhouse.llm.packing import REMEMBERED_WORDS, tokenizer_file
+from tallyhouse.llm.packing import tokenizer_file
 
+# Words a Python worker remembers before it starts afresh; the frequent ones are soon back.
+REMEMBERED_WORDS = 300_000
 # Words of more pairs than this are merged one at a time.
 WIDEST_TOGETHER = 64
 # Contractions, then runs of letters, numbers or other signs with one space before, then white space.
@@ -212,30 +214,28 @@ def _byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encoder(path: str):
-    """A column function from text to token ids. A NULL text has none."""
+def _round_trip(path: str):
+    """A column function from text to its token ids and the text decoded from them.
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encoded(texts: pa.Array) -> pa.Array:
-        pairs = _byte_pairs(path)
-        rows = [ids for part in text_parts(texts) for ids in pairs.encode([text.decode() for text in part])]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4"), pa.int32())
-        )
-
-    return encoded
-
-
-def decoder(path: str):
-    """A column function from token ids to text. NULL ids give an empty text."""
+    One function does both: Spark would run an encoder again for a decoder
+    that reads its result.
+    """
 
-    @F.arrow_udf(StringType())
-    def decoded(ids: pa.Array) -> pa.Array:
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+    def coded(texts: pa.Array) -> pa.Array:
         pairs = _byte_pairs(path)
-        return pa.array([pairs.decode(row or []) for row in ids.to_pylist()], pa.string())
+        ids, decoded = [], []
+        for part in text_parts(texts):
+            for row in pairs.encode([text.decode() for text in part]):
+                ids.append(np.frombuffer(row, dtype="<i4"))
+                decoded.append(pairs.decode(ids[-1].tolist()))
+        ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+        values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(ends, values), pa.array(decoded, pa.string())], ["ids", "decoded"]
+        )
 
-    return decoded
+    return coded
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -245,8 +245,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text
     repeat, and an empty table gives no rows. Encoding a text of one single
     word takes time in proportion to its length times its logarithm.
     """
-    encoded = docs.select(F.struct("*").alias("document"), encoder(tokenizer_path)(F.col(text_col)).alias("ids"))
-    return encoded.withColumn("decoded", decoder(tokenizer_path)(F.col("ids")))
+    coded = _round_trip(tokenizer_path)(F.col(text_col))
+    return docs.select(F.struct("*").alias("document"), coded.alias("coded")).select("document", "coded.*")
 
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
