@@ -29,18 +29,24 @@ class WordTokens:
     """Token ids of whole texts, with the tokenizer asked once per distinct word.
 
     It suits tokenizers that drop white space and never join tokens across it,
-    so the ids of a text are those of its words, one after another. Ids are
-    little-endian, four bytes each.
+    so the ids of a text are those of its words, one after another. Where it also
+    ignores case, A-Z are lowered first, which leaves fewer words to ask for;
+    texts with ``<|`` stay as they are, as they may name a special token. Ids
+    are little-endian, four bytes each.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._any_case = self._ids("aB") == self._ids("Ab") == self._ids("ab")
         self._known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
+        words = [(text.lower() if self._any_case and b"<|" not in text else text).split() for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         fresh = list(set().union(*words).difference(self._known))
