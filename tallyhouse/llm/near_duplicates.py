@@ -134,8 +134,8 @@ def _comparer(size: int, percent: int):
 class _Links:
     """Confirmed links between distinct shingle sets, and the classes they make so far."""
 
-    def __init__(self, sets: DataFrame, size: int, percent: int) -> None:
-        self._texts = sets.select("node", "text")
+    def __init__(self, texts: DataFrame, size: int, percent: int) -> None:
+        self._texts = texts
         self._similar = _comparer(size, percent)
         self._percent = percent
         self._links: DataFrame | None = None
@@ -179,7 +179,10 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
         .select("band", "first", F.col("drawn.member").alias("drawn"))
     )
     buckets = stored(banded.join(leaders, "band"), "buckets")
-    links = _Links(sets, size, percent)
+    # Most sets are alone in all their buckets. Comparisons read the texts of the others, stored once.
+    texts = sets.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text")
+    texts = stored(texts, "texts")
+    links = _Links(texts, size, percent)
 
     # First every set against the smallest leader of all its buckets.
     nearest = buckets.groupBy("node", "size").agg(F.min("first").alias("first")).where("node <> first.node")
@@ -200,7 +203,7 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
         .select("band", F.col("largest.class").alias("pivot"))
     )
     around = members.join(stored(mixed, "mixed"), "band").select("pivot", "node", "size", "class").distinct()
-    links.confirm(_pairs_by_difference(around, sets.select("node", "text"), size, percent))
+    links.confirm(_pairs_by_difference(around, texts, size, percent))
     return links.classes
 
 
