@@ -46,6 +46,23 @@ def test_next_event_matches_brute_force(spark, partitions):
     assert got == _brute_next(rows)
 
 
+def test_rows_of_a_shared_time_are_made_in_all_tasks(spark):
+    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    events = spark.range(0, 60_000, numPartitions=4).select(
+        F.lit("2001").alias("g"), F.timestamp_seconds(hot).cast("timestamp_ntz").alias("t")
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        made = next_event(events, "g", "t").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    sizes = sorted(r["count"] for r in made)
+    assert sum(sizes) == 60_000
+    assert sizes[-1] < 2 * sizes[len(sizes) // 2]
+
+
 def _tiny_star(spark):
     products = spark.createDataFrame(
         [("P1", 0.10), ("P2", 0.60), ("P2", 0.60)],  # P2 repeated on purpose
