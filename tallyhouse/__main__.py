@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding one Parquet table per raw input")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
+    parser.add_argument("--published", action="store_true", help="read the last published star schema, not the raw tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and what they do")
     args = parser.parse_args(argv)
 
@@ -45,10 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.source_dir:
         parser.error("give a job from --list and the folder of raw tables")
 
+    job = getattr(jobs, args.job)
+    if args.published and "published" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} always reads the raw tables")
+
     active = SparkSession.getActiveSession()
     spark = active if active is not None else local_session()
     apply_job_settings(spark)
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **({"published": True} if args.published else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -14,11 +14,6 @@ def exact_price(price: Column, scale: int = PRICE_SCALE) -> Column:
     return price.cast(f"decimal(18,{scale})")
 
 
-def line_revenue(price: Column, quantity: Column, scale: int = PRICE_SCALE) -> Column:
-    """Price times quantity as an exact decimal."""
-    return exact_price(price, scale) * quantity.cast("decimal(20,0)")
-
-
 def money(amount: Column, places: int = 2) -> Column:
     """An exact amount rounded to ``places``, halves away from zero, as a double."""
     return F.round(amount, places).cast("double")

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder of raw tables.
 
 Reports clean the raw tables on the fly (cleaning is row-local, so it fuses
-into the scan stage) and return a DataFrame. Load and build jobs also write
+into the scan stage) and return a DataFrame. With ``published=True`` they read
+the last published star schema instead and clean nothing. Load and build jobs also write
 and publish warehouse tables below the session's shared folder (see
 :mod:`tallyhouse.session`). Nothing here collects table rows to the driver.
 """
@@ -21,8 +22,10 @@ from tallyhouse.session import apply_job_settings
 from tallyhouse.sources.tables import read_table
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
+def _star(spark: SparkSession, source_dir: str, published: bool) -> Star:
     apply_job_settings(spark)
+    if published:
+        return W.published_star(spark, W.star_root(spark, source_dir))[1]
     return Star.from_raw(spark, source_dir)
 
 
@@ -77,14 +80,14 @@ def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- quality
 
 
-def validate_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_star_schema(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Primary-key and foreign-key violations of the cleaned star schema; empty when it is valid."""
-    return Q.validate_star_schema(_star(spark, source_dir))
+    return Q.validate_star_schema(_star(spark, source_dir, published))
 
 
-def column_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def column_length_violations(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Values too long for their warehouse column's declared length."""
-    return Q.column_length_violations(_star(spark, source_dir))
+    return Q.column_length_violations(_star(spark, source_dir, published))
 
 
 def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,312 +123,312 @@ def strip_pound_sign(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- business reports
 
 
-def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def stores_by_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Number of stores per country code, most first."""
-    return R.stores_by_country(_star(spark, source_dir))
+    return R.stores_by_country(_star(spark, source_dir, published))
 
 
-def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_localities(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The five localities with the most stores."""
-    return R.top_localities(_star(spark, source_dir))
+    return R.top_localities(_star(spark, source_dir, published))
 
 
-def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_sales_months(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The five calendar months with the most revenue, all years pooled."""
-    return R.top_sales_months(_star(spark, source_dir))
+    return R.top_sales_months(_star(spark, source_dir, published))
 
 
-def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows and units sold through the web store against physical stores."""
-    return R.sales_by_channel(_star(spark, source_dir))
+    return R.sales_by_channel(_star(spark, source_dir, published))
 
 
-def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_share_by_store_type(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue per store type and its percentage of all revenue, most first."""
-    return R.sales_share_by_store_type(_star(spark, source_dir))
+    return R.sales_share_by_store_type(_star(spark, source_dir, published))
 
 
-def sales_share_by_store_type_unrounded(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_share_by_store_type_unrounded(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue share per store type with the percentage unrounded, for charts."""
-    return R.sales_share_by_store_type(_star(spark, source_dir), places=None)
+    return R.sales_share_by_store_type(_star(spark, source_dir, published), places=None)
 
 
-def top_sales_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_sales_year_months(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The five year-and-month pairs with the most revenue."""
-    return R.top_sales_year_months(_star(spark, source_dir))
+    return R.top_sales_year_months(_star(spark, source_dir, published))
 
 
-def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def staff_by_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Total staff per store country code, most first."""
-    return R.staff_by_country(_star(spark, source_dir))
+    return R.staff_by_country(_star(spark, source_dir, published))
 
 
-def country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_sales_by_store_type(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The five store types with the most revenue among German stores."""
-    return R.country_sales_by_store_type(_star(spark, source_dir))
+    return R.country_sales_by_store_type(_star(spark, source_dir, published))
 
 
-def country_sales_by_store_type_all(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_sales_by_store_type_all(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue per store type among German stores, every type."""
-    return R.country_sales_by_store_type(_star(spark, source_dir), k=None)
+    return R.country_sales_by_store_type(_star(spark, source_dir, published), k=None)
 
 
-def time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def time_between_sales(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The five years with the longest mean time between consecutive sales, as formatted text."""
-    return R.time_between_sales(_star(spark, source_dir))
+    return R.time_between_sales(_star(spark, source_dir, published))
 
 
 # ----------------------------------------------------------------- further reports
 
 
-def stores_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+def stores_by_continent(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Stores per continent exactly as written, so spelling errors stand out."""
-    return A.stores_by_continent(_star(spark, source_dir))
+    return A.stores_by_continent(_star(spark, source_dir, published))
 
 
-def products_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def products_by_weight_class(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Products per weight class and their mean weight."""
-    return A.products_by_weight_class(_star(spark, source_dir))
+    return A.products_by_weight_class(_star(spark, source_dir, published))
 
 
-def price_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_summary_by_category(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Count and price range of available products per category."""
-    return A.price_summary_by_category(_star(spark, source_dir))
+    return A.price_summary_by_category(_star(spark, source_dir, published))
 
 
-def cards_by_expiry_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def cards_by_expiry_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Cards per expiry year and provider, to plan for expiring cards."""
-    return A.cards_by_expiry_year(_star(spark, source_dir))
+    return A.cards_by_expiry_year(_star(spark, source_dir, published))
 
 
-def cards_used_by_several_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def cards_used_by_several_users(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Cards that appear in sales of more than one customer."""
-    return A.cards_used_by_several_users(_star(spark, source_dir))
+    return A.cards_used_by_several_users(_star(spark, source_dir, published))
 
 
-def fact_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_null_keys(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """How many sales rows lack each key before they are joined."""
-    return A.fact_null_keys(_star(spark, source_dir))
+    return A.fact_null_keys(_star(spark, source_dir, published))
 
 
-def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The ten customers who spent the most."""
-    return A.top_customers_by_revenue(_star(spark, source_dir))
+    return A.top_customers_by_revenue(_star(spark, source_dir, published))
 
 
-def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Per customer: order rows, units, spend, first and last purchase time."""
-    return A.customer_order_summary(_star(spark, source_dir))
+    return A.customer_order_summary(_star(spark, source_dir, published))
 
 
-def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def users_without_orders(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Customers who never appear in the sales fact."""
-    return A.users_without_orders(_star(spark, source_dir))
+    return A.users_without_orders(_star(spark, source_dir, published))
 
 
-def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+def products_never_sold(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Products that no sale refers to."""
-    return A.products_never_sold(_star(spark, source_dir))
+    return A.products_never_sold(_star(spark, source_dir, published))
 
 
-def buyer_vs_store_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def buyer_vs_store_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows by buyer's country and selling store's country, showing cross-border and web sales."""
-    return A.buyer_vs_store_country(_star(spark, source_dir))
+    return A.buyer_vs_store_country(_star(spark, source_dir, published))
 
 
-def users_by_country_and_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def users_by_country_and_join_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Customer sign-ups per country and year."""
-    return A.users_by_country_and_join_year(_star(spark, source_dir))
+    return A.users_by_country_and_join_year(_star(spark, source_dir, published))
 
 
-def new_vs_returning_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_vs_returning_buyers_by_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Distinct buyers per year, split into first-time and returning buyers."""
-    return A.new_vs_returning_buyers_by_year(_star(spark, source_dir))
+    return A.new_vs_returning_buyers_by_year(_star(spark, source_dir, published))
 
 
-def distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_buyers_by_month(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Exact number of distinct customers buying in each month."""
-    return A.distinct_buyers_by_month(_star(spark, source_dir))
+    return A.distinct_buyers_by_month(_star(spark, source_dir, published))
 
 
-def store_openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_openings_by_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Stores opened per year and store type, with their staff."""
-    return A.store_openings_by_year(_star(spark, source_dir))
+    return A.store_openings_by_year(_star(spark, source_dir, published))
 
 
-def cards_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+def cards_by_provider(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Number and share of cards per provider."""
-    return A.cards_by_provider(_star(spark, source_dir))
+    return A.cards_by_provider(_star(spark, source_dir, published))
 
 
-def distinct_store_types(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_store_types(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The distinct store types in the store dimension."""
-    return A.distinct_store_types(_star(spark, source_dir))
+    return A.distinct_store_types(_star(spark, source_dir, published))
 
 
-def distinct_sale_years(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_sale_years(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The years that have sales, in order."""
-    return A.distinct_sale_years(_star(spark, source_dir))
+    return A.distinct_sale_years(_star(spark, source_dir, published))
 
 
-def lookup_store_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+def lookup_store_by_code(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The store dimension row of the web store, to spot-check a patched row."""
-    return A.lookup_store_by_code(_star(spark, source_dir))
+    return A.lookup_store_by_code(_star(spark, source_dir, published))
 
 
-def next_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def next_sale_time(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Every sale with the time of the next sale in the same year."""
-    return A.next_sale_time(_star(spark, source_dir))
+    return A.next_sale_time(_star(spark, source_dir, published))
 
 
-def revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue, units and order rows per sale year."""
-    return A.revenue_by_year(_star(spark, source_dir))
+    return A.revenue_by_year(_star(spark, source_dir, published))
 
 
-def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Monthly revenue with its running total in the year and the change from a year before."""
-    return A.monthly_revenue_trend(_star(spark, source_dir))
+    return A.monthly_revenue_trend(_star(spark, source_dir, published))
 
 
-def monthly_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_by_store_type(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue and units per year, month and store type, for a channel trend chart."""
-    return A.monthly_revenue_by_store_type(_star(spark, source_dir))
+    return A.monthly_revenue_by_store_type(_star(spark, source_dir, published))
 
 
-def revenue_by_store_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_store_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue and its share per store country."""
-    return A.revenue_by_store_country(_star(spark, source_dir))
+    return A.revenue_by_store_country(_star(spark, source_dir, published))
 
 
-def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue, units and share per product category."""
-    return A.revenue_by_category(_star(spark, source_dir))
+    return A.revenue_by_category(_star(spark, source_dir, published))
 
 
-def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The ten products that earned the most."""
-    return A.top_products_by_revenue(_star(spark, source_dir))
+    return A.top_products_by_revenue(_star(spark, source_dir, published))
 
 
-def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_store(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue, units and order rows of every store with sales."""
-    return A.revenue_by_store(_star(spark, source_dir))
+    return A.revenue_by_store(_star(spark, source_dir, published))
 
 
-def top_stores_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_stores_per_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The three best-selling stores in each country, ranked."""
-    return A.top_stores_per_country(_star(spark, source_dir))
+    return A.top_stores_per_country(_star(spark, source_dir, published))
 
 
-def revenue_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_per_staff_member(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue per member of staff for every store, to compare productivity."""
-    return A.revenue_per_staff_member(_star(spark, source_dir))
+    return A.revenue_per_staff_member(_star(spark, source_dir, published))
 
 
-def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_weight_class(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Units and revenue per product weight class, for delivery planning."""
-    return A.revenue_by_weight_class(_star(spark, source_dir))
+    return A.revenue_by_weight_class(_star(spark, source_dir, published))
 
 
-def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_time_period(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Sales and revenue per part of the day."""
-    return A.sales_by_time_period(_star(spark, source_dir))
+    return A.sales_by_time_period(_star(spark, source_dir, published))
 
 
-def revenue_by_card_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_card_provider(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows and revenue per card provider."""
-    return A.revenue_by_card_provider(_star(spark, source_dir))
+    return A.revenue_by_card_provider(_star(spark, source_dir, published))
 
 
-def sales_of_removed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_of_removed_products(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Sales of products that are no longer available."""
-    return A.sales_of_removed_products(_star(spark, source_dir))
+    return A.sales_of_removed_products(_star(spark, source_dir, published))
 
 
-def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows, units and revenue for every day with sales."""
-    return A.daily_sales(_star(spark, source_dir))
+    return A.daily_sales(_star(spark, source_dir, published))
 
 
-def sales_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_hour_of_day(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Number of sales in each hour of the day, all days pooled."""
-    return A.sales_by_hour_of_day(_star(spark, source_dir))
+    return A.sales_by_hour_of_day(_star(spark, source_dir, published))
 
 
-def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_weekday(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows and revenue per day of the week, Monday first."""
-    return A.sales_by_weekday(_star(spark, source_dir))
+    return A.sales_by_weekday(_star(spark, source_dir, published))
 
 
-def mean_sale_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def mean_sale_gap_by_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Mean seconds between consecutive sales for every year."""
-    return A.mean_sale_gap_by_year(_star(spark, source_dir))
+    return A.mean_sale_gap_by_year(_star(spark, source_dir, published))
 
 
-def mean_sale_gap_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def mean_sale_gap_by_store_type(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Mean seconds between consecutive sales per store type and year."""
-    return A.mean_sale_gap_by_store_type(_star(spark, source_dir))
+    return A.mean_sale_gap_by_store_type(_star(spark, source_dir, published))
 
 
-def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Estimated distinct customers per month, cheaper than an exact count."""
-    return A.approx_distinct_buyers_by_month(_star(spark, source_dir))
+    return A.approx_distinct_buyers_by_month(_star(spark, source_dir, published))
 
 
-def approx_quantity_percentiles_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_quantity_percentiles_by_store_type(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Median, 90th and 99th percentile of units per order row per store type."""
-    return A.approx_quantity_percentiles_by_store_type(_star(spark, source_dir))
+    return A.approx_quantity_percentiles_by_store_type(_star(spark, source_dir, published))
 
 
-def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_top_products_by_units(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Products selling more than a thousandth of all units, in one pass."""
-    return A.approx_top_products_by_units(_star(spark, source_dir))
+    return A.approx_top_products_by_units(_star(spark, source_dir, published))
 
 
-def revenue_by_join_year_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_join_year_cohort(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Customers per join year: how many, how many bought, total and per-buyer spend."""
-    return A.revenue_by_join_year_cohort(_star(spark, source_dir))
+    return A.revenue_by_join_year_cohort(_star(spark, source_dir, published))
 
 
-def sales_channel_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_channel_by_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Order rows, units and revenue per store country and sales channel."""
-    return A.sales_channel_by_country(_star(spark, source_dir))
+    return A.sales_channel_by_country(_star(spark, source_dir, published))
 
 
-def repeat_purchase_interval_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_purchase_interval_by_customer(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Per customer: purchases, first and last purchase, and mean days between purchases."""
-    return A.repeat_purchase_interval_by_customer(_star(spark, source_dir))
+    return A.repeat_purchase_interval_by_customer(_star(spark, source_dir, published))
 
 
-def basket_size_by_store_type_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def basket_size_by_store_type_and_month(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Units per order row per store type and month: rows, mean, median and 90th percentile."""
-    return A.basket_size_by_store_type_and_month(_star(spark, source_dir))
+    return A.basket_size_by_store_type_and_month(_star(spark, source_dir, published))
 
 
-def revenue_by_card_expiry_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_card_expiry_year(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Cards, order rows and revenue per card expiry year."""
-    return A.revenue_by_card_expiry_year(_star(spark, source_dir))
+    return A.revenue_by_card_expiry_year(_star(spark, source_dir, published))
 
 
 # ----------------------------------------------------------------- streams
 
 
-def stream_orders_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_orders_into_fact(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Appends newly landed sales, cleaned, to the streamed fact table; restartable."""
-    return streams.stream_orders_into_fact(spark, source_dir)
+    return streams.stream_orders_into_fact(spark, source_dir, files_per_trigger)
 
 
-def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Appends newly landed sale times, cleaned and late ones included, to the date dimension."""
-    return streams.stream_sale_times_into_dimension(spark, source_dir)
+    return streams.stream_sale_times_into_dimension(spark, source_dir, files_per_trigger)
 
 
-def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_revenue_by_store_type(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keeps revenue per store type current as sales land."""
-    return streams.stream_revenue_by_store_type(spark, source_dir)
+    return streams.stream_revenue_by_store_type(spark, source_dir, files_per_trigger)
 
 
-def stream_daily_sale_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_sale_counts(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the number of sales per calendar day current, counting late rows."""
-    return streams.stream_daily_sale_counts(spark, source_dir)
+    return streams.stream_daily_sale_counts(spark, source_dir, files_per_trigger)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,13 @@ class Star:
         self._loaders = loaders
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, source_dir: str) -> Star:
-        """Cleans the raw tables in ``source_dir`` on the fly."""
+    def from_raw(cls, spark: SparkSession, source_dir: str, raw: Mapping[str, DataFrame] | None = None) -> Star:
+        """Cleans the raw tables on the fly: those in ``raw``, by name, and the others from ``source_dir``."""
+        given = raw or {}
 
         def loader(table: str) -> Callable[[], DataFrame]:
-            return lambda: cleaning.CLEANERS[table](read_table(spark, source_dir, S.SOURCE_OF[table]))
+            name = S.SOURCE_OF[table]
+            return lambda: cleaning.CLEANERS[table](given[name] if name in given else read_table(spark, source_dir, name))
 
         return cls({table: loader(table) for table in S.STAR_TABLES})
 
@@ -74,6 +76,10 @@ class Star:
     def dates(self) -> DataFrame:
         return self._loaders[S.DIM_DATES]()
 
+    def table(self, name: str) -> DataFrame:
+        """One table by its star-schema name, without building the others."""
+        return self._loaders[name]()
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             S.DIM_USERS: self.users,

@@ -12,10 +12,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas as S
-from tallyhouse.plans import cleaning
 from tallyhouse.plans import reports as reports_sql
 from tallyhouse.plans.quality import require_valid
 from tallyhouse.plans.reports import BUSINESS_REPORTS
@@ -30,7 +31,6 @@ from tallyhouse.sources.sinks import (
     write_and_publish,
     write_table,
 )
-from tallyhouse.sources.tables import read_table
 
 
 # Version of the warehouse layout and cleaning rules. Bump it when either
@@ -55,14 +55,24 @@ def require_declared_schema(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def load_table(spark: SparkSession, source_dir: str, table: str, warehouse: str | None = None) -> DataFrame:
+def load_table(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    warehouse: str | None = None,
+    raw: DataFrame | None = None,
+) -> DataFrame:
     """Cleans the raw table behind ``table`` and publishes it; returns the written table.
 
+    ``raw`` is the input as any reader of :mod:`tallyhouse.sources` gives it
+    (PDF pages, REST objects, CSV, JSON, a database table). Without it, the
+    table is read as Parquet from ``source_dir``.
     Unreadable values in kept rows fail the write, so nothing is published.
     """
     apply_job_settings(spark)
     root = f"{_root(spark, source_dir, warehouse)}/tables/{table}"
-    cleaned = require_declared_schema(table, cleaning.CLEANERS[table](read_table(spark, source_dir, S.SOURCE_OF[table])))
+    star = Star.from_raw(spark, source_dir, None if raw is None else {S.SOURCE_OF[table]: raw})
+    cleaned = require_declared_schema(table, star.table(table))
     _, written = write_and_publish(spark, root, {table: cleaned})
     return written[table]
 
@@ -71,10 +81,19 @@ def star_root(spark: SparkSession, source_dir: str, warehouse: str | None = None
     return f"{_root(spark, source_dir, warehouse)}/star"
 
 
-def build_star_schema(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Builds and publishes the whole star schema at once; returns each table's row count."""
+def build_star_schema(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    raw: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Builds and publishes the whole star schema at once; returns each table's row count.
+
+    ``raw`` holds inputs that come from other readers, by raw table name; the
+    rest is read as Parquet from ``source_dir``.
+    """
     apply_job_settings(spark)
-    tables = {name: require_declared_schema(name, df) for name, df in Star.from_raw(spark, source_dir).tables().items()}
+    tables = {name: require_declared_schema(name, df) for name, df in Star.from_raw(spark, source_dir, raw).tables().items()}
     _, written = write_and_publish(spark, star_root(spark, source_dir, warehouse), tables, check=require_valid)
     return table_row_counts(spark, written, "table_name")
 

@@ -4,54 +4,51 @@ All four jobs read landed Parquet files as a file stream with a declared
 schema, run the same row-local cleaning as the batch loads, and keep their
 progress in a checkpoint below the session's shared folder. Each run uses the
 ``availableNow`` trigger: it processes everything that has landed since the
-last run, in bounded micro-batches, and stops; a stopped or failed run
-resumes from its checkpoint without losing or repeating rows.
+last run and stops; a stopped or failed run resumes from its checkpoint
+without losing or repeating rows. Every job takes ``files_per_trigger`` to cut
+a backlog into smaller micro-batches; by default one batch takes all of it.
 
 * Cleaned rows are appended through Spark's file sink, whose commit log
   makes the append exactly-once across restarts.
-* Running totals are stateful streaming aggregations in complete mode; the
-  state holds one row per group (store type or calendar day), so it is
-  bounded by the number of groups, not by the data. Each micro-batch
-  publishes the totals as a new complete version, so readers never see a
-  half-written table.
+* Sales per day are a stateful streaming aggregation in complete mode; the
+  state holds one row per day, so it is bounded by the days, not by the data.
+* Revenue per store type adds each micro-batch, reduced like the batch reports
+  reduce the fact, to the totals published before it.
+* Each micro-batch publishes its totals as a new complete version, so readers
+  never see a half-written table.
 * No watermark is set: rows that arrive late are counted, never dropped.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
-from tallyhouse.functions.money import line_revenue, money
+from tallyhouse.functions.money import money
+from tallyhouse.operators.relational import total_by
 from tallyhouse.plans import cleaning
+from tallyhouse.plans.reports import revenue_by_store_attrs
 from tallyhouse.plans.star import Star
 from tallyhouse.session import apply_job_settings, warehouse_dir
-from tallyhouse.sources.sinks import latest_version, read_version, write_and_publish
+from tallyhouse.sources.sinks import NothingPublished, latest_version, read_version, write_and_publish
 from tallyhouse.sources.tables import table_path
 
-# Files read per micro-batch; bounds the size of each batch on a backlog.
-FILES_PER_TRIGGER = 64
 # Version of what the streams write. A checkpoint only fits the query that
 # made it, and a sink table only holds rows cleaned by that code: bump this
 # when the streamed cleaning or totals change, so runs start afresh in a new
 # folder instead of resuming state that no longer matches.
-STREAM_FORMAT = 1
-
+STREAM_FORMAT = 2
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """A landed table as a stream of appended files, with its declared raw schema.
 
-    A table is a directory of Parquet files; a table landed as one file is
-    picked out of its folder by name.
-    """
-    reader = spark.readStream.schema(S.RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table, a folder of Parquet files or a single one, as a stream with its declared raw schema."""
+    reader = spark.readStream.schema(S.RAW_SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream takes a single file only by a pattern; this one matches just the table's own path.
     path = table_path(folder, name)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -70,19 +67,19 @@ def _append_until_caught_up(cleaned: DataFrame, root: str) -> None:
     query.awaitTermination()
 
 
-def stream_orders_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_orders_into_fact(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Appends newly landed sales rows, cleaned, to the streamed fact table; returns the table."""
     apply_job_settings(spark)
     root = _stream_root(spark, source_dir, "orders_table")
-    _append_until_caught_up(cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS)), root)
+    _append_until_caught_up(cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS, files_per_trigger)), root)
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sale_times_into_dimension(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Appends newly landed sale-time rows, cleaned, to the streamed date dimension."""
     apply_job_settings(spark)
     root = _stream_root(spark, source_dir, "dim_date_times")
-    _append_until_caught_up(cleaning.clean_dates(stream_table(spark, source_dir, S.RAW_DATES)), root)
+    _append_until_caught_up(cleaning.clean_dates(stream_table(spark, source_dir, S.RAW_DATES, files_per_trigger)), root)
     return spark.read.parquet(f"{root}/table")
 
 
@@ -105,19 +102,21 @@ def _latest_totals(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_version(spark, f"{root}/published", version, [table])[table]
 
 
-def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_revenue_by_store_type(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keeps order rows, units and revenue per store type current as sales land.
 
-    Each micro-batch of cleaned sales is joined to the static store and
-    product dimensions; the running sums per store type live in the state
-    store. Revenue is summed as an exact decimal and rounded only on output.
-    The dimensions are cleaned and written once per run, so micro-batches
-    read a fixed copy instead of re-cleaning them every time.
+    Each micro-batch is reduced per store and product before it meets the
+    dimensions, so a hot store is spread over all tasks. Its totals are added
+    to those published before; a batch that runs again after a failure finds
+    its number there and is not added twice. Revenue is an exact decimal,
+    rounded only on output. The dimensions are cleaned and written once per
+    run.
     """
     apply_job_settings(spark)
-    root = _stream_root(spark, source_dir, "revenue_by_store_type")
+    table = "revenue_by_store_type"
+    root = _stream_root(spark, source_dir, table)
     star = Star.from_raw(spark, source_dir)
-    _, static = write_and_publish(
+    dimensions, _ = write_and_publish(
         spark,
         f"{root}/dimensions",
         {
@@ -125,23 +124,40 @@ def stream_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFr
             S.DIM_PRODUCTS: star.products.select("product_code", "product_price_sterling"),
         },
     )
-    sales = cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS))
-    joined = sales.join(static[S.DIM_STORES], on="store_code").join(static[S.DIM_PRODUCTS], on="product_code")
-    totals = joined.groupBy("store_type").agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        F.sum("product_quantity").alias("units"),
-        F.sum(line_revenue(F.col("product_price_sterling"), F.col("product_quantity"))).alias("revenue"),
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        static = read_version(session, f"{root}/dimensions", dimensions, [S.DIM_STORES, S.DIM_PRODUCTS])
+        sales = Star({}).replace(orders=batch, stores=static[S.DIM_STORES], products=static[S.DIM_PRODUCTS])
+        totals = revenue_by_store_attrs(sales, ["store_type"])
+        try:
+            before = _latest_totals(session, root, table)
+        except NothingPublished:
+            pass
+        else:
+            last = before.agg(F.max("batch")).first()[0]
+            if last is not None and last >= batch_id:
+                return
+            totals = total_by(totals.unionByName(before.drop("batch")), ["store_type"])
+        write_and_publish(session, f"{root}/published", {table: totals.withColumn("batch", F.lit(batch_id))})
+
+    query = (
+        cleaning.clean_orders(stream_table(spark, source_dir, S.RAW_ORDERS, files_per_trigger))
+        .writeStream.foreachBatch(add_batch)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    _publish_totals_until_caught_up(totals, root, "revenue_by_store_type")
-    latest = _latest_totals(spark, root, "revenue_by_store_type")
+    query.awaitTermination()
+    latest = _latest_totals(spark, root, table)
     return latest.select("store_type", "order_rows", "units", money(F.col("revenue")).alias("total_sales"))
 
 
-def stream_daily_sale_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_sale_counts(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the number of sales per calendar day current, counting late rows too."""
     apply_job_settings(spark)
     root = _stream_root(spark, source_dir, "daily_sale_counts")
-    sales = cleaning.clean_dates(stream_table(spark, source_dir, S.RAW_DATES)).filter(
+    sales = cleaning.clean_dates(stream_table(spark, source_dir, S.RAW_DATES, files_per_trigger)).filter(
         F.col("purchase_datetime").isNotNull()
     )
     totals = sales.groupBy(F.window("purchase_datetime", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("sales"))

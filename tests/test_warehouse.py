@@ -8,6 +8,9 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from tallyhouse import jobs
 from tallyhouse import schemas as S
 from tallyhouse.plans import warehouse
 from tallyhouse.plans.star import Star
@@ -104,6 +107,9 @@ def test_streamed_fact_survives_a_restart_without_loss_or_duplicates(spark, sf00
         dates = Star.from_raw(spark, sf001).dates
         expected = {r[0]: r[1] for r in dates.groupBy("purchase_date").count().collect()}
         assert daily == expected
+
+        times = streams.stream_sale_times_into_dimension(spark, landing)
+        assert _rows(times) == _rows(dates) == _rows(streams.stream_sale_times_into_dimension(spark, landing))
     finally:
         spark.conf.unset("tallyhouse.warehouse.dir")
 
@@ -114,3 +120,61 @@ def test_published_schema_is_queryable_by_name(spark, sf001, scratch):
     warehouse.register_published_views(spark, sf001, wh)
     web = spark.sql("SELECT location FROM dim_store_details WHERE store_type = 'Web Portal'").collect()
     assert [r[0] for r in web] == ["Web"]
+
+
+def test_streamed_revenue_adds_each_batch_once(spark, sf001, scratch):
+    spark.conf.set("tallyhouse.warehouse.dir", os.path.join(scratch, "warehouse"))
+    try:
+        landing = os.path.join(scratch, "landing")
+        _copy_tables(sf001, landing, skip=[S.RAW_ORDERS])
+        rest, folder = _land_in_two_parts(sf001, landing, S.RAW_ORDERS)
+        first = streams.stream_revenue_by_store_type(spark, landing).agg(F.sum("order_rows")).first()[0]
+        for part in range(3):
+            size = rest.num_rows // 3 + 1
+            pq.write_table(rest.slice(part * size, size), os.path.join(folder, f"part-{part + 1}.parquet"))
+        streamed = _rows(streams.stream_revenue_by_store_type(spark, landing, files_per_trigger=1))
+        assert streamed == _rows(streams.stream_revenue_by_store_type(spark, landing))
+        batch = jobs.sales_share_by_store_type(spark, sf001).collect()
+        assert {r[0]: r[3] for r in streamed} == {r["store_type"]: r["total_sales"] for r in batch}
+        assert 0 < first < sum(r[1] for r in streamed) == pq.read_metadata(f"{sf001}/{S.RAW_ORDERS}.parquet").num_rows
+    finally:
+        spark.conf.unset("tallyhouse.warehouse.dir")
+
+
+def test_reports_read_the_published_schema_on_request(spark, sf001, scratch):
+    spark.conf.set("tallyhouse.warehouse.dir", os.path.join(scratch, "warehouse"))
+    try:
+        jobs.build_star_schema(spark, sf001).collect()
+        for report in (jobs.revenue_by_year, jobs.revenue_by_store, jobs.users_by_country_and_join_year, jobs.cards_by_provider):
+            published = report(spark, sf001, published=True)
+            assert all(scratch in path for path in published.inputFiles())
+            assert _rows(published) == _rows(report(spark, sf001))
+    finally:
+        spark.conf.unset("tallyhouse.warehouse.dir")
+
+
+def test_a_value_too_long_for_its_column_stops_the_build(spark, sf001, scratch):
+    stores = spark.read.parquet(f"{sf001}/{S.RAW_STORES}.parquet")
+    # A made-up locality, longer than any column allows.
+    long = stores.withColumn("locality", F.when(F.col("store_type") == "Outlet", F.lit("x" * 300)).otherwise(F.col("locality")))
+    with pytest.raises(Exception, match="exceed their column length"):
+        warehouse.build_star_schema(spark, sf001, os.path.join(scratch, "warehouse"), raw={S.RAW_STORES: long})
+
+
+def test_quality_jobs_find_planted_faults(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    _copy_tables(sf001, landing, skip=[S.RAW_STORES])
+    stores = pq.read_table(f"{sf001}/{S.RAW_STORES}.parquet").to_pandas()
+    outlet = stores.index[stores["store_type"] == "Outlet"][0]
+    code = stores.loc[outlet, "store_code"]
+    # Faults made up for the test: a date nobody can read, a town too long, and a second row for one store.
+    stores.loc[outlet, "locality"] = "y" * 300
+    again = stores.loc[[outlet]]
+    path = os.path.join(landing, f"{S.RAW_STORES}.parquet")
+    stores._append(again).to_parquet(path, index=False)
+    assert [r["value"] for r in jobs.column_length_violations(spark, landing).collect()] == ["y" * 300]
+    assert [r["key_value"] for r in jobs.validate_star_schema(spark, landing).collect()] == [code]
+    stores.loc[outlet, "opening_date"] = "the day after"
+    stores.to_parquet(path, index=False)
+    found = jobs.unparseable_values_report(spark, landing).collect()
+    assert [(r["table_name"], r["column_name"]) for r in found] == [(S.RAW_STORES, "opening_date")]
