@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -171,7 +172,7 @@ def test_quality_jobs_find_planted_faults(spark, sf001, scratch):
     stores.loc[outlet, "locality"] = "y" * 300
     again = stores.loc[[outlet]]
     path = os.path.join(landing, f"{S.RAW_STORES}.parquet")
-    stores._append(again).to_parquet(path, index=False)
+    pd.concat([stores, again]).to_parquet(path, index=False)
     assert [r["value"] for r in jobs.column_length_violations(spark, landing).collect()] == ["y" * 300]
     assert [r["key_value"] for r in jobs.validate_star_schema(spark, landing).collect()] == [code]
     stores.loc[outlet, "opening_date"] = "the day after"
