@@ -120,21 +120,43 @@ def randomness(token: Column, models: list[float]) -> Column:
     )
 
 
+def _outside(span: Column, known: Column) -> Column:
+    """The parts of ``span`` that no span of ``known``, sorted by start, covers."""
+
+    def part(start: Column, end: Column) -> Column:
+        piece = F.struct(start.alias("start"), span["kind"].alias("kind"), end.alias("end"))
+        return F.when(start < end, F.array(piece)).otherwise(F.array().cast(SPAN))
+
+    def step(seen: Column, other: Column) -> Column:
+        return F.struct(
+            F.greatest(seen["at"], other["end"]).alias("at"),
+            F.concat(seen["parts"], part(seen["at"], other["start"])).alias("parts"),
+        )
+
+    inside = F.filter(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    start = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(inside, start, step, lambda seen: F.concat(seen["parts"], part(seen["at"], span["end"])))
+
+
 def secret_spans(text: Column, models: list[float], least_ratio: float = 10.0) -> Column:
-    """Spans of all secrets in ``text``: the patterns', then random tokens outside them.
+    """Spans of all secrets in ``text``: the patterns', then random tokens or parts of tokens outside them.
 
+    A pattern may match only a part of a token, such as the numeric id in a
+    link that ends in a key, so what is left on either side is scored by itself.
     Positions count characters, the end is exclusive. A NULL text has none.
     """
     text = F.coalesce(text, F.lit(""))
-    known = pattern_spans(text)
     tokens = _matches(text, TOKEN, 0, 20, TOKEN, len(PATTERNS))
 
-    def unknown(span: Column) -> Column:
-        token = F.substr(text, span["start"] + 1, span["end"] - span["start"])
-        overlaps = F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return ~overlaps & (randomness(token, models) >= least_ratio)
+    def is_random(span: Column) -> Column:
+        return randomness(F.substr(text, span["start"] + 1, span["end"] - span["start"]), models) >= least_ratio
+
+    def with_random(known: Column) -> Column:
+        parts = F.flatten(F.transform(tokens, lambda span: _outside(span, known)))
+        return F.array_sort(F.concat(known, F.filter(parts, is_random)))
 
-    return F.array_sort(F.concat(known, F.filter(tokens, unknown)))
+    # As the variable of a lambda, the patterns' spans are found once per text, not once per token.
+    return F.get(F.transform(F.array(pattern_spans(text)), with_random), F.lit(0))
 
 
 def _at_least(values: Column, least: int) -> Column:

@@ -132,6 +132,27 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert [row[0] for row in hidden] == ["see [secret] here"]
 
 
+def test_keys_beside_a_pattern_match_are_hidden(spark):
+    draw = random.Random(4)
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    # Made up for the test: random strings stand for keys, the link and its id belong to nobody.
+    key = lambda size: "".join(draw.choice(letters) for _ in range(size))
+    words = ["com/api/webhooks/", "user_name_of_the_table", "path/to/local/cache", "write-index-value"]
+    samples = [(key(28), True) for _ in range(800)] + [(word, False) for word in words * 200]
+    link, first, last = "https://discord.com/api/webhooks/", key(40), key(40)
+    texts = [
+        f"see {link}123456789012345678/{first} here",
+        f"see {first}/123456789012345678/{last} here",
+        f"see {link}123456789012345678/path/to/local/cache here",
+    ]
+    models = train_models(spark.createDataFrame(samples, "token string, is_random boolean"))
+    scanned = scan_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), models)
+    hidden = dict(scanned.select("document.doc_id", redact(F.col("document.text"), F.col("spans"))).collect())
+    assert hidden[0].startswith(f"see {link}[secret]") and first not in hidden[0]
+    assert first not in hidden[1] and last not in hidden[1]
+    assert hidden[2] == f"see {link}[secret]/path/to/local/cache here"
+
+
 def test_licence_notices(spark):
     texts = [
         "So. Released under the MIT License. More. Licensed under the  APACHE license version 2.0",
