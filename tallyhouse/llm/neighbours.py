@@ -4,7 +4,7 @@ Each curve turns vectors by a random rotation, shifts them, and orders them
 along a Hilbert curve through the first few axes, so vectors that lie close
 tend to follow each other. Every curve is cut into ranges of equal size. A
 query meets the vectors of its own range and of the two beside it, on every
-curve; the best of all curves are ranked again on the original vectors.
+curve, compared on their original numbers; the best of all curves are kept.
 
 The ranges are shares of the table, so recall doesn't fall as the table grows,
 and the work per query grows with it. Vectors with real structure need fewer
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, LongType, StructField, StructType
 
 from tallyhouse.llm.common import read_corpus, stored
 
@@ -29,8 +29,7 @@ SAMPLE_VECTORS = 4096
 LEAST_RANGE = 64
 # Vectors one task compares at a time.
 CHUNK_ROWS = 100_000
-# Unit vectors travel in two bytes per number; the last ranking uses the originals.
-_SCALE = 32767
+QUERY_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
 
 
-def _placer(curves: Curves):
-    kind = StructType([StructField("places", ArrayType(LongType())), StructField("unit", BinaryType())])
+def _placer(curves: Curves, number: str):
+    kind = StructType([StructField("places", ArrayType(LongType())), StructField("numbers", BinaryType())])
 
     @F.arrow_udf(kind)
     def placed(vectors: pa.Array, ties: pa.Array) -> pa.Array:
@@ -102,31 +101,32 @@ def _placer(curves: Curves):
         units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
         places = curve_places(units, curves, ties.to_numpy())
         ends = pa.array(np.arange(len(rows) + 1) * places.shape[1], pa.int32())
-        small = np.rint(units * _SCALE).astype("<i2")
         return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(ends, pa.array(places.ravel())), pa.array([row.tobytes() for row in small])],
-            ["places", "unit"],
+            [pa.ListArray.from_arrays(ends, pa.array(places.ravel())), pa.array([row.tobytes() for row in rows.astype(number)])],
+            ["places", "numbers"],
         )
 
     return placed
 
 
-def _best_in_chunk(keep: int):
+def _best_in_chunk(keep: int, number: str):
+    """Ranks on the original numbers in double precision: near copies differ by less than any rounding."""
+
     def best(table: pa.Table) -> pa.Table:
-        units = np.frombuffer(b"".join(table["unit"].to_pylist()), dtype="<i2").reshape(len(table), -1)
+        rows = np.frombuffer(b"".join(table["numbers"].to_pylist()), dtype=number).reshape(len(table), -1).astype(np.float64)
+        units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
         asks = table["asks"].to_numpy()
         nodes = table["node"].to_numpy()
-        others = units[~asks].astype(np.float32)
+        others, asking = units[~asks], -units[asks]
         found, near, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float64)]
         count = min(keep, len(others))
-        for first in range(0, int(asks.sum()) if count else 0, 256):
-            queries = units[asks][first : first + 256].astype(np.float32)
-            products = queries @ others.T
-            top = np.argpartition(-products, count - 1, axis=1)[:, :count]
-            found.append(np.repeat(nodes[asks][first : first + 256], count))
+        for first in range(0, len(asking) if count else 0, QUERY_ROWS):
+            distances = asking[first : first + QUERY_ROWS] @ others.T
+            top = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            found.append(np.repeat(nodes[asks][first : first + QUERY_ROWS], count))
             near.append(nodes[~asks][top].ravel())
-            scores.append(np.take_along_axis(products, top, axis=1).ravel().astype(np.float64))
-        return pa.table({"query": np.concatenate(found), "node": np.concatenate(near), "rough": np.concatenate(scores)})
+            scores.append(-np.take_along_axis(distances, top, axis=1).ravel())
+        return pa.table({"query": np.concatenate(found), "node": np.concatenate(near), "score": np.concatenate(scores)})
 
     return best
 
@@ -179,7 +179,8 @@ def nearest_neighbours(
     units = _matrix(sample)
     fitted = fit_curves(units / np.linalg.norm(units, axis=1, keepdims=True), curves)
     ties = F.pmod(F.xxhash64("vector"), F.lit(1 << TIE_BITS))
-    placed = stored(nodes.select("node", "asks", _placer(fitted)(F.col("vector"), ties).alias("placed")), "placed")
+    number = "<f4" if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else "<f8"
+    placed = stored(nodes.select("node", "asks", _placer(fitted, number)(F.col("vector"), ties).alias("placed")), "placed")
     placed = placed.select("node", "asks", "placed.*")
 
     # A small table has fewer ranges, so that each holds enough neighbours.
@@ -190,24 +191,25 @@ def nearest_neighbours(
     cuts = placed.agg(*[F.percentile_approx(F.get("places", F.lit(c)), shares) for c in range(curves)]).first()
     bounds = F.array(*[F.array(*map(F.lit, cut[: ranges - 1])).cast("array<bigint>") for cut in cuts])
     at = F.transform("places", lambda place, c: F.size(F.filter(F.get(bounds, c), lambda cut: cut < place)))
-    spread = placed.select("node", "asks", "unit", F.posexplode(at).alias("curve", "range"))
+    spread = placed.select("node", "asks", "numbers", F.posexplode(at).alias("curve", "range"))
     others = spread.select(
-        "node", F.lit(False).alias("asks"), "unit", "curve", "range", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
+        "node", F.lit(False).alias("asks"), "numbers", "curve", "range", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
     )
     asking = (
         spread.where("asks")
         .withColumn("range", F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1)))))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
     )
+    # The query itself and k others would do; the rest covers scores that differ in the last bit only.
     keep = 2 * (k + 1)
     found = (
         others.unionByName(asking)
         .groupBy("curve", "range", "chunk")
-        .applyInArrow(_best_in_chunk(keep), "query long, node long, rough double")
+        .applyInArrow(_best_in_chunk(keep, number), "query long, node long, score double")
         .groupBy("query", "node")
-        .agg(F.max("rough").alias("rough"))
+        .agg(F.max("score").alias("score"))
     )
-    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("rough"), "node"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
     found = found.withColumn("_best", best).where(F.col("_best") <= keep).select("query", "node")
     near = nodes.select("node", F.col("vector").alias("near"), "ids")
     own = nodes.select(F.col("node").alias("query"), "vector")

@@ -96,6 +96,27 @@ def test_neighbours_reach_the_recall(spark):
     assert sorted(r["vec_id"] for r in found if r["query_id"] == 150) == [7, 100, 101, 102, 103]
 
 
+def recall(found, vectors, queries):
+    """Share of the five true nearest that ``found`` holds."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in queries:
+        scores = units @ units[query]
+        scores[query] = -2
+        hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(-scores)[:5].tolist()))
+    return hits / (5 * len(queries))
+
+
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_near_equal_vectors_are_told_apart(spark, number):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=64) * (1 + 0.001 * draw.normal(size=(600, 64)))
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], f"vec_id long, embedding array<{number}>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 20 == 0, ranges=1).collect()
+    assert recall(found, vectors, range(0, 600, 20)) == 1
+
+
 def test_few_vectors_and_none(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(frame, F.col("vec_id") % 50 == 0).collect()
