@@ -3,8 +3,8 @@
 Each curve turns vectors by a random rotation, shifts them, and orders them
 along a Hilbert curve through the first few axes, so vectors that lie close
 tend to follow each other. Every curve is cut into ranges of equal size. A
-query meets the vectors of its own range and of the two beside it, on every
-curve, compared on their original numbers; the best of all curves are kept.
+query meets the vectors of its own range, of the two beside it and of all
+others that its own grid cell reaches into, on every curve, compared on their original numbers; the best of all curves are kept.
 
 The ranges are shares of the table, so recall doesn't fall as the table grows,
 and the work per query grows with it. Vectors with real structure need fewer
@@ -34,12 +34,13 @@ QUERY_ROWS = 128
 
 @dataclass(frozen=True)
 class Curves:
-    """Rotations, and the middle, spread and shift of each curve's axes."""
+    """Rotations, the middle, spread and shift of each curve's axes, and a factor that mixes ties."""
 
     axes: np.ndarray
     middle: np.ndarray
     spread: np.ndarray
     shift: np.ndarray
+    mix: np.ndarray
 
 
 def hilbert_order(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -75,16 +76,22 @@ def fit_curves(sample: np.ndarray, curves: int, seed: int = 7) -> Curves:
     used = min(AXES, width)
     axes = np.stack([np.linalg.qr(draw.normal(size=(width, width)))[0][:, :used] for _ in range(curves)])
     along = np.einsum("nd,cda->cna", sample, axes)
-    return Curves(axes, along.mean(axis=1), along.std(axis=1) + 1e-9, draw.uniform(0, 0.5, size=(curves, used)))
+    shift = draw.uniform(0, 0.5, size=(curves, used))
+    mix = draw.integers(0, 1 << 64, size=curves, dtype=np.uint64) | np.uint64(1)
+    return Curves(axes, along.mean(axis=1), along.std(axis=1) + 1e-9, shift, mix)
 
 
 def curve_places(units: np.ndarray, curves: Curves, ties: np.ndarray) -> np.ndarray:
-    """One place per vector and curve; ``ties`` spreads vectors that share a cell."""
+    """One place per vector and curve.
+
+    ``ties``, a hash of 64 bits, spreads vectors that share a cell, in another order on each curve.
+    """
     places = []
-    for axes, middle, spread, shift in zip(curves.axes, curves.middle, curves.spread, curves.shift):
+    for axes, middle, spread, shift, mix in zip(curves.axes, curves.middle, curves.spread, curves.shift, curves.mix):
         level = 1 / (1 + np.exp(-1.7 * (units @ axes - middle) / spread))
         cells = ((level / 2 + shift) * (1 << AXIS_BITS)).astype(np.int64)
-        places.append(hilbert_order(np.minimum(cells, (1 << AXIS_BITS) - 1), AXIS_BITS) << TIE_BITS | ties)
+        order = (ties.astype(np.uint64) * mix >> np.uint64(64 - TIE_BITS)).astype(np.int64)
+        places.append(hilbert_order(np.minimum(cells, (1 << AXIS_BITS) - 1), AXIS_BITS) << TIE_BITS | order)
     return np.stack(places, axis=1)
 
 
@@ -178,9 +185,8 @@ def nearest_neighbours(
         )
     units = _matrix(sample)
     fitted = fit_curves(units / np.linalg.norm(units, axis=1, keepdims=True), curves)
-    ties = F.pmod(F.xxhash64("vector"), F.lit(1 << TIE_BITS))
     number = "<f4" if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else "<f8"
-    placed = stored(nodes.select("node", "asks", _placer(fitted, number)(F.col("vector"), ties).alias("placed")), "placed")
+    placed = stored(nodes.select("node", "asks", _placer(fitted, number)(F.col("vector"), F.xxhash64("vector")).alias("placed")), "placed")
     placed = placed.select("node", "asks", "placed.*")
 
     # A small table has fewer ranges, so that each holds enough neighbours.
@@ -190,20 +196,29 @@ def nearest_neighbours(
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = placed.agg(*[F.percentile_approx(F.get("places", F.lit(c)), shares) for c in range(curves)]).first()
     bounds = F.array(*[F.array(*map(F.lit, cut[: ranges - 1])).cast("array<bigint>") for cut in cuts])
-    at = F.transform("places", lambda place, c: F.size(F.filter(F.get(bounds, c), lambda cut: cut < place)))
-    spread = placed.select("node", "asks", "numbers", F.posexplode(at).alias("curve", "range"))
+
+    def range_of(place: Column) -> Column:
+        return F.size(F.filter(F.get(bounds, F.col("curve")), lambda cut: cut < place))
+
+    spread = placed.select("node", "asks", "numbers", F.posexplode("places").alias("curve", "place"))
+    spread = spread.withColumn("range", range_of(F.col("place")))
     others = spread.select(
         "node", F.lit(False).alias("asks"), "numbers", "curve", "range", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
     )
+    # A cell that holds many near copies can span more ranges than the three around the query.
+    ties = F.lit((1 << TIE_BITS) - 1)
+    last = F.col("place").bitwiseOR(ties)
+    lowest = F.greatest(F.least(F.col("range") - 1, range_of(last - ties)), F.lit(0))
+    highest = F.least(F.greatest(F.col("range") + 1, range_of(last)), F.lit(ranges - 1))
     asking = (
         spread.where("asks")
-        .withColumn("range", F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1)))))
+        .withColumn("range", F.explode(F.sequence(lowest, highest)))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
     )
     # The query itself and k others would do; the rest covers scores that differ in the last bit only.
     keep = 2 * (k + 1)
     found = (
-        others.unionByName(asking)
+        others.unionByName(asking.drop("place"))
         .groupBy("curve", "range", "chunk")
         .applyInArrow(_best_in_chunk(keep, number), "query long, node long, score double")
         .groupBy("query", "node")

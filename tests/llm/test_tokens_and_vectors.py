@@ -117,6 +117,16 @@ def test_near_equal_vectors_are_told_apart(spark, number):
     assert recall(found, vectors, range(0, 600, 20)) == 1
 
 
+def test_near_copies_across_many_ranges_are_found(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(3000, 24))
+    vectors[:2000] = vectors[0] * (1 + 0.0001 * draw.normal(size=(2000, 24)))
+    draw.shuffle(vectors)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 30 == 0).collect()
+    assert recall(found, vectors, range(0, 3000, 30)) >= 0.95
+
+
 def test_few_vectors_and_none(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(frame, F.col("vec_id") % 50 == 0).collect()
