@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.host_quality import judge_documents, shrunk_host_rates
-from tallyhouse.llm.licences import align, scan_licences
+from tallyhouse.llm.licences import align, find_notices, known_wordings, scan_licences
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import redact, scan_documents, train_models
@@ -168,6 +169,43 @@ def test_licence_notices(spark):
     ) == [(0, 0), (2, 1), (3, 2), (5, 3)]
 
 
+def licences_in(text, wordings=known_wordings()):
+    return [(name, round(share, 2)) for name, _, _, share in find_notices(re.findall("[a-z0-9]+", text.lower()), wordings, 0.8)]
+
+
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("Released under the BSD License", "BSD"),
+        ("Released under the BSD 3-Clause License", "BSD-3-Clause"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("Released under the Foo License", None),
+    ],
+)
+def test_near_misses_name_the_right_licence(text, licence):
+    assert [name for name, _ in licences_in(text)] == ([licence] if licence else [])
+
+
+def test_whole_licence_texts():
+    folder = files("tallyhouse.llm") / "licence_texts"
+    texts = {entry.name.removesuffix(".txt"): entry.read_text("utf-8") for entry in folder.iterdir()}
+    for name, text in texts.items():
+        assert licences_in(f"before {text} after") == [(name, 1.0)]
+    several = " ".join(texts[name] for name in ("MIT", "BSD-2-Clause", "ISC"))
+    assert [name for name, _ in licences_in(several)] == ["MIT", "BSD-2-Clause", "ISC"]
+    both = "Licensed under the MIT License or the Apache License, Version 2.0"
+    assert sorted(name for name, _ in licences_in(both)) == ["Apache-2.0", "MIT notice"]
+    without_opening = texts["MIT"].split("without restriction", 1)[-1].split("including", 1)[-1]
+    assert [name for name, _ in licences_in(without_opening)] == ["MIT"]
+    opening = texts["MIT"].split("including")[0] + " without restriction"
+    assert [(name, share < 0.3) for name, share in licences_in(opening)] == [("MIT", True)]
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(empty).count() == near_duplicates(empty).count() == judge_documents(empty).count() == 0
