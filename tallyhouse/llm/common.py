@@ -7,11 +7,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import shared_dir
 from tallyhouse.sources.tables import table_path
 
 
+# Scratch tables that this process wrote and has not removed yet.
+_scratch: list[str] = []
+
+
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads table ``name`` (documents, conversations, embeddings) from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
@@ -25,10 +30,36 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tallyhouse-llm/{label}-{uuid.uuid4().hex}"
+    _scratch.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_scratch(spark: SparkSession, in_use: DataFrame) -> None:
+    """Removes the scratch tables that this process wrote, but for those that ``in_use`` reads.
+
+    Other DataFrames that still read a scratch table must have been stored before.
+    """
+    files = in_use.inputFiles() if _scratch else []
+    # The last part of a scratch path is unique, however a store spells the rest of it.
+    read = {part for file in files for part in file.rsplit("/", 3)}
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in [path for path in _scratch if path.rsplit("/", 1)[-1] not in read]:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(settings).delete(place, True)
+        _scratch.remove(path)
+
+
+def spread_join(many: DataFrame, few: DataFrame, key: str, by: str, how: str = "inner", ways: int = 8) -> DataFrame:
+    """Joins on a ``key`` that may hold much of ``many``: its rows are dealt by ``by`` over ``ways`` tasks.
+
+    Each row of ``few``, which has a key at most once, is sent to all of them.
+    """
+    dealt = many.withColumn("_way", F.pmod(F.xxhash64(by), F.lit(ways)))
+    copies = few.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    return dealt.join(copies, [key, "_way"], how).drop("_way")
+
+
 def utf8_rows(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; NULL becomes empty."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]

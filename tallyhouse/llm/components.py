@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import stored
+from tallyhouse.llm.common import spread_join, stored
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     """Adds to each link from ``a`` to ``b`` the smallest node around ``a``, itself included."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    return links.join(least, "a")
+    return spread_join(links, least, "a", by="b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

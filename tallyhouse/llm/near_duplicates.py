@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, BinaryType, LongType, StructField, StructType
 
-from tallyhouse.llm.common import read_corpus, stored, utf8_rows
+from tallyhouse.llm.common import read_corpus, spread_join, stored, utf8_rows
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.fingerprints import SequenceHashes, mix, word_hashes
 
@@ -131,7 +131,7 @@ def _comparer(size: int, percent: int):
     return similar
 
 
-class _Links:
+class Links:
     """Confirmed links between distinct shingle sets, and the classes they make so far."""
 
     def __init__(self, texts: DataFrame, size: int, percent: int) -> None:
@@ -163,6 +163,16 @@ class _Links:
         self.classes = stored(connected_components(self._links), "classes")
 
 
+def texts_of(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of the sets among ``members``, stored once; the short list of them is stored first.
+
+    Spark then sees how small that list is before it plans the join, and moves
+    no texts where the list can be sent to them instead.
+    """
+    wanted = stored(members.select("node").distinct(), "wanted")
+    return stored(sets.select("node", "text").join(wanted, "node", "left_semi"), "texts")
+
+
 def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Classes of the distinct shingle sets that have at least one link."""
     banded = sets.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
@@ -180,16 +190,15 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
     )
     buckets = stored(banded.join(leaders, "band"), "buckets")
     # Most sets are alone in all their buckets. Comparisons read the texts of the others, stored once.
-    texts = sets.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text")
-    texts = stored(texts, "texts")
-    links = _Links(texts, size, percent)
+    texts = texts_of(sets, buckets)
+    links = Links(texts, size, percent)
 
     # First every set against the smallest leader of all its buckets.
     nearest = buckets.groupBy("node", "size").agg(F.min("first").alias("first")).where("node <> first.node")
-    links.confirm(_paired(nearest, "first"))
+    links.confirm(paired(nearest, "first"))
 
     # Then against the drawn leaders, where that could still join two classes.
-    open_pairs = _paired(buckets.where("node <> drawn.node"), "drawn").distinct()
+    open_pairs = paired(buckets.where("node <> drawn.node"), "drawn").distinct()
     open_pairs = links.with_classes(links.with_classes(open_pairs, "a", "class_a"), "b", "class_b")
     links.confirm(open_pairs.where("class_a <> class_b"))
 
@@ -203,7 +212,7 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
         .select("band", F.col("largest.class").alias("pivot"))
     )
     around = members.join(stored(mixed, "mixed"), "band").select("pivot", "node", "size", "class").distinct()
-    links.confirm(_pairs_by_difference(around, texts, size, percent))
+    links.confirm(pairs_by_difference(around, texts, size, percent))
     return links.classes
 
 
@@ -259,7 +268,7 @@ def _differ(size: int, percent: int):
     return differences
 
 
-def _pairs_by_difference(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def pairs_by_difference(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of sets near a common pivot that may be similar, though one of them isn't similar to the pivot.
 
     Large groups of near copies have many members just below the similarity.
@@ -278,7 +287,7 @@ def _pairs_by_difference(around: DataFrame, texts: DataFrame, size: int, percent
     profiles = sample.join(texts, "node").groupBy("pivot").agg(F.collect_list("text").alias("texts"))
     pivots = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
     pivots = stored(profiles.select("pivot", _profiler(size)(F.col("texts")).alias("profile")).join(pivots, "pivot"), "pivots")
-    compared = around.where("node <> pivot").join(texts, "node").join(pivots, "pivot")
+    compared = spread_join(around.where("node <> pivot").join(texts, "node"), pivots, "pivot", by="node")
     differences = _differ(size, percent)(F.col("text"), F.col("pivot_text"), F.col("profile"))
     compared = stored(compared.select("pivot", "node", "size", "class", differences.alias("differences")), "differences")
     places = compared.select(
@@ -310,7 +319,7 @@ def _pairs_by_difference(around: DataFrame, texts: DataFrame, size: int, percent
     ).distinct()
 
 
-def _paired(members: DataFrame, leader: str) -> DataFrame:
+def paired(members: DataFrame, leader: str) -> DataFrame:
     return members.select(
         F.col("node").alias("a"),
         F.col(f"{leader}.node").alias("b"),
@@ -345,18 +354,31 @@ def near_duplicates(
         "*", F.col("document")[id_col].alias("id"), F.col("document")[text_col].alias("text")
     )
     filled = sketched.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("content").agg(F.min("row").alias("node")), "nodes")
+    nodes = distinct_sets(filled)
     sets = filled.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    classes = _link_sets(sets, shingle_words, percent)
+    return with_groups(sketched, nodes, _link_sets(sets, shingle_words, percent))
+
 
+def distinct_sets(filled: DataFrame) -> DataFrame:
+    """One ``node`` (the smallest row number) for each distinct shingle set."""
+    return stored(filled.groupBy("content").agg(F.min("row").alias("node")), "nodes")
+
+
+def with_groups(sketched: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Names every document's group after its smallest id and picks the row that stands for it.
+
+    Verdicts are needed for documents in groups of two or more only; they are
+    stored before documents meet them, see :func:`texts_of`.
+    """
     named = nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class"))
-    grouped = stored(filled.select("content", "row", "id").join(named, "content"), "grouped")
+    filled = sketched.where("n_shingles > 0").select("content", "row", "id")
+    grouped = stored(spread_join(filled, named, "content", by="row"), "grouped")
     keeper = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("keeper")
-    groups = grouped.groupBy("class").agg(F.count("*").alias("rows"), keeper).where("rows > 1")
-    verdicts = grouped.join(groups, "class").select(
-        F.col("row"), F.col("keeper.id").alias("group_id"), (F.col("row") == F.col("keeper.row")).alias("chosen")
+    groups = stored(grouped.groupBy("class").agg(F.count("*").alias("rows"), keeper).where("rows > 1"), "groups")
+    verdicts = spread_join(grouped, groups, "class", by="row").select(
+        "row", F.col("keeper.id").alias("group_id"), (F.col("row") == F.col("keeper.row")).alias("chosen")
     )
-    return sketched.join(verdicts, "row", "left").select(
+    return sketched.join(stored(verdicts, "verdicts"), "row", "left").select(
         "document",
         "n_shingles",
         F.coalesce("group_id", "id").alias("component_id"),
