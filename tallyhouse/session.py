@@ -80,9 +80,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder all executors share before running warehouse jobs"
         )
     folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str | None = None) -> str:

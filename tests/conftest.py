@@ -14,9 +14,7 @@ from tallyhouse.session import local_session
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="tallyhouse-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tallyhouse-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-tests-"))
     yield session
 
 
