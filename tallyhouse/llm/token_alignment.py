@@ -222,7 +222,7 @@ class _Block:
         first = np.diff(owner, prepend=-1) != 0
         steps = np.where(first, words, np.diff(words, prepend=0)).astype(np.int32)
         sizes = np.bincount(owner, minlength=len(split))
-        columns = [pa.array(ids, pa.int64()), *[pa.array(figures[:, n]) for n in range(5)], pa.array(digests)]
+        columns = [pa.array(ids, pa.int64()), *[pa.array(figures[:, n]) for n in range(5)], pa.array(digests, pa.string())]
         columns.append(pa.ListArray.from_arrays(pa.array(_starts(sizes), pa.int32()), pa.array(steps)))
         return pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "n_links", "n_overlaps", "digest", "words"])
 
