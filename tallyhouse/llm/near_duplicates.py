@@ -148,13 +148,17 @@ class Links:
         classes = self.classes.select(F.col("node").alias(node), F.col("component").alias("_class"))
         return members.join(classes, node, "left").withColumn(name, F.coalesce("_class", node)).drop("_class")
 
-    def confirm(self, pairs: DataFrame) -> None:
-        """Checks candidate pairs ``a``, ``b`` with set sizes ``size_a``, ``size_b`` on their texts."""
+    def confirm(self, pairs: DataFrame, texts: DataFrame | None = None) -> None:
+        """Checks candidate pairs ``a``, ``b`` with set sizes ``size_a``, ``size_b`` on their texts.
+
+        ``texts`` may be a shorter table than all texts, if it has those of the pairs.
+        """
+        texts = self._texts if texts is None else texts
         # Sets of too different sizes can't reach the similarity.
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self._percent
         pairs = stored(pairs.where(fits).select("a", "b").distinct(), "pairs")
-        left = self._texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        right = self._texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+        left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+        right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         found = (
             pairs.join(left, "a").join(right, "b").where(self._similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
         )

@@ -3,9 +3,9 @@
 All shingles have one order, rare ones first. Two sets can only reach the
 similarity if they share a shingle among the first few of each, their prefixes.
 Sets of one size with the same prefix make one group, so a group enters the
-join once however many sets it has. Groups that share a prefix shingle and fit
-in size are paired; only then are groups expanded, and their members verified
-on their full sets.
+join once however many sets it has. Groups that share a prefix shingle, and fit
+by size and by its place in both, are paired. Only then are groups expanded,
+and their members verified on their full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -23,7 +23,6 @@ from tallyhouse.llm.common import read_corpus, stored, utf8_rows
 from tallyhouse.llm.near_duplicates import (
     Links,
     distinct_sets,
-    paired,
     pairs_by_difference,
     shingles,
     texts_of,
@@ -33,6 +32,8 @@ from tallyhouse.llm.near_duplicates import (
 # Shingles are counted in this many counters, whatever the size of the corpus (4 MB in all).
 COUNTER_BITS = 20
 _SLICES = 256
+# Sets in a list whose pairs are gone through one by one.
+SHORT_LIST = 200
 _PREFIXED = StructType(
     [
         StructField("n_shingles", LongType()),
@@ -111,45 +112,73 @@ def _prefixer(size: int, percent: int, shared_counts):
     return prefixed
 
 
-def _link_sets(sets: DataFrame, texts_from: DataFrame, size: int, percent: int) -> DataFrame:
+def _fits(percent: int, one: str, other: str) -> Column:
+    """Whether two sets that first meet at these places can still share enough: nothing before is common."""
+    needed = percent * (F.col(f"size_{one}") + F.col(f"size_{other}"))
+    left = F.least(*[F.col(f"size_{side}") - F.col(f"place_{side}") for side in (one, other)])
+    return (100 + percent) * left >= needed
+
+
+def _side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.select("element", *[F.col(c).alias(f"{c}_{side}") for c in entries.columns if c != "element"])
+
+
+def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Classes of the distinct shingle sets that have at least one link."""
     # A group is named after its smallest set.
-    grouped = sets.groupBy("size", "prefix_digest").agg(F.min("node").alias("group"), F.count("*").alias("members"))
-    grouped = stored(grouped, "groups")
-    members = sets.select("node", "size", "prefix_digest").join(grouped.drop("members"), ["size", "prefix_digest"])
+    alike = ["size", "prefix_digest"]
+    grouped = stored(sets.groupBy(alike).agg(F.min("node").alias("group"), F.count("*").alias("members")), "groups")
     heads = sets.join(grouped.select(F.col("group").alias("node"), "members"), "node")
     entries = heads.select(F.col("node").alias("group"), "size", "members", F.posexplode("prefix").alias("place", "element"))
 
     # In each list of groups with one prefix shingle, the group that has the fewest rarer ones leads.
     leaders = entries.groupBy("element").agg(
-        F.sum("members").alias("sets"), F.min(F.struct("place", F.col("group").alias("node"), "size")).alias("leader")
+        F.sum("members").alias("sets"), F.min(F.struct("place", "group", "size")).alias("leader")
     )
-    leaders = stored(leaders.where("sets > 1").select("element", "leader"), "leaders")
-    listed = stored(entries.drop("place", "members").join(leaders, "element"), "listed")
-    met = listed.select("group").distinct()
-    members = stored(members.join(stored(met, "met"), "group", "left_semi").select("group", "node", "size"), "members")
-    texts = texts_of(texts_from, members)
+    listed = stored(entries.join(stored(leaders.where("sets > 1"), "leaders"), "element"), "listed")
+    # Only groups of several sets need their members listed; any other group is its own only member.
+    several = grouped.where("members > 1").drop("members")
+    inner = stored(sets.select("node", *alike).join(several, alike).select("group", "node", "size"), "members")
     links = Links(texts, size, percent)
 
-    # Members meet the head of their group, and groups the leaders of their lists.
-    own = members.where("node <> group").select(
-        F.col("node").alias("a"), F.col("group").alias("b"), F.col("size").alias("size_a"), F.col("size").alias("size_b")
+    def confirm(pairs: DataFrame) -> None:
+        pairs = stored(pairs.distinct(), "candidates")
+        links.confirm(pairs, texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+
+    # Groups meet the leaders of their lists, and members the head of their group.
+    led = listed.select(
+        F.col("group").alias("a"),
+        F.col("size").alias("size_a"),
+        F.col("place").alias("place_a"),
+        F.col("leader.group").alias("b"),
+        F.col("leader.size").alias("size_b"),
+        F.col("leader.place").alias("place_b"),
     )
-    leading = listed.where("group <> leader.node").withColumnRenamed("group", "node")
-    links.confirm(own.unionAll(paired(leading, "leader")))
-
-    # Lists that still hold several classes are expanded: whatever could yet join two of them is verified.
-    expanded = listed.select("element", "group").join(members, "group")
-    expanded = stored(links.with_classes(expanded, "node", "class").select("element", "node", "size", "class"), "expanded")
-    per_class = expanded.groupBy("element", "class").agg(F.count("*").alias("members"))
-    mixed = (
-        per_class.groupBy("element")
-        .agg(F.count("*").alias("classes"), F.max(F.struct("members", "class")).alias("largest"))
-        .where("classes > 1")
-        .select("element", F.col("largest.class").alias("pivot"))
+    led = led.where((F.col("a") != F.col("b")) & _fits(percent, "a", "b")).select("a", "b", "size_a", "size_b")
+    own = inner.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"), "size", F.col("size").alias("size_b"))
+    confirm(led.unionAll(own))
+
+    # Lists that still hold several classes are expanded to all their sets.
+    members = inner.select("group", "node").unionAll(grouped.where("members = 1").select("group", F.col("group").alias("node")))
+    expanded = listed.select("element", "group", "size", "place", "sets").join(members, "group")
+    expanded = stored(links.with_classes(expanded, "node", "class").drop("_class", "group"), "expanded")
+    per_class = expanded.groupBy("element", "sets", "class").agg(F.count("*").alias("members"))
+    mixed = per_class.groupBy("element", "sets").agg(
+        F.count("*").alias("classes"), F.max(F.struct("members", "class")).alias("largest")
     )
-    around = expanded.join(stored(mixed, "mixed"), "element").select("pivot", "node", "size", "class").distinct()
-    links.confirm(pairs_by_difference(around, texts, size, percent))
+    mixed = stored(mixed.where("classes > 1").select("element", F.col("largest.class").alias("pivot")), "mixed")
+    around = stored(expanded.join(mixed, "element"), "around")
+
+    # In a short list, sets of different classes are paired where they fit.
+    short = around.where(F.col("sets") <= SHORT_LIST).select("element", "node", "size", "place", "class")
+    pairs = _side(short, "a").join(_side(short, "b"), "element")
+    pairs = pairs.where((F.col("node_a") < F.col("node_b")) & (F.col("class_a") != F.col("class_b")) & _fits(percent, "a", "b"))
+    confirm(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b"))
+
+    # In a long one, that could be the square of its length, so sets are paired by what sets them apart.
+    long = stored(around.where(F.col("sets") > SHORT_LIST).select("pivot", "node", "size", "class").distinct(), "long")
+    near = texts_of(texts, long.select(F.explode(F.array("node", "pivot")).alias("node")))
+    links.confirm(pairs_by_difference(long, near, size, percent), near)
     return links.classes
 
 
