@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def drop_scratch(spark: SparkSession, in_use: DataFrame) -> None:
-    """Removes the scratch tables that this process wrote, but for those that ``in_use`` reads.
+@contextmanager
+def scratch_tables(made: list[str]) -> Iterator[None]:
+    """Adds to ``made`` the scratch tables that are written inside the block."""
+    before = set(_scratch)
+    yield
+    made.extend(path for path in _scratch if path not in before)
 
-    Other DataFrames that still read a scratch table must have been stored before.
-    """
-    files = in_use.inputFiles() if _scratch else []
-    # The last part of a scratch path is unique, however a store spells the rest of it.
-    read = {part for file in files for part in file.rsplit("/", 3)}
+
+def drop_scratch(spark: SparkSession, tables: list[str], in_use: DataFrame) -> None:
+    """Removes those scratch ``tables`` that this process wrote and that ``in_use`` doesn't read."""
+    gone = [path for path in dict.fromkeys(tables) if path in _scratch]
+    # The last folder of a scratch path is unique, however a store spells the rest of it.
+    read = {part for file in (in_use.inputFiles() if gone else []) for part in file.split("/")}
     settings = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in [path for path in _scratch if path.rsplit("/", 1)[-1] not in read]:
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(settings).delete(place, True)
-        _scratch.remove(path)
+    for path in gone:
+        if path.rsplit("/", 1)[-1] not in read:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(settings).delete(place, True)
+            _scratch.remove(path)
 
 
 def spread_join(many: DataFrame, few: DataFrame, key: str, by: str, how: str = "inner", ways: int = 8) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, LongType, StructField, StructType
@@ -30,6 +31,8 @@ LEAST_RANGE = 64
 # Vectors one task compares at a time.
 CHUNK_ROWS = 100_000
 QUERY_ROWS = 128
+# Far above the rounding of a product of matrices, far below any difference that matters.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -116,24 +119,41 @@ def _placer(curves: Curves, number: str):
     return placed
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Cosine of each row of ``left`` with the same row of ``right``, in double precision."""
+    return np.einsum("nd,nd->n", left, right) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+
+
 def _best_in_chunk(keep: int, number: str):
-    """Ranks on the original numbers in double precision: near copies differ by less than any rounding."""
+    """The ``keep`` vectors nearest to each query, with ties in order of id.
+
+    A product of matrices finds them up to rounding; all that could be among
+    them are then scored one by one on the original numbers.
+    """
 
     def best(table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(table["numbers"].to_pylist()), dtype=number).reshape(len(table), -1).astype(np.float64)
         units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
         asks = table["asks"].to_numpy()
-        nodes = table["node"].to_numpy()
-        others, asking = units[~asks], -units[asks]
-        found, near, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float64)]
+        ids = pc.rank(table["first_id"].combine_chunks(), tiebreaker="min").to_numpy()[~asks].astype(np.int64)
+        others = rows[~asks]
         count = min(keep, len(others))
-        for first in range(0, len(asking) if count else 0, QUERY_ROWS):
-            distances = asking[first : first + QUERY_ROWS] @ others.T
-            top = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            found.append(np.repeat(nodes[asks][first : first + QUERY_ROWS], count))
-            near.append(nodes[~asks][top].ravel())
-            scores.append(-np.take_along_axis(distances, top, axis=1).ravel())
-        return pa.table({"query": np.concatenate(found), "node": np.concatenate(near), "score": np.concatenate(scores)})
+        asked, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float64)]
+        for first in range(0, int(asks.sum()) if count else 0, QUERY_ROWS):
+            queries = np.flatnonzero(asks)[first : first + QUERY_ROWS]
+            near = units[queries] @ units[~asks].T
+            least = np.partition(near, len(others) - count, axis=1)[:, len(others) - count]
+            for query, row, bound in zip(queries, near, least - ROUNDING):
+                close = np.flatnonzero(row >= bound)
+                exact = _cosines(np.broadcast_to(rows[query], (len(close), rows.shape[1])), others[close])
+                top = np.lexsort((ids[close], -exact))[:count]
+                asked.append(np.full(len(top), query))
+                found.append(close[top])
+                scores.append(exact[top])
+        listed = table.select(["node", "first_id"])
+        near = listed.filter(pa.array(~asks)).take(pa.array(np.concatenate(found)))
+        query = listed["node"].take(pa.array(np.concatenate(asked)))
+        return near.add_column(0, "query", query).append_column("score", pa.array(np.concatenate(scores)))
 
     return best
 
@@ -141,8 +161,7 @@ def _best_in_chunk(keep: int, number: str):
 @F.arrow_udf(DoubleType())
 def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
     """Cosine of two vectors in double precision."""
-    a, b = _matrix(left), _matrix(right)
-    return pa.array(np.einsum("nd,nd->n", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)))
+    return pa.array(_cosines(_matrix(left), _matrix(right)))
 
 
 def _usable(vector: Column) -> Column:
@@ -186,8 +205,8 @@ def nearest_neighbours(
     units = _matrix(sample)
     fitted = fit_curves(units / np.linalg.norm(units, axis=1, keepdims=True), curves)
     number = "<f4" if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else "<f8"
-    placed = stored(nodes.select("node", "asks", _placer(fitted, number)(F.col("vector"), F.xxhash64("vector")).alias("placed")), "placed")
-    placed = placed.select("node", "asks", "placed.*")
+    placed = stored(nodes.select("node", "asks", F.get("ids", F.lit(0)).alias("first_id"), _placer(fitted, number)(F.col("vector"), F.xxhash64("vector")).alias("placed")), "placed")
+    placed = placed.select("node", "asks", "first_id", "placed.*")
 
     # A small table has fewer ranges, so that each holds enough neighbours.
     count = placed.count()
@@ -200,10 +219,10 @@ def nearest_neighbours(
     def range_of(place: Column) -> Column:
         return F.size(F.filter(F.get(bounds, F.col("curve")), lambda cut: cut < place))
 
-    spread = placed.select("node", "asks", "numbers", F.posexplode("places").alias("curve", "place"))
+    spread = placed.select("node", "asks", "first_id", "numbers", F.posexplode("places").alias("curve", "place"))
     spread = spread.withColumn("range", range_of(F.col("place")))
     others = spread.select(
-        "node", F.lit(False).alias("asks"), "numbers", "curve", "range", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
+        "node", F.lit(False).alias("asks"), "first_id", "numbers", "curve", "range", F.pmod(F.xxhash64("node"), F.lit(chunks)).alias("chunk")
     )
     # A cell that holds many near copies can span more ranges than the three around the query.
     ties = F.lit((1 << TIE_BITS) - 1)
@@ -215,16 +234,17 @@ def nearest_neighbours(
         .withColumn("range", F.explode(F.sequence(lowest, highest)))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
     )
-    # The query itself and k others would do; the rest covers scores that differ in the last bit only.
-    keep = 2 * (k + 1)
+    # The query's own vector and k + 1 others, in order of score and smallest id, hold all its answers.
+    keep = k + 2
+    id_type = placed.schema["first_id"].dataType.simpleString()
     found = (
         others.unionByName(asking.drop("place"))
         .groupBy("curve", "range", "chunk")
-        .applyInArrow(_best_in_chunk(keep, number), "query long, node long, score double")
-        .groupBy("query", "node")
+        .applyInArrow(_best_in_chunk(keep, number), f"query long, node long, first_id {id_type}, score double")
+        .groupBy("query", "node", "first_id")
         .agg(F.max("score").alias("score"))
     )
-    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
     found = found.withColumn("_best", best).where(F.col("_best") <= keep).select("query", "node")
     near = nodes.select("node", F.col("vector").alias("near"), "ids")
     own = nodes.select(F.col("node").alias("query"), "vector")

@@ -146,6 +146,8 @@ class Best:
 
 def search(postings: Postings, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, best: Best) -> None:
     """Adds a block's best documents for one query to ``best``."""
+    if not len(terms):
+        return
     starts, ends = np.array([0]), np.array([postings.documents])
     bounds = np.array([np.iinfo(np.int64).max])
     together = OPENED_TOGETHER

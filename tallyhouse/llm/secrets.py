@@ -81,10 +81,10 @@ def train_models(samples: DataFrame, token_col: str = "token", label_col: str =
     ratio is 0. The table has 94 x 94 numbers, whatever the input.
     """
     size = LETTERS * LETTERS
-    starts = F.sequence(F.lit(1), F.char_length(token_col) - 1)
+    coded = samples.where(F.char_length(token_col) > 1).select(label_col, _codes(F.col(token_col)).alias("codes"))
+    second = F.slice("codes", F.lit(2), F.size("codes") - 1)
     pairs = (
-        samples.where(F.char_length(token_col) > 1)
-        .select(label_col, F.explode(F.transform(starts, lambda i: _pair(F.col(token_col), i))).alias("pair"))
+        coded.select(label_col, F.explode(F.zip_with("codes", second, _pair)).alias("pair"))
         .where((F.col("pair") >= 0) & F.col(label_col).isNotNull())
         .groupBy("pair")
         .agg(F.count_if(F.col(label_col)).alias("random"), F.count_if(~F.col(label_col)).alias("plain"))
@@ -102,22 +102,27 @@ def train_models(samples: DataFrame, token_col: str = "token", label_col: str =
     return [row["ratio"] for row in table]
 
 
-def _pair(token: Column, at: Column) -> Column:
-    """Number of the character pair at ``at``; -1 if either is outside the alphabet."""
-    first = F.ascii(F.substr(token, at, F.lit(1))) - FIRST
-    second = F.ascii(F.substr(token, at + 1, F.lit(1))) - FIRST
+def _pair(first: Column, second: Column) -> Column:
+    """Number of a pair of character codes; -1 if either is outside the alphabet."""
     inside = first.between(0, LETTERS - 1) & second.between(0, LETTERS - 1)
     return F.when(inside, first * LETTERS + second).otherwise(-1)
 
 
+def _codes(token: Column) -> Column:
+    """The place of each character in the alphabet; the text is taken apart once, however long it is."""
+    return F.transform(F.split(token, ""), lambda letter: F.ascii(letter) - FIRST)
+
+
 def randomness(token: Column, models: list[float]) -> Column:
     """How much better the model of random strings explains ``token``, in nats."""
     table = F.lit(models)
-    return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.char_length(token) - 1, F.lit(1))),
-        F.lit(0.0),
-        lambda total, i: total + F.coalesce(F.get(table, _pair(token, i)), F.lit(0.0)),
-    )
+
+    def step(seen: Column, code: Column) -> Column:
+        ratio = F.coalesce(F.get(table, _pair(seen["last"], code)), F.lit(0.0))
+        return F.struct(code.alias("last"), (seen["total"] + ratio).alias("total"))
+
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(_codes(token), start, step, lambda seen: seen["total"])
 
 
 def _outside(span: Column, known: Column) -> Column:
@@ -163,8 +168,15 @@ def _at_least(values: Column, least: int) -> Column:
     return F.filter(values, lambda value: F.char_length(value) >= least)
 
 
+def random_strings(spark: SparkSession, count: int = 5_000) -> DataFrame:
+    """Made-up keys of 20 to 43 letters and digits, the same ones each time, labelled as random."""
+    digest = F.base64(F.unhex(F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")).cast("binary"), 256)))
+    token = F.substr(F.translate(digest, "+/=", "xY"), F.lit(1), (F.col("id") % 24 + 20).cast("int"))
+    return spark.range(count).select(token.alias("token"), F.lit(True).alias("is_random"))
+
+
 def labelled_tokens(docs: DataFrame, text_col: str = "text", documents: int = 20_000) -> DataFrame:
-    """Training samples taken from the texts themselves: pattern matches against other long words.
+    """Training samples: pattern matches in the texts and made-up keys against other long words of the texts.
 
     About ``documents`` documents, chosen by a hash of their text, are enough
     for the few thousand counts of the models; scanning then covers all.
@@ -182,7 +194,7 @@ def labelled_tokens(docs: DataFrame, text_col: str = "text", documents: int = 20
     plain = F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))
     return picked.select(F.explode(F.concat(*secrets)).alias("token"), F.lit(True).alias("is_random")).unionAll(
         picked.select(F.explode(plain).alias("token"), F.lit(False).alias("is_random"))
-    )
+    ).unionAll(random_strings(docs.sparkSession))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
