@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas as S
 from tallyhouse.plans import analytics as A
+from tallyhouse.plans import customers as C
+from tallyhouse.plans import monthly_sales, quarantine
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import warehouse as W
@@ -72,6 +74,16 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.build_star_schema(spark, source_dir)
 
 
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the star schema from all loadable rows and sets the others aside; returns row counts by outcome."""
+    return quarantine.load_with_quarantine(spark, source_dir)
+
+
+def publish_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes one wide sales table, stored by sale month, and returns it."""
+    return monthly_sales.publish_sales_by_month(spark, source_dir)
+
+
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the nine business reports over the last published schema and stores each; returns row counts."""
     return W.run_business_reports(spark, source_dir)
@@ -181,6 +193,16 @@ def time_between_sales(spark: SparkSession, source_dir: str, published: bool = F
 # ----------------------------------------------------------------- further reports
 
 
+def products_bought_by_same_customers(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """For each product, the ten products that share its customers most, for cross-selling."""
+    return C.products_bought_by_same_customers(_star(spark, source_dir, published))
+
+
+def score_customers(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """Every customer's grade from 1 to 5 for how recently, how often and how much they bought."""
+    return C.score_customers(_star(spark, source_dir, published))
+
+
 def stores_by_continent(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Stores per continent exactly as written, so spelling errors stand out."""
     return A.stores_by_continent(_star(spark, source_dir, published))

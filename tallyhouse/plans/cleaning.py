@@ -11,6 +11,8 @@ Each table has three parts:
   unreadable value it meets. Each conversion runs once per value, and a bad
   value fails the job in the same pass over the data.
 
+``carry`` names further columns that pass through cleaning unchanged.
+
 Cleaning is row-local: it never shuffles, except for the products' mean
 weight, a one-row scalar subquery.
 """
@@ -18,6 +20,7 @@ weight, a one-row scalar subquery.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +97,7 @@ def user_conversions() -> list[Conversion]:
     ]
 
 
-def clean_users(raw: DataFrame, countries=S.USER_COUNTRIES) -> DataFrame:
+def clean_users(raw: DataFrame, countries=S.USER_COUNTRIES, carry: Sequence[str] = ()) -> DataFrame:
     """Customers of the three served countries, with canonical UUIDs and real dates."""
     kept, conv = _convert(keep_users(raw, countries), user_conversions())
     return kept.select(
@@ -109,6 +112,7 @@ def clean_users(raw: DataFrame, countries=S.USER_COUNTRIES) -> DataFrame:
         "country_code",
         "phone_number",
         conv["join_date"].alias("join_date"),
+        *carry,
     )
 
 
@@ -135,7 +139,7 @@ def card_conversions() -> list[Conversion]:
     ]
 
 
-def clean_cards(raw: DataFrame, providers=S.CARD_PROVIDERS) -> DataFrame:
+def clean_cards(raw: DataFrame, providers=S.CARD_PROVIDERS, carry: Sequence[str] = ()) -> DataFrame:
     """Card rows of known providers; numbers lose stray '?' and leading zeros."""
     kept, conv = _convert(keep_cards(raw, providers), card_conversions())
     return kept.select(
@@ -143,6 +147,7 @@ def clean_cards(raw: DataFrame, providers=S.CARD_PROVIDERS) -> DataFrame:
         "expiry_date",
         "card_provider",
         conv["date_payment_confirmed"].alias("date_payment_confirmed"),
+        *carry,
     )
 
 
@@ -171,7 +176,7 @@ def store_conversions(typos=STAFF_TYPOS) -> list[Conversion]:
     ]
 
 
-def clean_stores(raw: DataFrame, store_types=S.STORE_TYPES, typos=STAFF_TYPOS) -> DataFrame:
+def clean_stores(raw: DataFrame, store_types=S.STORE_TYPES, typos=STAFF_TYPOS, carry: Sequence[str] = ()) -> DataFrame:
     """Stores of known types, 'N/A' as NULL, typed numbers and dates, and the sales channel."""
     kept, conv = _convert(keep_stores(raw, store_types), store_conversions(typos))
     store_type = _store_text("store_type")
@@ -187,6 +192,7 @@ def clean_stores(raw: DataFrame, store_types=S.STORE_TYPES, typos=STAFF_TYPOS) -
         _store_text("country_code").alias("country_code"),
         _store_text("continent").alias("continent"),
         sales_channel(store_type).alias("location"),
+        *carry,
     )
 
 
@@ -228,32 +234,44 @@ def product_conversions() -> list[Conversion]:
     ]
 
 
-def clean_products(raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_AVAILABILITY) -> DataFrame:
-    """Available and removed products, prices in pounds and weights in kilograms.
-
-    A weight that cannot be read takes the mean of the readable weights of
-    the kept rows; that mean is a one-row scalar subquery, so no join.
-    """
+def clean_products_unfilled(
+    raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_AVAILABILITY, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Available and removed products, with NULL for a weight that cannot be read."""
     kept, conv = _convert(keep_products(raw, availability), product_conversions())
     kept = kept.withColumn("_weight_kg", weight_kg(F.col("weight"), factors))
-    # Summed as a decimal, so the mean doesn't depend on the order of the rows.
-    mean_weight = kept.agg(F.avg(F.col("_weight_kg").cast("decimal(28,12)")).cast("double")).scalar()
-    kept = kept.withColumn("_weight_kg", F.coalesce(F.col("_weight_kg"), mean_weight))
-    filled = F.col("_weight_kg")
     return kept.select(
         F.upper("product_code").alias("product_code"),
         "product_name",
         conv["product_price"].alias("product_price_sterling"),
-        filled.alias("weight_kg"),
+        F.col("_weight_kg").alias("weight_kg"),
         "category",
         "ean",
         conv["date_added"].alias("date_added"),
         F.lower("uuid").alias("uuid"),
         (repaired_availability(F.col("removed")) == F.lit("Still_available")).alias("still_available"),
-        weight_class(filled).alias("weight_class"),
+        weight_class(F.col("_weight_kg")).alias("weight_class"),
+        *carry,
     )
 
 
+def fill_weights(products: DataFrame) -> DataFrame:
+    """Gives products without a weight the mean of the others; the mean is a one-row scalar subquery, so no join."""
+    # Summed as a decimal, so the mean doesn't depend on the order of the rows.
+    mean_weight = products.agg(F.avg(F.col("weight_kg").cast("decimal(28,12)")).cast("double")).scalar()
+    filled = products.withColumn("weight_kg", F.coalesce("weight_kg", mean_weight))
+    return filled.withColumn("weight_class", weight_class(F.col("weight_kg")))
+
+
+def clean_products(raw: DataFrame, factors=KILO_FACTORS, availability=S.PRODUCT_AVAILABILITY) -> DataFrame:
+    """Available and removed products, prices in pounds and weights in kilograms.
+
+    A weight that cannot be read takes the mean of the readable weights of the
+    kept rows.
+    """
+    return fill_weights(clean_products_unfilled(raw, factors, availability))
+
+
 # ----------------------------------------------------------------- orders
 
 
@@ -271,7 +289,7 @@ def order_conversions() -> list[Conversion]:
     ]
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The sales fact: every row kept, keys normalised to match the dimensions."""
     kept, conv = _convert(raw, order_conversions())
     return kept.select(
@@ -281,6 +299,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         "store_code",
         F.upper("product_code").alias("product_code"),
         conv["product_quantity"].alias("product_quantity"),
+        *carry,
     )
 
 
@@ -322,7 +341,7 @@ def date_conversions() -> list[Conversion]:
     ]
 
 
-def clean_dates(raw: DataFrame, periods=S.TIME_PERIODS) -> DataFrame:
+def clean_dates(raw: DataFrame, periods=S.TIME_PERIODS, carry: Sequence[str] = ()) -> DataFrame:
     """Sale times of real rows, with unpadded date parts and full wall-clock timestamps."""
     kept, conv = _convert(keep_dates(raw, periods), date_conversions())
     sale_day = conv["purchase_date"].cast("timestamp_ntz")
@@ -336,6 +355,7 @@ def clean_dates(raw: DataFrame, periods=S.TIME_PERIODS) -> DataFrame:
         "time_period",
         sale_day.alias("purchase_date"),
         F.timestamp_add("MICROSECOND", since_midnight, sale_day).alias("purchase_datetime"),
+        *carry,
     )
 
 

@@ -38,7 +38,7 @@ from tallyhouse.sources.sinks import (
 WAREHOUSE_FORMAT = 1
 
 
-def _root(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
+def warehouse_root(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
     return f"{(warehouse or warehouse_dir(spark, source_dir)).rstrip('/')}/v{WAREHOUSE_FORMAT}"
 
 
@@ -70,7 +70,7 @@ def load_table(
     Unreadable values in kept rows fail the write, so nothing is published.
     """
     apply_job_settings(spark)
-    root = f"{_root(spark, source_dir, warehouse)}/tables/{table}"
+    root = f"{warehouse_root(spark, source_dir, warehouse)}/tables/{table}"
     star = Star.from_raw(spark, source_dir, None if raw is None else {S.SOURCE_OF[table]: raw})
     cleaned = require_declared_schema(table, star.table(table))
     _, written = write_and_publish(spark, root, {table: cleaned})
@@ -78,7 +78,7 @@ def load_table(
 
 
 def star_root(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> str:
-    return f"{_root(spark, source_dir, warehouse)}/star"
+    return f"{warehouse_root(spark, source_dir, warehouse)}/star"
 
 
 def build_star_schema(
@@ -132,7 +132,7 @@ def run_business_reports(spark: SparkSession, source_dir: str, warehouse: str |
     run = new_version()
     written = {}
     for name, report in BUSINESS_REPORTS.items():
-        path = f"{_root(spark, source_dir, warehouse)}/reports/{version}/{run}/{name}"
+        path = f"{warehouse_root(spark, source_dir, warehouse)}/reports/{version}/{run}/{name}"
         write_table(report(star), path)
         written[name] = spark.read.parquet(path)
     return table_row_counts(spark, written, "report_name")

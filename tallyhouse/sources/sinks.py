@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +47,15 @@ def version_path(root: str, version: str, table: str) -> str:
     return f"{root.rstrip('/')}/versions/{version}/{table}"
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as Parquet at ``path``, replacing whatever an interrupted attempt left there."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, stored_by: Sequence[str] = ()) -> None:
+    """Writes ``df`` as Parquet at ``path``, replacing whatever an interrupted attempt left there.
+
+    ``stored_by`` names columns whose values get folders of their own. Rows of
+    one folder are brought together first, large ones in several files.
+    """
+    if stored_by:
+        df = df.hint("rebalance", *stored_by)
+    df.write.mode("overwrite").partitionBy(*stored_by).parquet(path)
 
 
 def publish(spark: SparkSession, root: str, version: str, tables: list[str]) -> None:
@@ -81,6 +87,7 @@ def write_and_publish(
     root: str,
     frames: Mapping[str, DataFrame],
     check=None,
+    stored_by: Sequence[str] = (),
 ) -> tuple[str, dict[str, DataFrame]]:
     """Writes all ``frames`` as one new version, runs ``check`` on the written tables, then publishes.
 
@@ -89,7 +96,7 @@ def write_and_publish(
     """
     version = new_version()
     for name, df in frames.items():
-        write_table(df, version_path(root, version, name))
+        write_table(df, version_path(root, version, name), stored_by)
     written = read_version(spark, root, version, list(frames))
     if check is not None:
         check(written)
