@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas as S
 from tallyhouse.plans import analytics as A
 from tallyhouse.plans import customers as C
-from tallyhouse.plans import monthly_sales, quarantine
+from tallyhouse.plans import forecast, monthly_sales, quarantine
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import warehouse as W
 from tallyhouse.plans.star import Star
 from tallyhouse.streaming import jobs as streams
 from tallyhouse.session import apply_job_settings
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, table_path
 
 
 def _star(spark: SparkSession, source_dir: str, published: bool) -> Star:
@@ -31,6 +31,12 @@ def _star(spark: SparkSession, source_dir: str, published: bool) -> Star:
     return Star.from_raw(spark, source_dir)
 
 
+def _as_stored(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw tables with the columns and types that their files have."""
+    apply_job_settings(spark)
+    return {name: spark.read.parquet(table_path(source_dir, name)) for name in S.RAW_TABLES}
+
+
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     apply_job_settings(spark)
     return {name: read_table(spark, source_dir, name) for name in S.RAW_TABLES}
@@ -104,7 +110,7 @@ def column_length_violations(spark: SparkSession, source_dir: str, published: bo
 
 def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw column's type and longest value, used to size the warehouse schema."""
-    return Q.profile_raw_columns(_raw(spark, source_dir))
+    return Q.profile_raw_columns(_as_stored(spark, source_dir))
 
 
 def cleaning_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +125,7 @@ def unparseable_values_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows that occur more than once in each raw table."""
-    return Q.raw_duplicate_rows(_raw(spark, source_dir))
+    return Q.raw_duplicate_rows(_as_stored(spark, source_dir))
 
 
 def weight_unit_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,6 +199,11 @@ def time_between_sales(spark: SparkSession, source_dir: str, published: bool = F
 # ----------------------------------------------------------------- further reports
 
 
+def forecast_units_by_category(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """Units per product category and month: the last twelve months with a test forecast, and the next twelve."""
+    return forecast.forecast_units_by_category(_star(spark, source_dir, published))
+
+
 def products_bought_by_same_customers(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """For each product, the ten products that share its customers most, for cross-selling."""
     return C.products_bought_by_same_customers(_star(spark, source_dir, published))

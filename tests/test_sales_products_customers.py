@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
 from tallyhouse.operators.grades import with_grade
-from tallyhouse.plans import customers, monthly_sales, price_history
+from tallyhouse.plans import customers, forecast, monthly_sales, price_history
 from tallyhouse.plans.quality import validate_star_schema
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.plans.star import Star
@@ -124,3 +124,26 @@ def test_latest_version_replaces_the_last_one(spark, odd, scratch):
         rows = monthly_sales.publish_sales_by_month(spark, odd, scratch).count()
     root = f"{monthly_sales.warehouse_root(spark, odd, scratch)}/tables/{monthly_sales.TABLE}"
     assert read_version(spark, root, latest_version(spark, root), [monthly_sales.TABLE]).popitem()[1].count() == rows
+
+
+def test_forecast_beats_last_year_and_ignores_the_months_it_is_tested_on(spark, data_root):
+    star = Star.from_raw(spark, f"{data_root}/sf0.1")
+    found = {(r[0], r[1]): (r[2], r[3]) for r in forecast.forecast_units_by_category(star).collect()}
+    months = sorted({month for _, month in found})
+    tested, coming = months[:12], months[12:]
+    assert len(months) == 24 and len(found) == 24 * len({category for category, _ in found})
+    assert all(found[key][0] is None for key in found if key[1] in coming)
+    assert all(guess >= 0 for _, guess in found.values())
+    sold = {(r[0], r[1]): r[2] for r in forecast.monthly_units(star).collect()}
+    place = lambda month: month.year * 12 + month.month - 1
+    errors = [
+        (abs(guess - units), abs(sold.get((category, place(month) - 12), 0) - units))
+        for (category, month), (units, guess) in found.items()
+        if month in tested
+    ]
+    assert sum(own for own, _ in errors) <= sum(last_year for _, last_year in errors)
+    changed = star.orders.join(star.dates.where(F.col("purchase_date") >= tested[0]).select("date_uuid", "time_period"), "date_uuid", "left")
+    more = F.when(F.col("time_period").isNotNull(), F.lit(99).cast("short")).otherwise(F.col("product_quantity"))
+    later = star.replace(orders=changed.withColumn("product_quantity", more).drop("time_period"))
+    again = {(r[0], r[1]): r[3] for r in forecast.forecast_units_by_category(later).collect()}
+    assert all(again[key] == found[key][1] for key in found if key[1] in tested)
