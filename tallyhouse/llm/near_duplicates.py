@@ -167,17 +167,17 @@ class Links:
         self.classes = stored(connected_components(self._links), "classes")
 
 
-def texts_of(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts of the sets among ``members``, stored once; the short list of them is stored first.
+def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of ``members``, stored once; the short list of them is stored first.
 
     Spark then sees how small that list is before it plans the join, and moves
     no texts where the list can be sent to them instead.
     """
     wanted = stored(members.select("node").distinct(), "wanted")
-    return stored(sets.select("node", "text").join(wanted, "node", "left_semi"), "texts")
+    return stored(texts.select("node", "text").join(wanted, "node", "left_semi"), "texts")
 
 
-def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Classes of the distinct shingle sets that have at least one link."""
     banded = sets.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     # One leader per bucket by number, and one by a hash that differs from bucket to bucket.
@@ -194,7 +194,7 @@ def _link_sets(sets: DataFrame, size: int, percent: int) -> DataFrame:
     )
     buckets = stored(banded.join(leaders, "band"), "buckets")
     # Most sets are alone in all their buckets. Comparisons read the texts of the others, stored once.
-    texts = texts_of(sets, buckets)
+    texts = texts_of(texts, buckets)
     links = Links(texts, size, percent)
 
     # First every set against the smallest leader of all its buckets.
@@ -360,7 +360,8 @@ def near_duplicates(
     filled = sketched.where("n_shingles > 0")
     nodes = distinct_sets(filled)
     sets = filled.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    return with_groups(sketched, nodes, _link_sets(sets, shingle_words, percent))
+    texts = filled.withColumnRenamed("row", "node")
+    return with_groups(sketched, nodes, _link_sets(sets, texts, shingle_words, percent))
 
 
 def distinct_sets(filled: DataFrame) -> DataFrame:

@@ -209,7 +209,8 @@ def similar_documents(
     nodes = distinct_sets(filled)
     sets = filled.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
     narrow = stored(sets.select("node", "size", "prefix", "prefix_digest"), "sets")
-    return with_groups(prefixed, nodes, _link_sets(narrow, sets, shingle_words, percent))
+    texts = filled.withColumnRenamed("row", "node")
+    return with_groups(prefixed, nodes, _link_sets(narrow, texts, shingle_words, percent))
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
