@@ -33,6 +33,8 @@ QTY_ROWS = "qty_rows"
 REVENUE = "revenue"
 FACT_MEASURES = (ORDER_ROWS, UNITS, QTY_ROWS)
 _COPIES = "_copies"
+# Tasks that share the sales of one product when they are priced.
+SPREAD = 8
 
 
 def summarize_fact(fact: DataFrame, keys: Sequence[str], quantity: str = "product_quantity") -> DataFrame:
@@ -75,6 +77,30 @@ def add_revenue(
     )
 
 
+def summarize_revenue(fact: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fact rows with a known product per ``keys``: the fact's measures and the exact revenue.
+
+    Sales are priced row by row, so they are shuffled by ``keys`` alone. Repeated
+    products add up to one row before, which gives what the join with each of
+    them would. Where products are too many to broadcast, the sales of one
+    product are dealt over several tasks by the partition they were read in.
+    """
+    spread = F.explode(F.array(*[F.lit(i) for i in range(SPREAD)]))
+    prices = (
+        products.select("product_code", exact_price(F.col("product_price_sterling")).alias("_price"), spread.alias("_spread"))
+        .groupBy("product_code", "_spread")
+        .agg(F.count(F.lit(1)).alias(_COPIES), F.sum("_price").alias("_price"))
+    )
+    priced = fact.withColumn("_spread", F.spark_partition_id() % SPREAD).join(prices, ["product_code", "_spread"])
+    quantity = F.col("product_quantity")
+    return priced.groupBy(*keys).agg(
+        F.sum(_COPIES).alias(ORDER_ROWS),
+        F.sum(quantity * F.col(_COPIES)).alias(UNITS),
+        F.sum(F.when(quantity.isNotNull(), F.col(_COPIES)).otherwise(0)).alias(QTY_ROWS),
+        F.sum(F.col("_price") * quantity).alias(REVENUE),
+    )
+
+
 def total_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = (ORDER_ROWS, UNITS, QTY_ROWS, REVENUE)) -> DataFrame:
     """Sums the given measures per ``keys``."""
     present = [m for m in measures if m in df.columns]

@@ -23,6 +23,7 @@ from tallyhouse.operators.relational import (
     rank_within,
     share_of_total,
     summarize_fact,
+    summarize_revenue,
     top_k,
     total_by,
 )
@@ -30,7 +31,7 @@ from tallyhouse.operators.distribution import quantiles_from_counts
 from tallyhouse.operators.timeline import gap_span, mean_gap_seconds, next_event
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.cleaning import with_star
-from tallyhouse.plans.reports import REVENUE_SQL, dated_sales, revenue_by_date_parts
+from tallyhouse.plans.reports import REVENUE_SQL, dated_revenue, dated_sales, revenue_by_date_parts
 from tallyhouse.plans.star import Star
 
 # Measures multiplied when a dimension row repeats, revenue included.
@@ -104,10 +105,9 @@ def cards_by_expiry_year(star: Star) -> DataFrame:
 def revenue_by_card_expiry_year(star: Star) -> DataFrame:
     """Cards, order rows and revenue per card expiry year, to see how much spend rides on cards about to expire.
 
-    Sales are priced per card and product and reduced per card before they
-    meet the card table; a card's expiry year is 20YY from its MM/YY expiry.
+    Sales are priced and reduced per card before they meet the card table; a card's expiry year is 20YY from its MM/YY expiry.
     """
-    per_card = total_by(add_revenue(summarize_fact(star.orders, ["card_number", "product_code"]), star.products), ["card_number"])
+    per_card = summarize_revenue(star.orders, star.products, ["card_number"])
     cards = star.cards.withColumn("expiry_year", expiry_year(F.col("expiry_date")))
     by_year = total_by(attach(per_card, cards, "card_number", ["expiry_year"], PRICED), ["expiry_year"])
     card_counts = cards.groupBy("expiry_year").agg(F.count(F.lit(1)).alias("cards"))
@@ -180,7 +180,7 @@ def cards_used_by_several_users(star: Star) -> DataFrame:
 
 def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` customers who spent the most."""
-    per_user = total_by(add_revenue(summarize_fact(star.orders, ["user_uuid", "product_code"]), star.products), ["user_uuid"])
+    per_user = summarize_revenue(star.orders, star.products, ["user_uuid"])
     named = attach(per_user, star.users, "user_uuid", ["first_name", "last_name", "country"], PRICED)
     per_customer = total_by(named, ["user_uuid", "first_name", "last_name", "country"])
     best = top_k(per_customer, k, [F.col(REVENUE).desc(), F.col("user_uuid").asc()])
@@ -192,21 +192,14 @@ def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
 def customer_order_summary(star: Star) -> DataFrame:
     """Per customer with sales: order rows, units, spend, first and last purchase."""
     buyers = star.replace(orders=star.orders.filter(F.col("user_uuid").isNotNull()))
-    dated = dated_sales(buyers, ["user_uuid", "product_code"], ["purchase_datetime"])
-    per_product = dated.groupBy("user_uuid", "product_code").agg(
+    dated = dated_revenue(buyers, ["user_uuid"], ["purchase_datetime"])
+    per_user = dated.groupBy("user_uuid").agg(
         F.sum(ORDER_ROWS).alias(ORDER_ROWS),
         F.sum(UNITS).alias(UNITS),
+        F.sum(REVENUE).alias(REVENUE),
         F.min("purchase_datetime").alias("first_purchase"),
         F.max("purchase_datetime").alias("last_purchase"),
     )
-    priced = add_revenue(per_product, star.products, weighted=(ORDER_ROWS, UNITS))
-    per_user = priced.groupBy("user_uuid").agg(
-        F.sum(ORDER_ROWS).alias(ORDER_ROWS),
-        F.sum(UNITS).alias(UNITS),
-        F.sum(REVENUE).alias(REVENUE),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-    )
     known = attach(per_user, star.users, "user_uuid", [], (ORDER_ROWS, UNITS, REVENUE))
     return known.select("user_uuid", ORDER_ROWS, UNITS, _total_sales(), "first_purchase", "last_purchase")
 
@@ -309,11 +302,10 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
 
 def monthly_revenue_by_store_type(star: Star) -> DataFrame:
     """Revenue and units per year, month and store type."""
-    dated = dated_sales(star, ["store_code", "product_code"], ["year", "month"]).withColumns(
+    dated = dated_revenue(star, ["store_code"], ["year", "month"]).withColumns(
         {"year": F.col("year").cast("int"), "month": F.col("month").cast("int")}
     )
-    per_product = total_by(dated, ["year", "month", "store_code", "product_code"])
-    per_store = total_by(add_revenue(per_product, star.products), ["year", "month", "store_code"])
+    per_store = total_by(dated, ["year", "month", "store_code"])
     typed = attach(per_store, star.stores, "store_code", ["store_type"], PRICED)
     return total_by(typed, ["year", "month", "store_type"]).select(
         "year", "month", "store_type", _total_sales(), UNITS
@@ -389,7 +381,7 @@ def sales_by_time_period(star: Star) -> DataFrame:
 
 
 def revenue_by_card_provider(star: Star) -> DataFrame:
-    per_card = total_by(add_revenue(summarize_fact(star.orders, ["card_number", "product_code"]), star.products), ["card_number"])
+    per_card = summarize_revenue(star.orders, star.products, ["card_number"])
     providers = total_by(attach(per_card, star.cards, "card_number", ["card_provider"], PRICED), ["card_provider"])
     return providers.select("card_provider", ORDER_ROWS, _total_sales())
 
@@ -543,14 +535,11 @@ def approx_top_products_by_units(star: Star, support: float = 0.001, error: floa
 def revenue_by_join_year_cohort(star: Star) -> DataFrame:
     """Customers grouped by the year they joined: how many, how many bought, and what they spent.
 
-    Sales are reduced per customer and product, priced, and reduced per
-    customer before they meet the customer table, so the join sees one row
-    per buying customer.
+    Sales are priced and reduced per customer before they meet the customer
+    table, so the join sees one row per buying customer.
     """
-    per_user = total_by(
-        add_revenue(summarize_fact(star.orders.filter(F.col("user_uuid").isNotNull()), ["user_uuid", "product_code"]), star.products),
-        ["user_uuid"],
-    ).select("user_uuid", REVENUE)
+    buyers = star.orders.filter(F.col("user_uuid").isNotNull())
+    per_user = summarize_revenue(buyers, star.products, ["user_uuid"]).select("user_uuid", REVENUE)
     users = star.users.select("user_uuid", F.year("join_date").alias("join_year"))
     joined = users.join(per_user, on="user_uuid", how="left")
     cohorts = joined.groupBy("join_year").agg(

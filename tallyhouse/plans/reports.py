@@ -21,6 +21,7 @@ from tallyhouse.operators.relational import (
     attach,
     share_of_total,
     summarize_fact,
+    summarize_revenue,
     top_k,
     total_by,
 )
@@ -61,16 +62,19 @@ def dated_sales(star: Star, fact_keys: list[str], date_attrs: list[str]) -> Data
     return attach(per_sale, star.dates, "date_uuid", date_attrs)
 
 
+def dated_revenue(star: Star, fact_keys: list[str], date_attrs: list[str]) -> DataFrame:
+    """As :func:`dated_sales`, with the exact revenue: sales are priced before they are reduced."""
+    per_sale = summarize_revenue(star.orders, star.products, ["date_uuid", *fact_keys])
+    return attach(per_sale, star.dates, "date_uuid", date_attrs, (*FACT_MEASURES, REVENUE))
+
+
 def revenue_by_date_parts(star: Star, parts: list[str]) -> DataFrame:
     """Order rows, units and exact revenue per ``parts`` of the sale-time dimension.
 
-    Sales meet sale times one row per sale and product, are reduced per
-    ``parts`` and product, and only then priced: the product join sees one
-    row per product and group.
+    Sales are reduced per ``date_uuid`` alone, so they meet their sale times
+    where that shuffle left them.
     """
-    dated = dated_sales(star, ["product_code"], parts)
-    per_product = total_by(dated, [*parts, "product_code"])
-    return total_by(add_revenue(per_product, star.products), parts)
+    return total_by(dated_revenue(star, [], parts), parts)
 
 
 def revenue_by_store_attrs(star: Star, attrs: list[str], store_filter=None) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import foreign_key_violations, length_violations, primary_key_violations
-from tallyhouse.operators.relational import add_revenue, attach, summarize_fact, total_by
+from tallyhouse.operators.relational import add_revenue, attach, summarize_fact, summarize_revenue, total_by
 from tallyhouse.operators.timeline import next_event
 from tallyhouse.plans import analytics as A
 from tallyhouse.plans import reports as R
@@ -109,6 +109,23 @@ def test_revenue_is_exact(spark):
     assert str(revenue.first()["revenue"]) == "1.00"
 
 
+def test_priced_sales_equal_the_row_level_join(spark):
+    rng = random.Random(5)
+    fact = spark.createDataFrame(
+        [(rng.choice("ab"), rng.choice(["x", "y", "z", "unknown", None]), rng.choice([None, 1, 2, 7])) for _ in range(300)],
+        "k string, product_code string, product_quantity int",
+    )
+    prices = [("x", 0.1), ("x", 0.1), ("x", None), ("y", None), ("z", 12.34), (None, 1.0)]
+    products = spark.createDataFrame(prices, "product_code string, product_price_sterling double")
+    slow = fact.join(products, "product_code").groupBy("k").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.sum("product_quantity").alias("units"),
+        F.count("product_quantity").alias("qty_rows"),
+        F.sum(F.col("product_price_sterling").cast("decimal(18,2)") * F.col("product_quantity")).alias("revenue"),
+    )
+    assert sorted(summarize_revenue(fact, products, ["k"]).collect()) == sorted(slow.collect())
+
+
 def test_time_between_sales_sorts_single_sale_years_first(spark):
     base = dt.datetime(2010, 5, 1)
     dates = spark.createDataFrame(

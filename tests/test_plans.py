@@ -34,3 +34,15 @@ def test_allow_lists_are_pushed_into_the_scans(spark, sf001, capsys):
     plan = _plan(jobs.validate_star_schema(spark, sf001), capsys)
     for column in ("country", "card_provider", "store_type", "removed", "time_period"):
         assert f"In({column}," in plan, column
+
+
+def test_sales_are_shuffled_by_sale_time_once(spark, sf001, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = _plan(jobs.revenue_by_year(spark, sf001), capsys)
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert 1 <= len(shuffles) <= 6
