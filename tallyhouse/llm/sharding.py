@@ -49,6 +49,20 @@ def with_new_region(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
     return [*tree, Shard(f"region-of-{number}", "rack-0", number, weight)]
 
 
+def grown_tree(shards: int, founding: int = 8) -> list[Shard]:
+    """The tree of ``founding`` shards after it has grown, one region at a time, to ``shards``.
+
+    The tree of one more shard is this tree with a new region, so documents
+    only ever move into the newest shard.
+    """
+    if not 1 <= founding <= shards:
+        raise ValueError("a tree starts with one shard or more and never shrinks")
+    tree = even_tree(founding)
+    while len(tree) < shards:
+        tree = with_new_region(tree)
+    return tree
+
+
 def _draw(key: Column, path: str, weight: float) -> Column:
     """An exponential draw with rate ``weight``, fixed by the key and the node's path."""
     bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(path)), 11)
@@ -123,15 +137,18 @@ def shard_documents(
     )
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """All documents in ``shards`` equal shards, and where each would go with one more."""
-    tree = even_tree(shards)
-    return shard_documents(read_corpus(spark, folder, "documents"), tree).select(
+def document_shards(spark: SparkSession, folder: str, shards: int = 8, founding: int = 8) -> DataFrame:
+    """All documents in ``shards`` shards, and where each goes once there is one more.
+
+    ``founding`` is the number of shards the documents were first dealt to. Keep
+    it as ``shards`` grows.
+    """
+    return shard_documents(read_corpus(spark, folder, "documents"), grown_tree(shards, founding)).select(
         "doc_id",
         "size",
         "text_crc32",
         F.lit("key").alias("law"),
         "shard",
         "slot",
-        shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"),
+        shard_of(F.col("doc_id"), grown_tree(shards + 1, founding)).alias("grown_shard"),
     )

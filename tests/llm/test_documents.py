@@ -15,7 +15,7 @@ from tallyhouse.llm.licences import align, find_notices, known_wordings, scan_li
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import redact, scan_documents, train_models
-from tallyhouse.llm.sharding import even_tree, shard_documents, shard_of, with_new_region
+from tallyhouse.llm.sharding import even_tree, grown_tree, shard_documents, shard_of, with_new_region
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, source string, kept string"
@@ -87,6 +87,14 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert sum(r[2] for r in result) == len(members) < len(rows) - 5
 
 
+def test_every_further_shard_takes_rows_only_into_itself(spark):
+    places = [shard_of(F.col("id"), grown_tree(shards, founding=4)).alias(str(shards)) for shards in range(4, 12)]
+    rows = spark.range(2000).select(places).collect()
+    for shards in range(5, 12):
+        moved = {row[str(shards)] for row in rows if row[str(shards)] != row[str(shards - 1)]}
+        assert moved == {shards - 1}
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(docs, rows):
     tree = even_tree(5)
     placed = shard_documents(docs, tree).collect()
