@@ -444,6 +444,11 @@ def revenue_by_card_expiry_year(spark: SparkSession, source_dir: str, published:
     return A.revenue_by_card_expiry_year(_star(spark, source_dir, published))
 
 
+def card_expiry_revenue_exposure(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """Revenue of the last year on cards that expire in each coming year."""
+    return A.card_expiry_revenue_exposure(_star(spark, source_dir, published))
+
+
 # ----------------------------------------------------------------- streams
 
 

@@ -7,6 +7,8 @@ sum revenue exactly (price times units) before rounding to pennies.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,6 +180,29 @@ def cards_used_by_several_users(star: Star) -> DataFrame:
     )
 
 
+def card_expiry_revenue_exposure(star: Star, as_of: datetime.date | None = None) -> DataFrame:
+    """Revenue of the year up to ``as_of`` on cards that expire in its month or later, per expiry year.
+
+    ``as_of`` is the day of the latest sale by default. Cards without a valid
+    expiry month are left out.
+    """
+    day = F.col("purchase_date").cast("date")
+    until = star.dates.agg(F.max(day)).scalar() if as_of is None else F.lit(as_of)
+    last_year = star.dates.filter((day > F.add_months(until, -12)) & (day <= until))
+    per_sale = dated_revenue(star.replace(dates=last_year), ["card_number"], [])
+    per_card = total_by(per_sale, ["card_number"])
+
+    expiry = F.col("expiry_date")
+    months = F.col("expiry_year") * 12 + F.substring(expiry, 1, 2).cast("int")
+    valid = star.cards.filter(expiry.rlike(r"^(0[1-9]|1[0-2])/[0-9]{2}$")).withColumn("expiry_year", expiry_year(expiry))
+    exposed = attach(per_card, valid.filter(months >= F.year(until) * 12 + F.month(until)), "card_number", ["expiry_year"], PRICED)
+    return exposed.groupBy("expiry_year").agg(
+        F.countDistinct("card_number").alias("cards"),
+        F.sum(ORDER_ROWS).alias(ORDER_ROWS),
+        money(F.sum(REVENUE)).alias("total_sales"),
+    )
+
+
 def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` customers who spent the most."""
     per_user = summarize_revenue(star.orders, star.products, ["user_uuid"])
@@ -970,6 +995,26 @@ WHERE o.product_quantity IS NOT NULL
 GROUP BY ALL
 """)
 
+CARD_EXPIRY_REVENUE_EXPOSURE_SQL = with_star(f"""
+, latest AS (
+    SELECT CAST(MAX(purchase_date) AS DATE) AS as_of FROM dim_date_times
+), cards AS (
+    SELECT card_number, 2000 + CAST(substr(expiry_date, 4, 2) AS INTEGER) AS expiry_year
+    FROM dim_card_details, latest
+    WHERE regexp_full_match(expiry_date, '(0[1-9]|1[0-2])/[0-9][0-9]')
+      AND '20' || substr(expiry_date, 4, 2) || substr(expiry_date, 1, 2) >= strftime(as_of, '%Y%m')
+)
+SELECT c.expiry_year, COUNT(DISTINCT c.card_number) AS cards, COUNT(*) AS order_rows, {_MONEY} AS total_sales
+FROM fact_orders o
+JOIN cards c ON c.card_number = o.card_number
+JOIN dim_date_times d ON d.date_uuid = o.date_uuid
+JOIN dim_products p ON p.product_code = o.product_code
+CROSS JOIN latest
+WHERE d.purchase_date > as_of - INTERVAL 1 YEAR AND d.purchase_date <= as_of
+GROUP BY c.expiry_year
+""")
+
+
 REVENUE_BY_CARD_EXPIRY_YEAR_SQL = with_star(rf"""
 , cards AS (
     SELECT *, CASE WHEN regexp_full_match(expiry_date, '\d{{2}}/\d{{2}}')

@@ -101,6 +101,7 @@ CASES = {
         A.BASKET_SIZE_BY_STORE_TYPE_AND_MONTH_SQL,
         False,
     ),
+    "card_expiry_revenue_exposure": (jobs.card_expiry_revenue_exposure, A.CARD_EXPIRY_REVENUE_EXPOSURE_SQL, False),
     "revenue_by_card_expiry_year": (jobs.revenue_by_card_expiry_year, A.REVENUE_BY_CARD_EXPIRY_YEAR_SQL, False),
     "repeat_purchase_interval_by_customer": (
         jobs.repeat_purchase_interval_by_customer,
