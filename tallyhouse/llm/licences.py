@@ -67,6 +67,7 @@ def _may_hold(words: list[str], present: set[str], wording: Wording, coverage: f
 # Passages that a close relative's text lacks.
 _TELLING = {
     "BSD-3-Clause": r"endorse or promote products derived from this software",
+    "BSD-4-Clause": r"All advertising materials mentioning features or use of this software",
     "GPL-3.0": r"Use with the GNU Affero General Public License",
 }
 _OPENINGS = {
@@ -112,7 +113,7 @@ def known_wordings() -> list[Wording]:
         wording("BSD", "Released under the {BSD} License"),
         wording("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
     ]
-    for clauses in "23":
+    for clauses in "234":
         found.append(wording(f"BSD-{clauses}-Clause", f"Released under the {{BSD {clauses}-Clause}} License"))
         found.append(wording(f"BSD-{clauses}-Clause", f"Released under the {{{clauses}-Clause BSD}} License"))
     for version in ("1.1", "2.0"):
@@ -130,6 +131,9 @@ def known_wordings() -> list[Wording]:
                 f"{{{version}}} of the License, or (at your option) any later version",
             )
         )
+        # The short name and version, as lists of dependencies give them.
+        found.append(wording(name, f"{{GNU {kind} Public License v{version}}}"))
+        found.append(wording(name, f"{{GNU {kind} Public License ({name.split('-')[0]}), version {version}}}"))
     for short, long in _CREATIVE_COMMONS.items():
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             name = f"CC-{short}-{version}"
@@ -137,7 +141,8 @@ def known_wordings() -> list[Wording]:
             found.append(
                 wording(name, f"This work is licensed under a {{Creative Commons {long} {version}}} International License")
             )
-    return found
+    names = sorted({*texts, *(known.licence for known in found if re.search(r"-\d", known.licence))})
+    return found + [wording(name, f"{{SPDX-License-Identifier: {name}}}") for name in names]
 
 
 _FOUND = StructType(

@@ -192,6 +192,13 @@ def licences_in(text, wordings=known_wordings()):
         ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
         ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
         ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: MIT-0", "MIT-0"),
+        ("# SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA-4.0"),
+        ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("It comes under the GNU General Public License v2.0.", "GPL-2.0"),
+        ("It comes under the GNU Lesser General Public License v2.1.", "LGPL-2.1"),
+        ("It comes under the GNU General Public License (GPL), version 3.", "GPL-3.0"),
         ("Released under the Foo License", None),
     ],
 )
