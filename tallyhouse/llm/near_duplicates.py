@@ -138,7 +138,6 @@ class Links:
         self._texts = texts
         self._similar = _comparer(size, percent)
         self._percent = percent
-        self._links: DataFrame | None = None
         self.classes: DataFrame | None = None
 
     def with_classes(self, members: DataFrame, node: str, name: str) -> DataFrame:
@@ -162,9 +161,13 @@ class Links:
         found = (
             pairs.join(left, "a").join(right, "b").where(self._similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
         )
-        self._links = found if self._links is None else self._links.unionAll(found)
-        self._links = stored(self._links, "confirmed")
-        self.classes = stored(connected_components(self._links), "classes")
+        found = stored(found, "confirmed")
+        if self.classes is not None:
+            if found.isEmpty():
+                return
+            # A set's link to its class stands for all earlier links.
+            found = found.unionAll(self.classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        self.classes = stored(connected_components(found), "classes")
 
 
 def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
