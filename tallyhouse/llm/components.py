@@ -14,6 +14,13 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return spread_join(links, least, "a", by="b")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has links both to a smaller and to a larger one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("end")).unionAll(links.select("b", F.lit(2)))
+    roles = ends.groupBy("node").agg(F.bit_or("end").alias("ends"))
+    return roles.where("ends = 3").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Returns ``node`` and ``component`` (its smallest node) for every node of ``links``.
 
@@ -25,7 +32,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     anywhere. An empty table gives no rows.
     """
     links = stored(links.select("a", "b").where("a <> b"), "links")
-    previous = None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hung = _smallest_neighbours(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -36,10 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             lower.select("a", F.col("least").alias("b"))
         )
         links = stored(star.where("a <> b").distinct(), "star")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == previous:
+        if _are_stars(links):
             break
-        previous = state
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         roots.select("node", F.col("node").alias("component"))
