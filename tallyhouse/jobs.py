@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas as S
 from tallyhouse.plans import analytics as A
 from tallyhouse.plans import customers as C
-from tallyhouse.plans import forecast, monthly_sales, quarantine
+from tallyhouse.plans import branches, forecast, monthly_sales, quarantine
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import warehouse as W
@@ -359,6 +359,11 @@ def revenue_per_staff_member(spark: SparkSession, source_dir: str, published: bo
     return A.revenue_per_staff_member(_star(spark, source_dir, published))
 
 
+def nearest_stores(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """For every store, the five nearest others and what they take, to find branches that compete."""
+    return branches.nearest_stores(_star(spark, source_dir, published))
+
+
 def revenue_by_weight_class(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Units and revenue per product weight class, for delivery planning."""
     return A.revenue_by_weight_class(_star(spark, source_dir, published))
