@@ -14,6 +14,8 @@ from tallyhouse.session import shared_dir
 
 # Products of one customer that are paired in one go.
 PRODUCT_BLOCK = 200
+# Buyers of one product whose other purchases are counted in one task.
+BUYERS_PER_TASK = 100_000
 
 
 def score_customers(star: Star) -> DataFrame:
@@ -28,15 +30,30 @@ def score_customers(star: Star) -> DataFrame:
     return scored
 
 
-def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK) -> DataFrame:
+def numbered_products(orders: DataFrame) -> DataFrame:
+    """Every product sold, with a ``number`` that sorts as its code does. The numbers are stored, so they stay the same."""
+    products = orders.select("product_code").where("product_code is not null").distinct().sort("product_code")
+    shared_dir(products.sparkSession)
+    return products.select("product_code", F.monotonically_increasing_id().alias("number")).checkpoint()
+
+
+def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK, spread: int = BUYERS_PER_TASK) -> DataFrame:
     """For every two products with a common buyer, ``first`` < ``second`` and how many buyers they share.
 
-    A customer's products are cut into blocks, and the pairs of blocks are dealt
-    out before products are paired. So no task makes all pairs of a customer who
-    bought very many products.
+    ``first_buyers`` and ``second_buyers`` count the buyers of each. A customer's
+    products are cut into blocks, and the pairs of blocks are dealt out before
+    products are paired. So no task makes all pairs of a customer who bought very
+    many products.
+
+    A product then gets one list per customer of what else they bought, which is far
+    less to move than a row for each pair. Lists of a product with more than
+    ``spread`` buyers are split by the other product, over as many tasks as it takes.
     """
     bought = orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull())
-    baskets = bought.groupBy("user_uuid").agg(F.array_sort(F.collect_set("product_code")).alias("products"))
+    bought = bought.select("product_code", "user_uuid").distinct()
+    buyers = bought.groupBy("product_code").agg(F.count("*").alias("buyers"))
+    product = F.struct("product_code", "buyers")
+    baskets = bought.join(buyers, "product_code").groupBy("user_uuid").agg(F.array_sort(F.collect_list(product)).alias("products"))
     baskets = baskets.where(F.size("products") > 1)
     starts = F.sequence(F.lit(1), F.size("products"), F.lit(block))
     blocks = baskets.select("products", F.explode(starts).alias("start"), starts.alias("starts"))
@@ -44,23 +61,40 @@ def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK) -> DataFrame:
     dealt = blocks.select(
         F.slice("products", F.col("start"), F.lit(block)).alias("left"), F.slice("products", F.col("other"), F.lit(block)).alias("right")
     ).repartition("left", "right")
-    pairs = dealt.select(F.explode("left").alias("first"), "right").select("first", F.explode("right").alias("second"))
-    return pairs.where("first < second").groupBy("first", "second").agg(F.count("*").alias("shared_buyers"))
+
+    ways = F.ceil(F.col("first_buyers") / spread)
+    lists = dealt.select(F.inline("left").alias("first", "first_buyers"), "right")
+    lists = lists.withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    others = F.filter(
+        "right",
+        lambda other: (other["product_code"] > F.col("first")) & (F.pmod(F.xxhash64(other["product_code"]), ways) == F.col("way")),
+    )
+    lists = lists.select("first", "first_buyers", "way", others.alias("others")).where(F.size("others") > 0)
+    lists = lists.select(
+        "first", "first_buyers", "way", F.col("others.product_code").alias("second"), F.col("others.buyers").alias("second_buyers")
+    ).repartition("first", "way")
+    pairs = lists.select("first", "first_buyers", "way", F.inline(F.arrays_zip("second", "second_buyers")))
+    counted = pairs.groupBy("first", "way", "second", "first_buyers", "second_buyers").agg(F.count("*").alias("shared_buyers"))
+    return counted.select("first", "second", "shared_buyers", "first_buyers", "second_buyers")
 
 
 def products_bought_by_same_customers(star: Star, k: int = 10) -> DataFrame:
-    """For each product, the ``k`` others whose buyers overlap most with its own."""
-    buyers = star.orders.where(F.col("user_uuid").isNotNull()).select("product_code", "user_uuid").distinct()
-    buyers = buyers.groupBy("product_code").agg(F.count("*").alias("buyers"))
-    pairs = shared_buyers(star.orders)
-    for side in ("first", "second"):
-        pairs = pairs.join(buyers.select(F.col("product_code").alias(side), F.col("buyers").alias(f"{side}_buyers")), side)
+    """For each product, the ``k`` others whose buyers overlap most with its own.
+
+    Pairs hold products by number, which takes less room than their codes.
+    """
+    products = numbered_products(star.orders)
+    orders = star.orders.select("user_uuid", "product_code").join(products, "product_code")
+    pairs = shared_buyers(orders.select("user_uuid", F.col("number").alias("product_code")))
     shared = F.col("shared_buyers")
-    rated = pairs.withColumn("similarity", shared / (F.col("first_buyers") + F.col("second_buyers") - shared))
-    both = rated.select(F.col("first").alias("product_code"), F.col("second").alias("other_product_code"), "shared_buyers", "similarity").unionAll(
+    similarity = shared / (F.col("first_buyers") + F.col("second_buyers") - shared)
+    rated = pairs.select("first", "second", "shared_buyers", similarity.alias("similarity"))
+    both = rated.select(F.col("first").alias("product"), F.col("second").alias("other_product"), "shared_buyers", "similarity").unionAll(
         rated.select("second", "first", "shared_buyers", "similarity")
     )
-    ranked = rank_within(both, ["product_code"], [F.col("similarity").desc(), F.col("other_product_code")], k)
+    ranked = rank_within(both, ["product"], [F.col("similarity").desc(), F.col("other_product")], k)
+    for side in ("product", "other_product"):
+        ranked = ranked.join(products.select(F.col("number").alias(side), F.col("product_code").alias(f"{side}_code")), side)
     return ranked.select("product_code", "rank", "other_product_code", "shared_buyers", "similarity")
 
 

@@ -106,6 +106,20 @@ def test_pairs_of_a_customer_with_many_products_cross_blocks(spark):
     assert found.pop(("p001", "p024")) == 2 and set(found.values()) == {1}
 
 
+def test_pairs_of_a_product_with_many_buyers_are_split_and_moved_as_lists(spark):
+    sold = [(f"u{i}", product) for i in range(30) for product in ("a", f"b{i % 7}", f"c{i % 4}")]
+    pairs = customers.shared_buyers(spark.createDataFrame(sold, "user_uuid string, product_code string"), spread=4)
+    expected = Counter()
+    for i in range(30):
+        expected.update([("a", f"b{i % 7}"), ("a", f"c{i % 4}"), (f"b{i % 7}", f"c{i % 4}")])
+    assert Counter({(r["first"], r["second"]): r["shared_buyers"] for r in pairs.collect()}) == expected
+    assert {r["first_buyers"] for r in pairs.where("first = 'a'").collect()} == {30}
+    # Pairs are counted where the lists arrive: no row per pair is moved.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    above_pairs = plan[: plan.index("Generate inline(arrays_zip")]
+    assert "Exchange" not in above_pairs.split("== Initial Plan ==")[0]
+
+
 def test_customer_scores(spark, sf001):
     assert_same_rows(customers.score_customers(Star.from_raw(spark, sf001)), sf001, customers.SCORE_CUSTOMERS_SQL)
 
