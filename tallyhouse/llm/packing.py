@@ -9,8 +9,10 @@ totals are added up.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from tallyhouse.llm.common import read_corpus, stored, text_parts
 
 # Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# New words that the tokenizer gets as one text, which costs it far less than a text each.
+JOINED_WORDS = 50
 ID_BYTES = 4
 
 
@@ -33,6 +37,9 @@ class WordTokens:
     ignores case, A-Z are lowered first, which leaves fewer words to ask for;
     texts with ``<|`` stay as they are, as they may name a special token. Ids
     are little-endian, four bytes each.
+
+    Words are numbered as they come. The ids of all words lie in one array, and
+    those of a text are taken from there in one go.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,19 +47,46 @@ class WordTokens:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._any_case = self._ids("aB") == self._ids("Ab") == self._ids("ab")
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _forget(self) -> None:
+        self._numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self._word_ids = np.zeros(0, dtype="<u4")
+        # Where the ids of each word end; the first entry is where those of word 0 start.
+        self._ends = np.zeros(1, dtype=np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Adds the ids of new words, many of which are encoded as one text and told apart by their places."""
+        ids, lengths = [self._word_ids], []
+        for first in range(0, len(words), JOINED_WORDS):
+            texts = [word.decode() for word in words[first : first + JOINED_WORDS]]
+            found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ends = np.cumsum([len(text) + 1 for text in texts])
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            lengths.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(texts)))
+            ids.append(np.array(found.ids, dtype="<u4"))
+        self._word_ids = np.concatenate(ids)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(lengths))])
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        if len(self._numbers) > REMEMBERED_WORDS:
+            self._forget()
         words = [(text.lower() if self._any_case and b"<|" not in text else text).split() for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        fresh = list(set().union(*words).difference(self._known))
-        found = self._tokenizer.encode_batch([word.decode() for word in fresh], add_special_tokens=False)
-        self._known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(fresh, found))
-        return [b"".join(map(self._known.__getitem__, row)) for row in words]
+        edges = np.cumsum([0, *map(len, words)])
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(words)), np.int64, edges[-1])
+        fresh = len(self._numbers) + 1 - len(self._ends)
+        if fresh:
+            self._learn(list(islice(reversed(self._numbers), fresh))[::-1])
+        starts = self._ends[numbers]
+        lengths = self._ends[numbers + 1] - starts
+        # Each id's place among the ids of all words.
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])
+        ids, cuts = self._word_ids[places].tobytes(), (before[edges] * ID_BYTES).tolist()
+        return [ids[start:end] for start, end in pairwise(cuts)]
 
 
 @lru_cache(maxsize=2)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import packing
 from tallyhouse.llm.byte_pairs import encode_documents
 from tallyhouse.llm.chat import escape, prefix_examples, read_turns, trained_text, unescape
 from tallyhouse.llm.neighbours import nearest_neighbours
-from tallyhouse.llm.packing import pack_documents, tokenizer_file
+from tallyhouse.llm.packing import WordTokens, pack_documents, tokenizer_file
 
 # Made-up texts of deliberately odd characters.
 LETTERS = "ab AB\n\t\r\x1c\x85　'sé́ßİΣς中0½_-!?<|>\\😀‍각"
@@ -55,6 +56,29 @@ def test_packed_pieces_rebuild_every_document(docs, texts):
         assert ids == [*library.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_new_words_reach_the_tokenizer_together(texts, monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    asked = []
+
+    class Counting:
+        def encode(self, text, **options):
+            asked.append(text)
+            return library.encode(text, **options)
+
+    tokens = WordTokens(path)
+    tokens._tokenizer = Counting()
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    # At the second turn the words are known; for the third they are forgotten.
+    for calls in (True, False, True):
+        found = tokens.encode([(text or "").encode() for text in texts])
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == expected
+        assert bool(asked) == calls and len(asked) < len(texts) / 5
+        asked.clear()
+        if not calls:
+            monkeypatch.setattr(packing, "REMEMBERED_WORDS", 10)
+
+
 def test_escaping_is_reversible_and_hides_markers(docs):
     checked = docs.select("text", escape(F.col("text")).alias("safe")).where("text is not null")
     assert checked.where(F.col("safe").contains("<|") | (unescape(F.col("safe")) != F.col("text"))).count() == 0
