@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.llm.common import read_corpus, stored, utf8_rows
+from tallyhouse.llm.common import each_text, read_corpus, stored
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -74,7 +74,7 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in _COUNTS]))
 def _measured(texts: pa.Array) -> pa.Array:
-    rows = np.array([measure(text) for text in utf8_rows(texts)], dtype=np.int64).reshape(-1, len(_COUNTS))
+    rows = np.array([measure(text) for text in each_text(texts)], dtype=np.int64).reshape(-1, len(_COUNTS))
     return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], list(_COUNTS))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, BinaryType, LongType, StructField, StructType
 
-from tallyhouse.llm.common import read_corpus, spread_join, stored, utf8_rows
+from tallyhouse.llm.common import each_text, read_corpus, spread_join, stored
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.fingerprints import SequenceHashes, mix, word_hashes
 
@@ -91,13 +91,17 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 def _sketcher(size: int):
     @F.arrow_udf(_SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
-        sets = [shingles(text, size) for text in utf8_rows(texts)]
-        keys = [band_keys(sketch(found)) if len(found) else np.zeros(0, np.uint64) for found in sets]
+        counts, contents, keys = [], [], []
+        for text in each_text(texts):
+            found = shingles(text, size)
+            counts.append(len(found))
+            contents.append(xxhash.xxh3_128_digest(found.tobytes()))
+            keys.append(band_keys(sketch(found)) if len(found) else found)
         ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
         return pa.StructArray.from_arrays(
             [
-                pa.array([len(found) for found in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(found.tobytes()) for found in sets], pa.binary()),
+                pa.array(counts, pa.int64()),
+                pa.array(contents, pa.binary()),
                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
             ],
             ["n_shingles", "content", "bands"],
@@ -126,7 +130,7 @@ def _comparer(size: int, percent: int):
             common = len(np.intersect1d(first, second, assume_unique=True))
             return 100 * common >= percent * (len(first) + len(second) - common)
 
-        return pa.array([linked(a, b) for a, b in zip(utf8_rows(left), utf8_rows(right))], pa.bool_())
+        return pa.array([linked(a, b) for a, b in zip(each_text(left), each_text(right))], pa.bool_())
 
     return similar
 
@@ -255,7 +259,7 @@ def _differ(size: int, percent: int):
         elements, counts = profiles.field("elements"), profiles.field("counts")
         totals, heads = [], []
         previous, pivot = None, None
-        for row, (text, pivot_text) in enumerate(zip(utf8_rows(texts), utf8_rows(pivots))):
+        for row, (text, pivot_text) in enumerate(zip(each_text(texts), each_text(pivots))):
             if pivot_text != previous:
                 previous, pivot = pivot_text, shingles(pivot_text, size)
             known = elements[row].values.to_numpy().view(np.uint64), counts[row].values.to_numpy()

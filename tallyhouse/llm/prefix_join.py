@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from tallyhouse.llm.common import read_corpus, stored, utf8_rows
+from tallyhouse.llm.common import each_text, read_corpus, stored
 from tallyhouse.llm.near_duplicates import (
     Links,
     distinct_sets,
@@ -52,7 +52,7 @@ def _count_partition(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype="<u4")
         for batch in batches:
-            for text in utf8_rows(batch.column(0)):
+            for text in each_text(batch.column(0)):
                 # Most texts are far shorter than the list of counters, so only theirs are touched.
                 np.add.at(total, _counters(shingles(text, size)), 1)
         parts = [part.tobytes() for part in np.split(total, _SLICES)]
@@ -92,7 +92,7 @@ def _prefixer(size: int, percent: int, shared_counts):
     def prefixed(texts: pa.Array) -> pa.Array:
         counts = shared_counts.value
         sizes, contents, prefixes = [], [], []
-        for text in utf8_rows(texts):
+        for text in each_text(texts):
             found = shingles(text, size)
             sizes.append(len(found))
             contents.append(xxhash.xxh3_128_digest(found.tobytes()))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from tallyhouse.llm.common import read_corpus, stored, utf8_rows
+from tallyhouse.llm.common import each_text, read_corpus, stored
 from tallyhouse.llm.fingerprints import SequenceHashes, word_edges, word_hashes
 
 ANCHOR_WORDS = 8
@@ -58,7 +58,7 @@ def _nested(counts: list[int], columns: dict[str, np.ndarray | pa.Array]) -> pa.
 def _block_lister(window: int):
     @F.arrow_udf(ArrayType(_struct(anchor=LongType(), content=LongType(), start=IntegerType(), windows=IntegerType())))
     def blocks(texts: pa.Array) -> pa.Array:
-        found = [text_blocks(word_hashes(text), window) for text in utf8_rows(texts)]
+        found = [text_blocks(word_hashes(text), window) for text in each_text(texts)]
         anchors, contents, starts, windows = map(np.concatenate, zip(*found))
         return _nested(
             [len(block[0]) for block in found],
@@ -77,7 +77,7 @@ def _window_lister(window: int):
     @F.arrow_udf(ArrayType(_struct(anchor=LongType(), content=LongType(), start=IntegerType())))
     def windows(texts: pa.Array, blocks: pa.Array) -> pa.Array:
         counts, anchors, contents, starts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for text, listed in zip(utf8_rows(texts), blocks.to_pylist()):
+        for text, listed in zip(each_text(texts), blocks.to_pylist()):
             hashes = SequenceHashes(word_hashes(text))
             sizes = np.array([block["windows"] for block in listed])
             firsts = np.repeat([block["start"] for block in listed], sizes)
@@ -137,7 +137,7 @@ def _cutter(window: int, id_type):
     def cut(texts: pa.Array, copies: pa.Array) -> pa.Array:
         flat, ends = copies.values, copies.offsets.to_numpy()
         rows, counts, chosen, starts, lengths = [], [], [], [], []
-        for row, text in enumerate(utf8_rows(texts)):
+        for row, text in enumerate(each_text(texts)):
             first, last = ends[row], ends[row + 1]
             if first == last:
                 rows.append((len(word_edges(text)[0]), 0, text))

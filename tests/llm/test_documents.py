@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from importlib.resources import files
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.host_quality import judge_documents, shrunk_host_rates
 from tallyhouse.llm.licences import align, find_notices, known_wordings, scan_licences
-from tallyhouse.llm.near_duplicates import near_duplicates
+from tallyhouse.llm.near_duplicates import _comparer, _sketcher, near_duplicates
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import redact, scan_documents, train_models
 from tallyhouse.llm.sharding import even_tree, grown_tree, shard_documents, shard_of, with_new_region
@@ -225,3 +227,13 @@ def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(empty).count() == near_duplicates(empty).count() == judge_documents(empty).count() == 0
     assert shard_documents(empty, even_tree(3)).count() == scan_licences(empty).count() == 0
+
+
+def test_sketches_and_comparisons_hold_few_texts_of_a_batch_at_once():
+    texts = pa.array([" ".join(f"{i}x{j}" for j in range(500)) for i in range(1500)])
+    for run in (lambda: _sketcher(5).func(texts), lambda: _comparer(5, 80).func(texts, texts)):
+        tracemalloc.start()
+        run()
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < texts.nbytes / 2
