@@ -39,49 +39,30 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conditions], F.lit(False))
 
 
-def _readable(raw: DataFrame, table: str) -> tuple[DataFrame, Column]:
-    """The raw rows, each with itself as a struct, and the outcome of the checks on raw values."""
-    source = S.SOURCE_OF[table]
-    rows = raw.select("*", F.struct(*raw.columns).alias(SOURCE_ROW))
-    keep = F.coalesce(cleaning.KEEP_CONDITIONS[source](), F.lit(False))
-    failed = _any([c.raw.isNotNull() & c.parsed.isNull() for c in cleaning.CONVERSIONS[source]()])
-    return rows, F.when(~keep, "rejected").when(failed, "unreadable")
+def _rejected(raw: DataFrame, table: str) -> DataFrame:
+    return raw.where(~F.coalesce(cleaning.KEEP_CONDITIONS[S.SOURCE_OF[table]](), F.lit(False))).select(F.lit("rejected").alias(OUTCOME))
 
 
-def _cleaned(rows: DataFrame, table: str) -> DataFrame:
-    """Cleaned rows that passed the checks on raw values, with the outcome of those on cleaned values."""
+def _judged(raw: DataFrame, table: str) -> DataFrame:
+    """The rows that the allow-list keeps, cleaned, with the outcome of the checks on each row alone.
+
+    Each also carries the row as its source held it. All values are converted once.
+    """
     clean = cleaning.clean_products_unfilled if table == S.DIM_PRODUCTS else cleaning.CLEANERS[table]
-    cleaned = clean(rows, carry=[SOURCE_ROW])
+    cleaned = clean(raw.select("*", F.struct(*raw.columns).alias(SOURCE_ROW)), carry=[SOURCE_ROW, cleaning.UNREADABLE])
     # As a fixed-length text column would, lengths leave out trailing spaces.
     long = _any([F.char_length(F.rtrim(F.col(c).cast("string"))) > bound for c, bound in S.LENGTH_BOUNDS[table].items()])
-    outcome = F.when(long, "too_long")
+    outcome = F.when(F.col(cleaning.UNREADABLE), "unreadable").when(long, "too_long")
     if table in S.PRIMARY_KEYS:
         outcome = outcome.when(F.col(S.PRIMARY_KEYS[table]).isNull(), "no_key")
-    return cleaned.withColumn(OUTCOME, outcome)
-
-
-class _Table:
-    """One table's rows on their way through the checks."""
+    return cleaned.withColumn(OUTCOME, outcome).drop(cleaning.UNREADABLE)
 
-    def __init__(self, raw: DataFrame, table: str) -> None:
-        rows, outcome = _readable(raw, table)
-        judged = rows.withColumn(OUTCOME, outcome)
-        cleaned = _cleaned(judged.where(F.col(OUTCOME).isNull()).drop(OUTCOME), table)
-        self.table = table
-        self.bad = judged.where(F.col(OUTCOME).isNotNull()).select(SOURCE_ROW, OUTCOME).unionAll(
-            cleaned.where(F.col(OUTCOME).isNotNull()).select(SOURCE_ROW, OUTCOME)
-        )
-        self.good = cleaned.where(F.col(OUTCOME).isNull()).drop(OUTCOME)
 
-    def by_key(self) -> DataFrame:
-        """Per primary key: its number of rows and, if all are equal, the row."""
-        row = F.struct(*[c for c in self.good.columns if c != SOURCE_ROW])
-        grouped = self.good.groupBy(S.PRIMARY_KEYS[self.table]).agg(
-            F.count("*").alias("rows"), F.min(row).alias("row"), F.max(row).alias("last")
-        )
-        return grouped.select(
-            S.PRIMARY_KEYS[self.table], "rows", F.when(F.col("row").eqNullSafe(F.col("last")), F.col("row")).alias("row")
-        )
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Per primary key: its number of rows and, if all are equal, the row."""
+    row = F.struct(*rows.columns)
+    grouped = rows.groupBy(key).agg(F.count("*").alias("rows"), F.min(row).alias("row"), F.max(row).alias("last"))
+    return grouped.select(key, "rows", F.when(F.col("row").eqNullSafe(F.col("last")), F.col("row")).alias("row"))
 
 
 def load_with_quarantine(
@@ -107,39 +88,63 @@ def load_with_quarantine(
     def count(table: str, rows: DataFrame, amount: Column = F.count("*")) -> None:
         counts.append(rows.groupBy(OUTCOME).agg(amount.alias("row_count")).select(F.lit(table).alias("table_name"), OUTCOME, "row_count"))
 
-    def set_aside(source: str, *bad: DataFrame) -> None:
-        rows = reduce(DataFrame.unionAll, bad).where(F.col(OUTCOME) != "rejected").select(f"{SOURCE_ROW}.*", OUTCOME)
-        count(source, write(f"quarantine_{source}", rows))
+    def set_aside(source: str, bad: DataFrame) -> None:
+        count(source, write(f"quarantine_{source}", bad.select(f"{SOURCE_ROW}.*", OUTCOME)))
+
+    def judge(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The good rows and those set aside so far, stored, so that every later step sees the same rows."""
+        kept_source = F.when(F.col(OUTCOME).isNotNull(), F.col(SOURCE_ROW))
+        judged = write(f"judged_{S.SOURCE_OF[table]}", _judged(rows, table).withColumn(SOURCE_ROW, kept_source))
+        bad = judged.where(F.col(OUTCOME).isin("unreadable", "too_long", "no_key")).select(SOURCE_ROW, OUTCOME)
+        return judged.where(F.col(OUTCOME).isNull()).drop(SOURCE_ROW, OUTCOME), bad
+
+    def good_sources(table: str, rows: DataFrame) -> DataFrame:
+        """Good rows, each with the row as its source held it; read again where other rows decide about them."""
+        return _judged(rows, table).where(F.col(OUTCOME).isNull()).drop(OUTCOME)
 
     published = {}
     for table in S.STAR_TABLES:
         source = S.SOURCE_OF[table]
-        rows = _Table(given[source] if source in given else read_table(spark, source_dir, source), table)
-        count(source, rows.bad.where(F.col(OUTCOME) == "rejected"))
+        rows = given[source] if source in given else read_table(spark, source_dir, source)
+        count(source, _rejected(rows, table))
+        good, bad = judge(table, rows)
         if table == S.FACT_ORDERS:
-            fact, fact_source = rows, source
+            sales, bad_sales, raw_sales, fact_source = good, bad, rows, source
             continue
-        # Stored, so that every later step sees the same rows.
-        keys = write(f"keys_of_{source}", rows.by_key())
-        whole = keys.where(F.col("row").isNotNull())
-        products = whole.select("row.*")
-        published[table] = write(table, cleaning.fill_weights(products) if table == S.DIM_PRODUCTS else products)
-        conflicts = keys.where(F.col("row").isNull()).select(S.PRIMARY_KEYS[table])
-        set_aside(source, rows.bad, rows.good.join(conflicts, S.PRIMARY_KEYS[table], "left_semi").select(SOURCE_ROW, F.lit("conflict").alias(OUTCOME)))
-        count(source, whole.withColumn(OUTCOME, F.lit(PUBLISHED)))
-        count(source, whole.where("rows > 1").withColumn(OUTCOME, F.lit("copy")), F.sum(F.col("rows") - 1))
+        # Most keys have one row, which is published as it is. The others are listed first; Spark then
+        # sees how short that list is and moves no rows where it can be sent to them.
+        key = S.PRIMARY_KEYS[table]
+        several = write(f"repeated_keys_of_{source}", good.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key))
+        repeated = write(f"repeated_{source}", _by_key(good.join(several, key, "left_semi"), key))
+        whole = repeated.where(F.col("row").isNotNull())
+        single = good.join(several, key, "left_anti").select(*good.columns)
+        unique = single.unionAll(whole.select("row.*"))
+        published[table] = write(table, cleaning.fill_weights(unique) if table == S.DIM_PRODUCTS else unique)
+        conflicts = write(f"conflicts_of_{source}", repeated.where(F.col("row").isNull()).select(key))
+        if not conflicts.isEmpty():
+            found = good_sources(table, rows).join(conflicts, key, "left_semi")
+            bad = bad.unionAll(found.select(SOURCE_ROW, F.lit("conflict").alias(OUTCOME)))
+        set_aside(source, bad)
+        count(source, published[table].withColumn(OUTCOME, F.lit(PUBLISHED)))
+        count(source, whole.withColumn(OUTCOME, F.lit("copy")), F.sum(F.col("rows") - 1))
 
     # The few key values without a dimension row are found first, and sales are then held against them.
     dimensions = {key: published[dim] for dim, key in S.PRIMARY_KEYS.items()}
-    lost = write("lost_keys", foreign_key_violations_together(fact.good, S.FACT_ORDERS, dimensions).select("column_name", "key_value"))
-    sales = fact.good
-    for key in dimensions:
-        own = lost.where(F.col("column_name") == key).select(F.col("key_value").alias(key), F.lit(True).alias(f"_lost_{key}"))
-        sales = sales.join(own, key, "left")
+    lost = write("lost_keys", foreign_key_violations_together(sales, S.FACT_ORDERS, dimensions).select("column_name", "key_value"))
     orphan = _any([F.col(f"_lost_{key}") for key in dimensions])
-    columns = [field.name for field in S.STAR_SCHEMAS[S.FACT_ORDERS].fields]
-    published[S.FACT_ORDERS] = write(S.FACT_ORDERS, sales.where(~orphan).select(*columns))
-    set_aside(fact_source, fact.bad, sales.where(orphan).select(SOURCE_ROW, F.lit("orphan").alias(OUTCOME)))
+
+    def with_lost(rows: DataFrame) -> DataFrame:
+        for key in dimensions:
+            own = lost.where(F.col("column_name") == key).select(F.col("key_value").alias(key), F.lit(True).alias(f"_lost_{key}"))
+            rows = rows.join(own, key, "left")
+        return rows
+
+    if not lost.isEmpty():
+        orphans = with_lost(good_sources(S.FACT_ORDERS, raw_sales)).where(orphan)
+        bad_sales = bad_sales.unionAll(orphans.select(SOURCE_ROW, F.lit("orphan").alias(OUTCOME)))
+        sales = with_lost(sales).where(~orphan).select(*sales.columns)
+    published[S.FACT_ORDERS] = write(S.FACT_ORDERS, sales)
+    set_aside(fact_source, bad_sales)
     count(fact_source, published[S.FACT_ORDERS].withColumn(OUTCOME, F.lit(PUBLISHED)))
 
     for name, df in published.items():

@@ -216,3 +216,16 @@ def test_foreign_keys_checked_together_equal_one_by_one(spark):
         ("foreign_key", "f", "k2", "y", 1),
         ("foreign_key", "f", "k2", "z", 3),
     ]
+
+
+def test_all_keys_checked_together_match_the_single_checks(spark):
+    from tallyhouse.operators.quality import key_violations_together, union_all
+
+    fact = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None), ("c", "z"), ("c", "z")], "k1 string, k2 string")
+    dim1 = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k1 string")
+    dim2 = spark.createDataFrame([("x",), ("y",), ("w",)], "k2 string")
+    together = key_violations_together(fact, "f", {"k1": dim1, "k2": dim2}, {"k1": "d1", "k2": "d2"})
+    single = [primary_key_violations(dim1, "d1", "k1"), primary_key_violations(dim2, "d2", "k2")]
+    single += [foreign_key_violations(fact, "f", dim1, "k1"), foreign_key_violations(fact, "f", dim2, "k2")]
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(together) == rows(union_all(single)) and together.count() == 4

@@ -76,6 +76,22 @@ def test_tables_without_faults_are_published_as_a_plain_load_would(spark, sf001,
         assert df.exceptAll(star.table(name)).isEmpty() and star.table(name).exceptAll(df).isEmpty(), name
 
 
+def test_a_load_without_faults_reads_and_cleans_each_row_once(spark, sf001, scratch):
+    read = {name: spark.sparkContext.accumulator(0) for name in (S.RAW_ORDERS, S.RAW_DATES)}
+
+    def counted(name):
+        def count(batches, total=read[name]):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        table = read_table(spark, sf001, name)
+        return table.mapInArrow(count, table.schema)
+
+    load_with_quarantine(spark, sf001, scratch, {name: counted(name) for name in read})
+    assert {name: total.value for name, total in read.items()} == {name: read_table(spark, sf001, name).count() for name in read}
+
+
 def test_deliveries_merge_into_a_price_history(spark, scratch):
     def deliver(day, *rows):
         delivery = spark.createDataFrame(rows, "product_code string, product_price_sterling double")
