@@ -72,6 +72,16 @@ def test_reports_run_over_the_published_schema(spark, sf001, scratch):
     assert counts["top_sales_months"] == 5 and counts["sales_by_channel"] == 2
 
 
+def test_reports_price_sales_once_for_months_and_once_for_stores(spark, sf001, scratch, monkeypatch):
+    from tallyhouse.plans import reports
+
+    priced = []
+    summarize = reports.summarize_revenue
+    monkeypatch.setattr(reports, "summarize_revenue", lambda fact, products, keys: priced.append(keys) or summarize(fact, products, keys))
+    warehouse.run_business_reports(spark, sf001, scratch)
+    assert priced == [["date_uuid"], ["store_code"]]
+
+
 def test_load_rerun_gives_the_same_table(spark, sf001, scratch):
     wh = os.path.join(scratch, "warehouse")
     first = _rows(warehouse.load_table(spark, sf001, S.DIM_USERS, wh))
