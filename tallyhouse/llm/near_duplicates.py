@@ -7,7 +7,8 @@ still empty then take the least value over all shingles. Equal bins of two
 documents are as likely as their sets are similar, for small sets as well as
 large ones.
 
-Documents that agree on all bins of some band are candidates. Candidates are
+Documents that agree on all bins of some band are candidates. Outlines of a few
+bits per shingle rule out most candidates that aren't similar. The others are
 confirmed on their full shingle sets, and confirmed links join into classes.
 """
 
@@ -18,7 +19,7 @@ from collections import OrderedDict
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, BinaryType, LongType, StructField, StructType
 
@@ -32,6 +33,8 @@ _PROFILE = StructType(
 )
 # Texts around a pivot that show which differences from it are common.
 SAMPLE = 32
+# Sets in a bucket whose pairs are gone through one by one.
+SHORT_BUCKET = 32
 # 32 bands of 6 bins: a pair of similarity 0.8 is missed once in 17,000 cases.
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
@@ -39,6 +42,7 @@ _SKETCH = StructType(
     [
         StructField("n_shingles", LongType()),
         StructField("content", BinaryType()),
+        StructField("outline", BinaryType()),
         StructField("bands", ArrayType(LongType())),
     ]
 )
@@ -57,6 +61,30 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(SequenceHashes(words).of(starts, starts + size))
 
 
+def outline(elements: np.ndarray) -> bytes:
+    """One or two bits per element; a bit tells whether an odd number of elements falls on it."""
+    bits = max(64, 1 << len(elements).bit_length())
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """In how many elements two sets differ at least, by their outlines.
+
+    An element that both sets have changes the same bit of both, so each bit
+    that differs takes another element that only one of them has.
+    """
+    short, long = sorted((one, other), key=len)
+    if len(short) < len(long):
+        long = np.bitwise_xor.reduce(np.frombuffer(long, np.uint8).reshape(-1, len(short))).tobytes()
+    return (int.from_bytes(short) ^ int.from_bytes(long)).bit_count()
+
+
+@F.arrow_udf(LongType())
+def _least_difference(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array(map(least_difference, left.to_pylist(), right.to_pylist()), pa.int64())
+
+
 def _seeds(rounds: np.ndarray) -> np.ndarray:
     return (rounds + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,20 +119,22 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 def _sketcher(size: int):
     @F.arrow_udf(_SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
-        counts, contents, keys = [], [], []
+        counts, contents, outlines, keys = [], [], [], []
         for text in each_text(texts):
             found = shingles(text, size)
             counts.append(len(found))
             contents.append(xxhash.xxh3_128_digest(found.tobytes()))
+            outlines.append(outline(found))
             keys.append(band_keys(sketch(found)) if len(found) else found)
         ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
         return pa.StructArray.from_arrays(
             [
                 pa.array(counts, pa.int64()),
                 pa.array(contents, pa.binary()),
+                pa.array(outlines, pa.binary()),
                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
             ],
-            ["n_shingles", "content", "bands"],
+            _SKETCH.names,
         )
 
     return sketched
@@ -136,11 +166,15 @@ def _comparer(size: int, percent: int):
 
 
 class Links:
-    """Confirmed links between distinct shingle sets, and the classes they make so far."""
+    """Confirmed links between distinct shingle sets, and the classes they make so far.
+
+    ``texts`` has the ``node``, ``text``, ``n_shingles`` and ``outline`` of every set.
+    """
 
     def __init__(self, texts: DataFrame, size: int, percent: int) -> None:
         self._texts = texts
         self._similar = _comparer(size, percent)
+        self._size = size
         self._percent = percent
         self.classes: DataFrame | None = None
 
@@ -151,15 +185,26 @@ class Links:
         classes = self.classes.select(F.col("node").alias(node), F.col("component").alias("_class"))
         return members.join(classes, node, "left").withColumn(name, F.coalesce("_class", node)).drop("_class")
 
-    def confirm(self, pairs: DataFrame, texts: DataFrame | None = None) -> None:
-        """Checks candidate pairs ``a``, ``b`` with set sizes ``size_a``, ``size_b`` on their texts.
+    def _outlined(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs that may be similar, as far as their outlines tell."""
+        for side in ("a", "b"):
+            known = F.struct("n_shingles", "outline").alias(f"set_{side}")
+            pairs = pairs.join(self._texts.select(F.col("node").alias(side), known), side)
+        differ = _least_difference(F.col("set_a.outline"), F.col("set_b.outline"))
+        sizes = F.col("set_a.n_shingles") + F.col("set_b.n_shingles")
+        return pairs.where((100 + self._percent) * differ <= (100 - self._percent) * sizes).select("a", "b")
+
+    def confirm(self, pairs: DataFrame) -> None:
+        """Checks candidate pairs ``a``, ``b`` with set sizes ``size_a``, ``size_b`` on their full sets.
 
-        ``texts`` may be a shorter table than all texts, if it has those of the pairs.
+        Texts are moved only for pairs that their outlines leave open.
         """
-        texts = self._texts if texts is None else texts
         # Sets of too different sizes can't reach the similarity.
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self._percent
-        pairs = stored(pairs.where(fits).select("a", "b").distinct(), "pairs")
+        pairs = stored(self._outlined(pairs.where(fits).select("a", "b").distinct()), "pairs")
+        if self.classes is not None and pairs.isEmpty():
+            return
+        texts = texts_of(self._texts, pairs.select(F.explode(F.array("a", "b")).alias("node")))
         left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         found = (
@@ -173,6 +218,23 @@ class Links:
             found = found.unionAll(self.classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
         self.classes = stored(connected_components(found), "classes")
 
+    def confirm_around(self, around: DataFrame) -> None:
+        """Checks sets of large groups near a common ``pivot``, see :func:`pairs_by_difference`."""
+        if not around.isEmpty():
+            texts = texts_of(self._texts, around.select(F.explode(F.array("node", "pivot")).alias("node")))
+            self.confirm(pairs_by_difference(around, texts, self._size, self._percent))
+
+
+def each_pair(members: DataFrame, key: str, fits: Column | None = None) -> DataFrame:
+    """All pairs of sets of different classes that share a ``key``, where ``fits`` holds."""
+
+    def side(name: str) -> DataFrame:
+        return members.select(key, *[F.col(c).alias(f"{c}_{name}") for c in members.columns if c != key])
+
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("class_a") != F.col("class_b"))
+    pairs = side("a").join(side("b"), key).where(apart if fits is None else apart & fits)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
+
 
 def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The texts of ``members``, stored once; the short list of them is stored first.
@@ -200,8 +262,6 @@ def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         .select("band", "first", F.col("drawn.member").alias("drawn"))
     )
     buckets = stored(banded.join(leaders, "band"), "buckets")
-    # Most sets are alone in all their buckets. Comparisons read the texts of the others, stored once.
-    texts = texts_of(texts, buckets)
     links = Links(texts, size, percent)
 
     # First every set against the smallest leader of all its buckets.
@@ -218,12 +278,20 @@ def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     per_class = members.groupBy("band", "class").agg(F.count("*").alias("members"))
     mixed = (
         per_class.groupBy("band")
-        .agg(F.count("*").alias("classes"), F.max(F.struct("members", "class")).alias("largest"))
+        .agg(
+            F.count("*").alias("classes"),
+            F.sum("members").alias("sets"),
+            F.max(F.struct("members", "class")).alias("largest"),
+        )
         .where("classes > 1")
-        .select("band", F.col("largest.class").alias("pivot"))
+        .select("band", "sets", F.col("largest.class").alias("pivot"))
     )
-    around = members.join(stored(mixed, "mixed"), "band").select("pivot", "node", "size", "class").distinct()
-    links.confirm(pairs_by_difference(around, texts, size, percent))
+    around = stored(members.join(stored(mixed, "mixed"), "band"), "around")
+    short = around.where(F.col("sets") <= SHORT_BUCKET).select("band", "node", "size", "class")
+    links.confirm(each_pair(short, "band"))
+    # In a large bucket, that could be the square of its size, so sets are paired by what sets them apart.
+    large = around.where(F.col("sets") > SHORT_BUCKET).select("pivot", "node", "size", "class").distinct()
+    links.confirm_around(stored(large, "large"))
     return links.classes
 
 

@@ -23,9 +23,9 @@ from tallyhouse.llm.common import each_text, read_corpus, stored
 from tallyhouse.llm.near_duplicates import (
     Links,
     distinct_sets,
-    pairs_by_difference,
+    each_pair,
+    outline,
     shingles,
-    texts_of,
     with_groups,
 )
 
@@ -38,6 +38,7 @@ _PREFIXED = StructType(
     [
         StructField("n_shingles", LongType()),
         StructField("content", BinaryType()),
+        StructField("outline", BinaryType()),
         StructField("prefix", ArrayType(LongType())),
         StructField("prefix_digest", BinaryType()),
     ]
@@ -91,11 +92,12 @@ def _prefixer(size: int, percent: int, shared_counts):
     @F.arrow_udf(_PREFIXED)
     def prefixed(texts: pa.Array) -> pa.Array:
         counts = shared_counts.value
-        sizes, contents, prefixes = [], [], []
+        sizes, contents, outlines, prefixes = [], [], [], []
         for text in each_text(texts):
             found = shingles(text, size)
             sizes.append(len(found))
             contents.append(xxhash.xxh3_128_digest(found.tobytes()))
+            outlines.append(outline(found))
             prefixes.append(prefix(found, counts, percent) if len(found) else found)
         ends = pa.array(np.cumsum([0, *map(len, prefixes)]), pa.int32())
         values = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
@@ -103,6 +105,7 @@ def _prefixer(size: int, percent: int, shared_counts):
             [
                 pa.array(sizes, pa.int64()),
                 pa.array(contents, pa.binary()),
+                pa.array(outlines, pa.binary()),
                 pa.ListArray.from_arrays(ends, pa.array(values)),
                 pa.array([xxhash.xxh3_128_digest(found.tobytes()) for found in prefixes], pa.binary()),
             ],
@@ -119,10 +122,6 @@ def _fits(percent: int, one: str, other: str) -> Column:
     return (100 + percent) * left >= needed
 
 
-def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.select("element", *[F.col(c).alias(f"{c}_{side}") for c in entries.columns if c != "element"])
-
-
 def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Classes of the distinct shingle sets that have at least one link."""
     # A group is named after its smallest set.
@@ -141,10 +140,6 @@ def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     inner = stored(sets.select("node", *alike).join(several, alike).select("group", "node", "size"), "members")
     links = Links(texts, size, percent)
 
-    def confirm(pairs: DataFrame) -> None:
-        pairs = stored(pairs.distinct(), "candidates")
-        links.confirm(pairs, texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node"))))
-
     # Groups meet the leaders of their lists, and members the head of their group.
     led = listed.select(
         F.col("group").alias("a"),
@@ -156,7 +151,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     )
     led = led.where((F.col("a") != F.col("b")) & _fits(percent, "a", "b")).select("a", "b", "size_a", "size_b")
     own = inner.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"), "size", F.col("size").alias("size_b"))
-    confirm(led.unionAll(own))
+    links.confirm(led.unionAll(own))
 
     # Lists that still hold several classes are expanded to all their sets.
     members = inner.select("group", "node").unionAll(grouped.where("members = 1").select("group", F.col("group").alias("node")))
@@ -171,14 +166,11 @@ def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
     # In a short list, sets of different classes are paired where they fit.
     short = around.where(F.col("sets") <= SHORT_LIST).select("element", "node", "size", "place", "class")
-    pairs = _side(short, "a").join(_side(short, "b"), "element")
-    pairs = pairs.where((F.col("node_a") < F.col("node_b")) & (F.col("class_a") != F.col("class_b")) & _fits(percent, "a", "b"))
-    confirm(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b"))
+    links.confirm(each_pair(short, "element", _fits(percent, "a", "b")))
 
     # In a long one, that could be the square of its length, so sets are paired by what sets them apart.
-    long = stored(around.where(F.col("sets") > SHORT_LIST).select("pivot", "node", "size", "class").distinct(), "long")
-    near = texts_of(texts, long.select(F.explode(F.array("node", "pivot")).alias("node")))
-    links.confirm(pairs_by_difference(long, near, size, percent), near)
+    long = around.where(F.col("sets") > SHORT_LIST).select("pivot", "node", "size", "class").distinct()
+    links.confirm_around(stored(long, "long"))
     return links.classes
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.host_quality import judge_documents, shrunk_host_rates
 from tallyhouse.llm.licences import align, find_notices, known_wordings, scan_licences
-from tallyhouse.llm.near_duplicates import _comparer, _sketcher, near_duplicates
+from tallyhouse.llm.near_duplicates import Links, _comparer, _sketcher, near_duplicates
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import redact, scan_documents, train_models
 from tallyhouse.llm.sharding import even_tree, grown_tree, shard_documents, shard_of, with_new_region
@@ -237,3 +237,22 @@ def test_sketches_and_comparisons_hold_few_texts_of_a_batch_at_once():
         _, peak = tracemalloc.get_traced_memory()
         tracemalloc.stop()
         assert peak < texts.nbytes / 2
+
+
+def test_only_texts_of_pairs_that_may_be_similar_are_compared(spark, monkeypatch):
+    # Made-up texts: ten near copies of one text, and thirty texts of other words.
+    words = [f"a{i}" for i in range(100)]
+    texts = [" ".join([*words, *[f"{i}b{j}" for j in range(i)]]) for i in range(10)]
+    texts += [" ".join([f"{i}c{j}" for j in range(100)]) for i in range(10, 40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    sets = rows.select("node", "text", _sketcher(2)("text").alias("set")).select("node", "text", "set.*")
+    compared = []
+    monkeypatch.setattr(
+        "tallyhouse.llm.near_duplicates.texts_of",
+        lambda texts, members: compared.extend(r[0] for r in members.distinct().collect()) or texts.select("node", "text"),
+    )
+    links = Links(sets, 2, 80)
+    pairs = rows.select(F.lit(0).cast("long").alias("a"), F.col("node").alias("b"), F.lit(99).alias("size_a"), F.lit(99).alias("size_b"))
+    links.confirm(pairs.where("b > 0"))
+    assert sorted(compared) == list(range(10))
+    assert {tuple(r) for r in links.classes.collect()} == {(node, 0) for node in range(10)}
