@@ -23,7 +23,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import drop_scratch, read_corpus, scratch_tables, stored
+from tallyhouse.llm.common import drop_scratch, read_corpus, scratch_tables, send_small_batches, stored
 from tallyhouse.llm.host_quality import judge_documents
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.packing import pack_documents, tokenizer_file
@@ -39,11 +39,15 @@ _earlier: list[str] = []
 
 
 def _after_the_last(stage: Stage) -> Stage:
-    """Removes what earlier stages left in the scratch folder, but for the table that ``docs`` reads."""
+    """Removes what earlier stages left in the scratch folder, but for the table that ``docs`` reads.
+
+    Texts go to Python in small batches, in the stage itself and where its result is written.
+    """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         drop_scratch(spark, _earlier, in_use=docs)
+        send_small_batches(spark)
         with scratch_tables(_earlier):
             return stage(spark, docs, sf_dir)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, BinaryType, LongType, StructField, StructType
 
-from tallyhouse.llm.common import each_text, read_corpus, spread_join, stored
+from tallyhouse.llm.common import each_text, marked, read_corpus, send_small_batches, spread_join, stored
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.fingerprints import SequenceHashes, mix, word_hashes
 
@@ -237,13 +237,9 @@ def each_pair(members: DataFrame, key: str, fits: Column | None = None) -> DataF
 
 
 def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts of ``members``, stored once; the short list of them is stored first.
-
-    Spark then sees how small that list is before it plans the join, and moves
-    no texts where the list can be sent to them instead.
-    """
-    wanted = stored(members.select("node").distinct(), "wanted")
-    return stored(texts.select("node", "text").join(wanted, "node", "left_semi"), "texts")
+    """The texts of ``members``, stored once; no other text is moved, see :func:`marked`."""
+    wanted = marked(texts.select("node", "text"), "node", members.select("node"), "wanted")
+    return stored(wanted.where("wanted").drop("wanted"), "texts")
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -424,6 +420,7 @@ def near_duplicates(
     one. Near copies are linked to leaders first; after that, pairs are compared
     only where they could still join two classes, and never all inside one.
     """
+    send_small_batches(docs.sparkSession)
     sketched = docs.select(
         F.struct("*").alias("document"),
         F.monotonically_increasing_id().alias("row"),
@@ -434,7 +431,7 @@ def near_duplicates(
     )
     filled = sketched.where("n_shingles > 0")
     nodes = distinct_sets(filled)
-    sets = filled.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+    sets = marked(filled, "row", nodes.select("node"), "is_node").where("is_node").withColumnRenamed("row", "node")
     texts = filled.withColumnRenamed("row", "node")
     return with_groups(sketched, nodes, _link_sets(sets, texts, shingle_words, percent))
 
@@ -447,8 +444,8 @@ def distinct_sets(filled: DataFrame) -> DataFrame:
 def with_groups(sketched: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
     """Names every document's group after its smallest id and picks the row that stands for it.
 
-    Verdicts are needed for documents in groups of two or more only; they are
-    stored before documents meet them, see :func:`texts_of`.
+    Only documents in groups of two or more are joined with a verdict; all
+    others stand for themselves and stay where they are.
     """
     named = nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class"))
     filled = sketched.where("n_shingles > 0").select("content", "row", "id")
@@ -458,11 +455,15 @@ def with_groups(sketched: DataFrame, nodes: DataFrame, classes: DataFrame) -> Da
     verdicts = spread_join(grouped, groups, "class", by="row").select(
         "row", F.col("keeper.id").alias("group_id"), (F.col("row") == F.col("keeper.row")).alias("chosen")
     )
-    return sketched.join(stored(verdicts, "verdicts"), "row", "left").select(
-        "document",
-        "n_shingles",
-        F.coalesce("group_id", "id").alias("component_id"),
-        F.coalesce("chosen", F.lit(True)).alias("keeper"),
+    verdicts = stored(verdicts, "verdicts")
+    told = marked(sketched.select("document", "row", "n_shingles", "id"), "row", verdicts.select("row"), "in_group")
+    alone = told.where("not in_group").select(
+        "document", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("keeper")
+    )
+    return alone.unionAll(
+        told.where("in_group")
+        .join(verdicts, "row")
+        .select("document", "n_shingles", F.col("group_id").alias("component_id"), F.col("chosen").alias("keeper"))
     )
 
 

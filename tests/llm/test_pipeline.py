@@ -57,3 +57,13 @@ def test_a_run_packs_all_kept_documents_and_clears_its_scratch_tables(spark, fol
 def test_an_empty_table_passes_every_stage(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_send_texts_to_python_in_small_batches(spark, folder):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for given, used in (("10000", "500"), ("0", "500"), ("100", "100")):
+        spark.conf.set(setting, given)
+        corpus_pipeline.keep_good_documents(spark, docs, folder)
+        assert spark.conf.get(setting) == used
+    spark.conf.unset(setting)
