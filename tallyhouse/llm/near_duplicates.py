@@ -470,6 +470,6 @@ def with_groups(sketched: DataFrame, nodes: DataFrame, classes: DataFrame) -> Da
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies on pairs of words, and whether it stands for the group."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
-    return near_duplicates(docs, shingle_words=2).select(
-        "document.doc_id", "n_shingles", "component_id", F.col("document.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    groups = near_duplicates(docs, shingle_words=2).select("document.doc_id", "n_shingles", "component_id")
+    # A step of its own, so that Spark sees that no text is needed above.
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common import marked
 from tallyhouse.llm.host_quality import judge_documents, shrunk_host_rates
 from tallyhouse.llm.licences import align, find_notices, known_wordings, scan_licences
-from tallyhouse.llm.near_duplicates import Links, _comparer, _sketcher, near_duplicates
+from tallyhouse.llm.near_duplicates import Links, _comparer, _sketcher, document_groups, near_duplicates
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import redact, scan_documents, train_models
 from tallyhouse.llm.sharding import even_tree, grown_tree, shard_documents, shard_of, with_new_region
@@ -256,3 +257,25 @@ def test_only_texts_of_pairs_that_may_be_similar_are_compared(spark, monkeypatch
     links.confirm(pairs.where("b > 0"))
     assert sorted(compared) == list(range(10))
     assert {tuple(r) for r in links.classes.collect()} == {(node, 0) for node in range(10)}
+
+
+def test_groups_of_documents_are_named_without_moving_texts(spark, tmp_path):
+    rows = [(i, f"made up text {i // 2} for this test") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    named = document_groups(spark, str(tmp_path))
+    assert "text:string" not in named._jdf.queryExecution().executedPlan().toString()
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in named.collect()} == {(i, i // 2 * 2, i % 2 == 0) for i in range(20)}
+
+
+def test_rows_are_marked_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "64k")
+    try:
+        # A plain list of these numbers takes several times the threshold.
+        listed = spark.range(0, 1 << 34, 1 << 33).crossJoin(spark.range(0, 60_000, 2).toDF("at")).select((F.col("id") + F.col("at")).alias("row"))
+        found = marked(spark.range(0, 60_000).toDF("row"), "row", listed, "mark")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.where(F.col("mark") != (F.col("row") % 2 == 0)).isEmpty() and found.count() == 60_000
+    finally:
+        spark.conf.set(threshold, before)
