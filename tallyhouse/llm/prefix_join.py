@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from tallyhouse.llm.common import each_text, read_corpus, stored
+from tallyhouse.llm.common import each_text, marked, read_corpus, send_small_batches, stored
 from tallyhouse.llm.near_duplicates import (
     Links,
     distinct_sets,
@@ -122,12 +122,23 @@ def _fits(percent: int, one: str, other: str) -> Column:
     return (100 + percent) * left >= needed
 
 
+def group_heads(sets: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The set that each group is named after, with the group's number of ``members``.
+
+    Most sets are alone in their group; those stay where they are.
+    """
+    told = marked(sets, "node", grouped.where("members = 1").select("group"), "single")
+    several = grouped.where("members > 1").select(F.col("group").alias("node"), "members")
+    shared = told.where("not single").drop("single").join(several, "node")
+    return told.where("single").drop("single").withColumn("members", F.lit(1).cast("long")).unionByName(shared)
+
+
 def _link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Classes of the distinct shingle sets that have at least one link."""
     # A group is named after its smallest set.
     alike = ["size", "prefix_digest"]
     grouped = stored(sets.groupBy(alike).agg(F.min("node").alias("group"), F.count("*").alias("members")), "groups")
-    heads = sets.join(grouped.select(F.col("group").alias("node"), "members"), "node")
+    heads = group_heads(sets, grouped)
     entries = heads.select(F.col("node").alias("group"), "size", "members", F.posexplode("prefix").alias("place", "element"))
 
     # In each list of groups with one prefix shingle, the group that has the fewest rarer ones leads.
@@ -188,6 +199,7 @@ def similar_documents(
     id. Rows that repeat an id stay rows of their own. An empty table gives no
     rows.
     """
+    send_small_batches(docs.sparkSession)
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select(text_col), shingle_words))
     prefixed = docs.select(
         F.struct("*").alias("document"),
@@ -199,7 +211,7 @@ def similar_documents(
     )
     filled = prefixed.where("n_shingles > 0").withColumn("size", F.col("n_shingles"))
     nodes = distinct_sets(filled)
-    sets = filled.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
+    sets = marked(filled, "row", nodes.select("node"), "is_node").where("is_node").withColumnRenamed("row", "node")
     narrow = stored(sets.select("node", "size", "prefix", "prefix_digest"), "sets")
     texts = filled.withColumnRenamed("row", "node")
     return with_groups(prefixed, nodes, _link_sets(narrow, texts, shingle_words, percent))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.byte_pairs import byte_letters
 from tallyhouse.llm.neighbours import nearest_neighbours
-from tallyhouse.llm.prefix_join import similar_documents
+from tallyhouse.llm.prefix_join import group_heads, similar_documents
 from tallyhouse.llm.ranked_search import ranked_search
 from tallyhouse.llm.secrets import labelled_tokens, random_strings, randomness, scan_documents, train_models
 from tallyhouse.llm.token_alignment import align_documents
@@ -73,6 +73,22 @@ def test_similar_documents_match_brute_force(docs, rows, size, percent):
     assert max(Counter(group).values()) > 5
 
 
+def test_sets_alone_in_their_group_are_not_moved_to_find_its_head(spark, tmp_path):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.range(30_000).selectExpr("id as node", "array(id) as prefix").write.parquet(str(tmp_path / "sets"))
+    groups = "if(id < 10, 3L, 1L) as members"
+    spark.range(29_980).selectExpr("id as `group`", groups).write.parquet(str(tmp_path / "groups"))
+    spark.conf.set(threshold, "64k")
+    try:
+        heads = group_heads(*[spark.read.parquet(str(tmp_path / name)) for name in ("sets", "groups")])
+        single = heads.where("members = 1")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in single
+        assert Counter(r["members"] for r in heads.collect()) == {1: 29_970, 3: 10}
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_ranked_search_matches_brute_force(spark, docs, rows):
     queries = [(1, rows[1][1]), (2, "mot1 MOT2 mot2 Wort3 é"), (3, "nothing"), (4, None), (5, "one"), (5, "one"), (6, "w1")]
     lower = lambda text: [re.sub("[A-Z]", lambda c: c[0].lower(), term) for term in TERM.findall(text or "")]
