@@ -37,13 +37,18 @@ def numbered_products(orders: DataFrame) -> DataFrame:
     return products.select("product_code", F.monotonically_increasing_id().alias("number")).checkpoint()
 
 
-def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK, spread: int = BUYERS_PER_TASK) -> DataFrame:
+def shared_buyers(
+    orders: DataFrame, block: int = PRODUCT_BLOCK, spread: int = BUYERS_PER_TASK, numbers: DataFrame | None = None
+) -> DataFrame:
     """For every two products with a common buyer, ``first`` < ``second`` and how many buyers they share.
 
-    ``first_buyers`` and ``second_buyers`` count the buyers of each. A customer's
-    products are cut into blocks, and the pairs of blocks are dealt out before
-    products are paired. So no task makes all pairs of a customer who bought very
-    many products.
+    ``first_buyers`` and ``second_buyers`` count the buyers of each. With ``numbers``
+    (``product_code`` and ``number``), pairs hold products by number, which takes less
+    room than their codes; sales are joined once for a product's number and its buyers.
+
+    A customer's products are cut into blocks, and the pairs of blocks are dealt out
+    before products are paired. So no task makes all pairs of a customer who bought
+    very many products.
 
     A product then gets one list per customer of what else they bought, which is far
     less to move than a row for each pair. Lists of a product with more than
@@ -52,7 +57,10 @@ def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK, spread: int = B
     bought = orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull())
     bought = bought.select("product_code", "user_uuid").distinct()
     buyers = bought.groupBy("product_code").agg(F.count("*").alias("buyers"))
-    product = F.struct("product_code", "buyers")
+    if numbers is not None:
+        buyers = buyers.join(numbers, "product_code")
+    code = F.col("product_code" if numbers is None else "number")
+    product = F.struct(code.alias("product_code"), "buyers")
     baskets = bought.join(buyers, "product_code").groupBy("user_uuid").agg(F.array_sort(F.collect_list(product)).alias("products"))
     baskets = baskets.where(F.size("products") > 1)
     starts = F.sequence(F.lit(1), F.size("products"), F.lit(block))
@@ -79,13 +87,9 @@ def shared_buyers(orders: DataFrame, block: int = PRODUCT_BLOCK, spread: int = B
 
 
 def products_bought_by_same_customers(star: Star, k: int = 10) -> DataFrame:
-    """For each product, the ``k`` others whose buyers overlap most with its own.
-
-    Pairs hold products by number, which takes less room than their codes.
-    """
+    """For each product, the ``k`` others whose buyers overlap most with its own."""
     products = numbered_products(star.orders)
-    orders = star.orders.select("user_uuid", "product_code").join(products, "product_code")
-    pairs = shared_buyers(orders.select("user_uuid", F.col("number").alias("product_code")))
+    pairs = shared_buyers(star.orders, numbers=products)
     shared = F.col("shared_buyers")
     similarity = shared / (F.col("first_buyers") + F.col("second_buyers") - shared)
     rated = pairs.select("first", "second", "shared_buyers", similarity.alias("similarity"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyhouse import jobs
@@ -36,13 +38,24 @@ def test_allow_lists_are_pushed_into_the_scans(spark, sf001, capsys):
         assert f"In({column}," in plan, column
 
 
-def test_sales_are_shuffled_by_sale_time_once(spark, sf001, capsys):
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Plans as they are where no table is small enough to be sent to every task."""
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "-1")
-    try:
-        plan = _plan(jobs.revenue_by_year(spark, sf001), capsys)
-    finally:
-        spark.conf.set(setting, before)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_customers_purchases_are_moved_for_copies_products_and_baskets_only(spark, sf001, capsys, no_broadcasts):
+    plan = _plan(jobs.products_bought_by_same_customers(spark, sf001), capsys)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*user_uuid", plan)
+    # Either direction of the pairs: three moves, and the first once more to count each product's buyers.
+    assert 1 <= len(moved) <= 2 * 4
+
+
+def test_sales_are_shuffled_by_sale_time_once(spark, sf001, capsys, no_broadcasts):
+    plan = _plan(jobs.revenue_by_year(spark, sf001), capsys)
     shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
     assert 1 <= len(shuffles) <= 6

@@ -136,6 +136,14 @@ def test_pairs_of_a_product_with_many_buyers_are_split_and_moved_as_lists(spark)
     assert "Exchange" not in above_pairs.split("== Initial Plan ==")[0]
 
 
+def test_pairs_hold_products_by_number(spark):
+    """Repeated sales, sales without a customer or product, and products that nobody bought change nothing."""
+    sold = [("u", "a"), ("u", "a"), ("u", "b"), ("v", "b"), ("v", "a"), ("w", "b"), ("w", None), (None, "a"), (None, "c")]
+    numbers = spark.createDataFrame([("a", 7), ("b", 9), ("c", 11)], "product_code string, number long")
+    pairs = customers.shared_buyers(spark.createDataFrame(sold, "user_uuid string, product_code string"), numbers=numbers)
+    assert [tuple(r) for r in pairs.collect()] == [(7, 9, 2, 2, 3)]
+
+
 def test_customer_scores(spark, sf001):
     assert_same_rows(customers.score_customers(Star.from_raw(spark, sf001)), sf001, customers.SCORE_CUSTOMERS_SQL)
 
