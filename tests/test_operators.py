@@ -229,3 +229,11 @@ def test_all_keys_checked_together_match_the_single_checks(spark):
     single += [foreign_key_violations(fact, "f", dim1, "k1"), foreign_key_violations(fact, "f", dim2, "k2")]
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert rows(together) == rows(union_all(single)) and together.count() == 4
+
+
+def test_attach_to_unique_keys_gives_the_same_rows_and_types(spark):
+    fact = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("x", 5), (None, 7)], "k string, product_quantity int")
+    dim = spark.createDataFrame([("a", "one"), ("b", None), ("c", "three")], "k string, attr string")
+    found = [attach(summarize_fact(fact, ["k"]), dim, "k", ["attr"], unique=unique) for unique in (False, True)]
+    assert [f.dataType for f in found[0].schema] == [f.dataType for f in found[1].schema]
+    assert sorted(found[0].collect()) == sorted(found[1].collect()) == [("a", "one", 2, 1, 1), ("b", None, 1, 2, 1)]

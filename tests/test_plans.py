@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.plans.reports import revenue_by_month
+from tallyhouse.plans.star import Star
 
 REPORTS = [
     "sales_share_by_store_type",
@@ -59,3 +61,9 @@ def test_sales_are_shuffled_by_sale_time_once(spark, sf001, capsys, no_broadcast
     plan = _plan(jobs.revenue_by_year(spark, sf001), capsys)
     shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
     assert 1 <= len(shuffles) <= 6
+
+
+def test_sale_times_with_checked_keys_are_moved_once(spark, sf001, capsys, no_broadcasts):
+    tables = Star.from_raw(spark, sf001).tables()
+    moved = lambda star: re.findall(r"\) Exchange\nInput \[\d+\]: \[date_uuid[^\]]*year", _plan(revenue_by_month(star), capsys))
+    assert len(moved(Star.from_frames(tables, unique_keys=True))) == 1 < len(moved(Star.from_frames(tables)))
