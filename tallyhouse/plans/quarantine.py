load_with_quarantine: count the uses of all keys once

Symptom: the load counted how often sales and dimensions use every key twice, first to find sales without a dimension row and again to check the schema before publishing it.
Evidence: over a million sales the event log of a local run showed two equal stages that each read 2.2 million rows and shuffled 120 MB, of 282 MB in all.
Fix: key values that break a rule are stored after the first count. Both checks read them from there; sales with a lost key are set aside, so the other keys stand as they were checked. Lengths are still checked on the published tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 800 s, shuffle 2.67 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 4.50 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3920 -> 3089 s, shuffle 16.78 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 35.29 -> 27.26 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1215 -> 1171 s, shuffle 7.66 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 5.19 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
-from tallyhouse.operators.quality import foreign_key_violations_together, union_all
+from tallyhouse.operators.quality import broken_keys, foreign_key_violations_together, union_all
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.quality import require_valid
 from tallyhouse.plans.warehouse import require_declared_schema, star_root
@@ -130,7 +130,8 @@ def load_with_quarantine(
 
     # The few key values without a dimension row are found first, and sales are then held against them.
     dimensions = {key: published[dim] for dim, key in S.PRIMARY_KEYS.items()}
-    lost = write("lost_keys", foreign_key_violations_together(sales, S.FACT_ORDERS, dimensions).select("column_name", "key_value"))
+    broken = write("broken_keys", broken_keys(sales, dimensions))
+    lost = foreign_key_violations_together(sales, S.FACT_ORDERS, dimensions, broken).select("column_name", "key_value")
     orphan = _any([F.col(f"_lost_{key}") for key in dimensions])
 
     def with_lost(rows: DataFrame) -> DataFrame:
@@ -149,6 +150,7 @@ def load_with_quarantine(
 
     for name, df in published.items():
         require_declared_schema(name, df)
-    require_valid(published)
+    # No sale with a lost key is published; all other keys stand as they were checked.
+    require_valid(published, broken.where("dim_rows > 0"))
     publish(spark, root, version, [*published, *[name for name in written if name.startswith("quarantine_")]])
     return union_all(counts)

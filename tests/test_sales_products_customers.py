@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
+from tallyhouse.operators import quality
 from tallyhouse.operators.grades import with_grade
 from tallyhouse.plans import customers, forecast, monthly_sales, price_history
 from tallyhouse.plans.quality import validate_star_schema
@@ -92,6 +93,28 @@ def test_a_load_without_faults_reads_and_cleans_each_row_once(spark, sf001, scra
     assert {name: total.value for name, total in read.items()} == {name: read_table(spark, sf001, name).count() for name in read}
 
 
+def test_a_load_counts_the_uses_of_all_keys_once(spark, sf001, scratch, monkeypatch):
+    counted = []
+    count = quality._key_uses
+    monkeypatch.setattr(quality, "_key_uses", lambda fact, dims: counted.append(sorted(dims)) or count(fact, dims))
+    load_with_quarantine(spark, sf001, scratch)
+    assert counted == [sorted(S.PRIMARY_KEYS.values())]
+
+
+def test_key_checks_find_the_same_in_broken_keys_counted_before(spark):
+    fact = spark.createDataFrame([("a", "x"), ("a", None), ("b", "y"), ("lost", "y")], "k string, m string")
+    dims = {
+        "k": spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("unused",)], "k string"),
+        "m": spark.createDataFrame([("x",), ("y",)], "m string"),
+    }
+    broken, names = quality.broken_keys(fact, dims), {"k": "dim_k", "m": "dim_m"}
+    lost = [("foreign_key", "fact", "k", "lost", 1)]
+    repeated = [("primary_key", "dim_k", "k", None, 1), ("primary_key", "dim_k", "k", "b", 2)]
+    for known in (None, broken):
+        assert quality.foreign_key_violations_together(fact, "fact", dims, known).collect() == lost
+        assert sorted(quality.key_violations_together(fact, "fact", dims, names, known).collect(), key=str) == sorted(lost + repeated, key=str)
+
+
 def test_deliveries_merge_into_a_price_history(spark, scratch):
     def deliver(day, *rows):
         delivery = spark.createDataFrame(rows, "product_code string, product_price_sterling double")
